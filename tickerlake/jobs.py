@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.plans import market, news, portfolio, prices, quality, rankings
+from tickerlake.plans import market, news, portfolio, prices, quality, rankings, refresh
+from tickerlake.session import output_path
+from tickerlake.sources import export, storage
 from tickerlake.sources.warehouse import Warehouse
 
 # Timestamp given to appended holdings that arrive without one.
@@ -20,6 +22,11 @@ def _wh(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     return Warehouse(spark, warehouse_dir)
 
 
+def _out(spark: SparkSession, warehouse_dir: str, *parts: str) -> str:
+    """Output folder for one source warehouse, under the shared folder."""
+    return output_path(spark, storage.source_tag(warehouse_dir), *parts)
+
+
 # Rankings and gainers
 def top_coins(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return rankings.top_coins(_wh(spark, warehouse_dir))
@@ -194,3 +201,58 @@ def holding_rejects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def portfolio_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return portfolio.portfolio_summary(_wh(spark, warehouse_dir))
+
+
+# Jobs that write
+def dashboard_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return refresh.dashboard_refresh(
+        _wh(spark, warehouse_dir), _out(spark, warehouse_dir, "dashboard")
+    )
+
+
+def coin_pages_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    return refresh.coin_pages_refresh(
+        wh, _out(spark, warehouse_dir, "coin_pages"), prices.calendar_start(wh)
+    )
+
+
+def export_warehouse_parquet(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return export.export_warehouse(
+        _wh(spark, warehouse_dir), _out(spark, warehouse_dir, "export")
+    )
+
+
+def snapshot_dedup_merge(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return quality.merge_snapshots(
+        spark,
+        _wh(spark, warehouse_dir).coin_metrics,
+        _out(spark, warehouse_dir, "tables", "coin_snapshots"),
+        _out(spark, warehouse_dir, "quarantine", "coin_snapshots"),
+    )
+
+
+def price_bar_dedup_merge(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return quality.merge_bars(
+        spark,
+        _wh(spark, warehouse_dir).price_history,
+        _out(spark, warehouse_dir, "tables", "price_bars"),
+    )
+
+
+def news_dedup_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return news.upsert_news(
+        spark, _wh(spark, warehouse_dir).news, _out(spark, warehouse_dir, "tables", "news")
+    )
+
+
+def append_holdings_table(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    return portfolio.append_holdings_to_table(
+        spark,
+        _out(spark, warehouse_dir, "tables", "portfolio"),
+        wh.portfolio,
+        wh.portfolio_inserts,
+        news.market_coins(wh),
+        DEFAULT_AS_OF,
+    )

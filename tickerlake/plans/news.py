@@ -15,6 +15,7 @@ from tickerlake.functions.expressions import (
     sentiment_label,
     sentiment_score,
 )
+from tickerlake.operators.merge import key_bucket, merge_by_key
 from tickerlake.operators.ranking import top_k, top_per_key
 from tickerlake.operators.textmatch import pattern_mentions
 from tickerlake.sources.warehouse import Warehouse
@@ -249,3 +250,18 @@ FROM (
   FROM fact_news
 ) t WHERE rn = 1
 """
+
+
+def upsert_news(spark, deliveries: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert deliveries into the news table keyed by ``news_id`` (latest delivery wins).
+
+    The table is partitioned by a hash bucket of ``news_id``, so a merge only
+    rewrites the buckets its articles fall in.
+    """
+    incoming = deliveries.select(*NEWS_COLUMNS, "ingested_at").withColumn(
+        "article_bucket", key_bucket(["news_id"])
+    )
+    merged = merge_by_key(
+        spark, table_dir, incoming, ["news_id"], latest_delivery_first(), "article_bucket"
+    )
+    return merged.select(*NEWS_COLUMNS, "ingested_at")

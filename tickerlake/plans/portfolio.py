@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.merge import append_new_keys
 from tickerlake.operators.ranking import top_per_key
 from tickerlake.plans.news import market_coins
+from tickerlake.sources import storage
 from tickerlake.sources.warehouse import Warehouse
 
 HOLDING_COLUMNS = ["id", "user_id", "coin_id", "quantity", "avg_cost", "updated_at"]
@@ -146,3 +148,19 @@ LEFT JOIN ids i ON i.id = b.id
 LEFT JOIN coins c ON c.coin_id = b.coin_id
 WHERE i.id IS NOT NULL OR c.coin_id IS NULL
 """
+
+
+def append_holdings_to_table(
+    spark, table_dir: str, seed: DataFrame, batch: DataFrame, coins: DataFrame, as_of
+) -> DataFrame:
+    """Append accepted batch holdings to the portfolio table at ``table_dir``.
+
+    The table is created from ``seed`` (the current holdings, declared schema)
+    when absent. Existing rows are never rewritten; ids already stored are
+    skipped, so rerunning the same batch appends nothing twice.
+    """
+    if not storage.is_committed_table(spark, table_dir):
+        seed.select(*HOLDING_COLUMNS).write.mode("ignore").parquet(table_dir)
+    existing = spark.read.parquet(table_dir).select(*HOLDING_COLUMNS)
+    added = holdings_to_append(existing, batch, coins, as_of)
+    return append_new_keys(spark, table_dir, added, ["id"])

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tickerlake.operators.merge import merge_by_key
 from tickerlake.operators.ranking import top_per_key
 from tickerlake.sources.schemas import TABLE_SCHEMAS
 from tickerlake.sources.warehouse import Warehouse
@@ -235,3 +236,32 @@ SELECT {", ".join(BAR_COLUMNS)} FROM (
   FROM fact_price_history
 ) t WHERE rn = 1
 """
+
+
+def merge_snapshots(
+    spark, snapshots: DataFrame, table_dir: str, quarantine_dir: str
+) -> DataFrame:
+    """Upsert snapshots into the clean table keyed by (coin_id, api_timestamp).
+
+    Rows without a timestamp are written to ``quarantine_dir`` (replaced each
+    run). The table is partitioned by the snapshot's calendar day, a function
+    of the key, so each merge rewrites only the days it touches.
+    """
+    snapshot_quarantine(snapshots).write.mode("overwrite").parquet(quarantine_dir)
+    stamped = snapshots.filter(F.col("api_timestamp").isNotNull()).select(
+        *SNAPSHOT_COLUMNS, F.to_date("api_timestamp").alias("snapshot_day")
+    )
+    merged = merge_by_key(
+        spark, table_dir, stamped, ["coin_id", "api_timestamp"],
+        _preference(SNAPSHOT_COLUMNS[2:]), "snapshot_day",
+    )
+    return merged.select(*SNAPSHOT_COLUMNS)
+
+
+def merge_bars(spark, bars: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert daily bars into the clean table keyed by (coin_id, date_id), partitioned by day."""
+    merged = merge_by_key(
+        spark, table_dir, bars.select(*BAR_COLUMNS), ["coin_id", "date_id"],
+        _preference(BAR_COLUMNS[2:]), "date_id",
+    )
+    return merged.select(*BAR_COLUMNS)

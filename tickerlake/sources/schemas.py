@@ -106,7 +106,7 @@ RESPONSE_SCHEMAS: dict[str, StructType] = {
     ),
     "sparklines": _response(
         ("coin_id", _S, False),
-        ("sparkline_prices", ArrayType(DoubleType(), False), False),
+        ("sparkline_prices", ArrayType(DoubleType(), True), False),
     ),
     "market_change_reported": _response(("change_pct_market_1d", _D, True)),
     "volume_growth": _response(("volume_growth_pct", _D, True)),
