@@ -13,6 +13,7 @@ from tickerlake.plans import market, news, portfolio, prices, quality, rankings,
 from tickerlake.session import output_path
 from tickerlake.sources import export, storage
 from tickerlake.sources.warehouse import Warehouse
+from tickerlake.streaming import incremental
 
 # Timestamp given to appended holdings that arrive without one.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -256,3 +257,63 @@ def append_holdings_table(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         news.market_coins(wh),
         DEFAULT_AS_OF,
     )
+
+
+# Streams: each keeps its table and checkpoint under the shared folder.
+def _stream_dirs(spark: SparkSession, warehouse_dir: str, name: str) -> tuple[str, str]:
+    return (
+        _out(spark, warehouse_dir, "streams", name, "table"),
+        _out(spark, warehouse_dir, "streams", name, "checkpoint"),
+    )
+
+
+def stream_latest_snapshot(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    table, checkpoint = _stream_dirs(spark, warehouse_dir, "latest_snapshot")
+    return incremental.latest_snapshot_stream(
+        spark, wh.path("fact_coin_metrics"), table, checkpoint
+    )
+
+
+def stream_snapshot_candles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    table, checkpoint = _stream_dirs(spark, warehouse_dir, "snapshot_candles")
+    return incremental.snapshot_candles_stream(
+        spark, wh.path("fact_coin_metrics"), table, checkpoint
+    )
+
+
+def stream_news_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    table, checkpoint = _stream_dirs(spark, warehouse_dir, "news_upsert")
+    return incremental.news_upsert_stream(spark, wh.path("fact_news"), table, checkpoint)
+
+
+def stream_news_sentiment_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    table, checkpoint = _stream_dirs(spark, warehouse_dir, "news_sentiment_daily")
+    return incremental.news_sentiment_daily_stream(
+        spark, wh.path("fact_news"), table, checkpoint
+    )
+
+
+def stream_news_mentions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    table, checkpoint = _stream_dirs(spark, warehouse_dir, "news_mentions")
+    return incremental.news_mentions_stream(
+        spark, wh.path("fact_news"), news.market_coins(wh), table, checkpoint
+    )
+
+
+def stream_market_daily_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    table, checkpoint = _stream_dirs(spark, warehouse_dir, "market_daily_totals")
+    return incremental.market_daily_totals_stream(
+        spark,
+        wh.path("fact_market_cap"),
+        wh.path("fact_market_volume"),
+        wh.market_global,
+        wh.dates,
+        table,
+        checkpoint,
+    )

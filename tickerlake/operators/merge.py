@@ -16,7 +16,7 @@ folder is removed afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +49,16 @@ def merge_by_key(
     table_dir: str,
     incoming: DataFrame,
     keys: Sequence[str],
-    preference: Sequence[Column],
+    preference: Sequence[Column] | None,
     partition_col: str,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Upsert ``incoming`` into the table at ``table_dir``; return the table as stored.
 
     ``incoming`` must carry ``partition_col``. Rows already stored win or lose
-    against incoming ones purely by ``preference`` (first row kept).
+    against incoming ones purely by ``preference`` (first row kept). Instead of
+    a preference, ``combine`` may fold all rows of a key into one (it must be
+    idempotent, e.g. a max of flags, so merging the same rows twice is harmless).
     """
     columns = incoming.columns
     touched = [
@@ -66,7 +69,10 @@ def merge_by_key(
         stored = spark.read.parquet(table_dir).withColumn("_part", F.col(partition_col))
         stored = stored.filter(_touched_filter(touched)).select(*columns)
         combined = stored.unionByName(incoming)
-    merged = top_per_key(combined, list(keys), list(preference))
+    if combine is not None:
+        merged = combine(combined).select(*columns)
+    else:
+        merged = top_per_key(combined, list(keys), list(preference))
 
     staging = storage.staging_path(spark, "merge")
     try:

@@ -215,3 +215,8 @@ SELECT a.change_pct_market_1d, b.volume_growth_pct, c.change_pct_market_cap_calc
 FROM ({MARKET_CHANGE_REPORTED_SQL}) a, ({VOLUME_GROWTH_SQL}) b, ({CAP_GROWTH_1D_SQL}) c,
   ({CAP_GROWTH_7D_SQL}) d, ({CAP_GROWTH_30D_SQL}) e, ({MARKET_SENTIMENT_SQL}) s
 """
+
+MARKET_DAILY_TOTALS_WITHOUT_RANK_SQL = f"""
+SELECT full_date, total_cap_usd, total_volume_usd, snapshots
+FROM ({MARKET_DAILY_TOTALS_SQL}) t
+"""

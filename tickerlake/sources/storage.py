@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isFile())
+
+
 def is_committed_table(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a Parquet table whose last write committed."""
     return exists(spark, os.path.join(path, "_SUCCESS"))
