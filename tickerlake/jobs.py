@@ -1,8 +1,9 @@
 """Every job as a ``(spark, warehouse_dir)`` callable with its default parameters.
 
 ``warehouse_dir`` holds one Parquet file or folder per table. Jobs that take a
-start date use the calendar's first day, so they cover the whole history; jobs
-that write place their outputs under the shared ``spark.checkpoint.dir``.
+start date run from the first day of history (the calendar's first day), so
+they cover every bar; jobs that write place their outputs under the shared
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from tickerlake.streaming import incremental
 # Timestamp given to appended holdings that arrive without one.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
+# Start date meaning "from the first day of history": no bar is cut, and no
+# calendar lookup or filter is needed.
+FULL_HISTORY = None
+
 
 def _wh(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     return Warehouse(spark, warehouse_dir)
@@ -122,27 +127,27 @@ def coin_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def candles_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
-    return prices.candles_daily(wh, prices.calendar_start(wh))
+    return prices.candles_daily(wh, FULL_HISTORY)
 
 
 def candles_weekly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
-    return prices.candles_weekly(wh, prices.calendar_start(wh))
+    return prices.candles_weekly(wh, FULL_HISTORY)
 
 
 def candles_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
-    return prices.candles_monthly(wh, prices.calendar_start(wh))
+    return prices.candles_monthly(wh, FULL_HISTORY)
 
 
 def price_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
-    return prices.price_history(wh, prices.calendar_start(wh))
+    return prices.price_history(wh, FULL_HISTORY)
 
 
 def candles_all_granularities(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
-    return prices.candles_all_granularities(wh, prices.calendar_start(wh))
+    return prices.candles_all_granularities(wh, FULL_HISTORY)
 
 
 def sparklines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -155,7 +160,7 @@ def coin_sparkline(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def chart_series(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
-    return prices.chart_series(wh, prices.calendar_start(wh))
+    return prices.chart_series(wh, FULL_HISTORY)
 
 
 def coin_detail(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -214,7 +219,7 @@ def dashboard_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def coin_pages_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
     return refresh.coin_pages_refresh(
-        wh, _out(spark, warehouse_dir, "coin_pages"), prices.calendar_start(wh)
+        wh, _out(spark, warehouse_dir, "coin_pages"), FULL_HISTORY
     )
 
 

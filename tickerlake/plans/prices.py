@@ -65,9 +65,9 @@ def dated_bars(
 
 
 def candles_daily(
-    wh: Warehouse, start_date: str | dt.date, coin_id: str | None = None
+    wh: Warehouse, start_date: str | dt.date | None, coin_id: str | None = None
 ) -> DataFrame:
-    """Daily candles from ``start_date``: one row per stored bar, NULL values shown as 0."""
+    """Daily candles from ``start_date`` (None: all history): one row per bar, NULLs as 0."""
     bars = dated_bars(wh, start_date, coin_id)
     return bars.select(
         "coin_id",

@@ -9,14 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType
 
 from tickerlake.operators.merge import merge_by_key
 from tickerlake.operators.ranking import top_per_key
@@ -29,13 +22,6 @@ SCHEMA_CHECK_TABLES = (
     "fact_news", "portfolio", "portfolio_inserts",
 )
 
-SCHEMA_CHECK = StructType([
-    StructField("table_name", StringType()),
-    StructField("missing_columns", ArrayType(StringType())),
-    StructField("extra_columns", ArrayType(StringType())),
-    StructField("mistyped_columns", ArrayType(StringType())),
-])
-
 SNAPSHOT_COLUMNS = [
     "coin_id", "api_timestamp", "date_id", "price_usd", "percent_change_24h",
     "percent_change_7d", "market_cap_usd", "volume24", "csupply", "tsupply", "msupply",
@@ -63,37 +49,26 @@ def compare_schema(stored, declared) -> tuple[list[str], list[str], list[str]]:
 def warehouse_schema_check(wh: Warehouse, tables=SCHEMA_CHECK_TABLES) -> DataFrame:
     """One row per table: stored row count and the columns that differ from the declared schema.
 
-    Schemas come from the file footers; row counts from one aggregate per table,
-    all in a single job.
+    Schemas come from the file footers (compared on the Spark driver, no data
+    read); row counts from one aggregate per table, all in a single job.
     """
-    spark = wh.spark
-    counts = None
-    rows = []
+    def names(values: list[str]):
+        return F.array(*[F.lit(v) for v in values]).cast(ArrayType(StringType()))
+
+    checks = None
     for name in tables:
         stored = wh.stored(name)
-        rows.append((name, *compare_schema(stored.schema, TABLE_SCHEMAS[name])))
-        count = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        counts = count if counts is None else counts.unionByName(count)
-    diffs = spark.createDataFrame(rows, SCHEMA_CHECK)
-    ok = (
-        (F.size("missing_columns") == 0)
-        & (F.size("extra_columns") == 0)
-        & (F.size("mistyped_columns") == 0)
-    )
-    return (
-        counts.join(F.broadcast(diffs), "table_name")
-        .select(
-            "table_name",
+        missing, extra, mistyped = compare_schema(stored.schema, TABLE_SCHEMAS[name])
+        check = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
             F.col("row_count").cast(LongType()).alias("row_count"),
-            "missing_columns",
-            "extra_columns",
-            "mistyped_columns",
-            ok.cast(BooleanType()).alias("ok"),
+            names(missing).alias("missing_columns"),
+            names(extra).alias("extra_columns"),
+            names(mistyped).alias("mistyped_columns"),
+            F.lit(not (missing or extra or mistyped)).cast(BooleanType()).alias("ok"),
         )
-        .orderBy("table_name")
-    )
+        checks = check if checks is None else checks.unionByName(check)
+    return checks.orderBy("table_name")
 
 
 def require_declared_schemas(wh: Warehouse, tables=SCHEMA_CHECK_TABLES) -> None:
