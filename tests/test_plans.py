@@ -9,6 +9,8 @@ import pytest
 
 from conftest import data_dir
 from tickerlake import jobs
+from tickerlake.plans import prices, rankings
+from tickerlake.sources.warehouse import Warehouse
 
 BATCH_JOBS = [
     "top_coins", "gainers_1d", "gainers_7d", "gainers_30d", "gainers_all_periods",
@@ -42,14 +44,22 @@ def test_no_udf_or_nested_loop(spark, name):
         assert op not in text, f"{name} plans {op}"
 
 
-@pytest.mark.parametrize("name", ["top_coins", "gainers_1d", "coin_metrics", "coin_sparkline"])
+PER_COIN_LIMITED = {
+    "top_coins": rankings.top_coins,
+    "gainers_1d": rankings.gainers_1d,
+    "coin_metrics": prices.coin_metrics,
+    "coin_sparkline": prices.coin_sparkline,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PER_COIN_LIMITED))
 def test_per_coin_limit_runs_before_the_shuffle(spark, name):
-    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    text = plan_text(PER_COIN_LIMITED[name](Warehouse(spark, data_dir("sf0.01"))))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
 def test_latest_day_filter_reaches_the_scan(spark):
-    text = plan_text(jobs.top_coins(spark, data_dir("sf0.01")))
+    text = plan_text(rankings.top_coins(Warehouse(spark, data_dir("sf0.01"))))
     assert "EqualTo(date_id,ScalarSubquery" in text
     assert "TakeOrderedAndProject" in text
     scan = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]

@@ -35,7 +35,9 @@ def _out(spark: SparkSession, warehouse_dir: str, *parts: str) -> str:
 
 # Rankings and gainers
 def top_coins(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return rankings.top_coins(_wh(spark, warehouse_dir))
+    return refresh.publish_top_coins(
+        _wh(spark, warehouse_dir), _out(spark, warehouse_dir, "published")
+    )
 
 
 def gainers_1d(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -117,7 +119,11 @@ def news_coin_mentions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def news_item_violations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return news.news_item_violations(_wh(spark, warehouse_dir))
+    return news.quarantine_news(
+        _wh(spark, warehouse_dir),
+        _out(spark, warehouse_dir, "quarantine", "news"),
+        _out(spark, warehouse_dir, "tables", "served_news"),
+    )
 
 
 # Prices and coin pages
@@ -146,8 +152,9 @@ def price_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def candles_all_granularities(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    wh = _wh(spark, warehouse_dir)
-    return prices.candles_all_granularities(wh, FULL_HISTORY)
+    return refresh.publish_candles(
+        _wh(spark, warehouse_dir), _out(spark, warehouse_dir, "candles"), FULL_HISTORY
+    )
 
 
 def sparklines(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -265,3 +265,13 @@ def upsert_news(spark, deliveries: DataFrame, table_dir: str) -> DataFrame:
         spark, table_dir, incoming, ["news_id"], latest_delivery_first(), "article_bucket"
     )
     return merged.select(*NEWS_COLUMNS, "ingested_at")
+
+
+def quarantine_news(wh: Warehouse, quarantine_dir: str, served_dir: str) -> DataFrame:
+    """Write unservable deliveries to ``quarantine_dir`` and the rest to ``served_dir``.
+
+    Both folders are replaced on every run; returns the quarantine as written.
+    """
+    news_item_violations(wh).write.mode("overwrite").parquet(quarantine_dir)
+    servable_news(wh).write.mode("overwrite").parquet(served_dir)
+    return wh.spark.read.parquet(quarantine_dir)

@@ -13,11 +13,13 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickerlake.plans import market, news, prices, rankings
+from tickerlake.plans.quality import SCHEMA_CHECK_TABLES, require_declared_schemas
 from tickerlake.sources.schemas import RESPONSE_SCHEMAS
-from tickerlake.sources.sinks import publish_records
+from tickerlake.sources.sinks import publish_records, relaxed
 from tickerlake.sources.warehouse import Warehouse
 
 PUBLISHED = StructType([
@@ -29,8 +31,14 @@ PUBLISHED = StructType([
 PARALLEL_JOBS = 4
 
 
+def _tables_read(wh: Warehouse) -> list[str]:
+    """Tables the refresh reads from files (supplied DataFrames are already typed)."""
+    return [t for t in SCHEMA_CHECK_TABLES if wh.root is not None and t not in wh.supplied]
+
+
 def _publish_all(wh: Warehouse, out_dir: str, results: list[tuple], partition_by=None) -> DataFrame:
     spark = wh.spark
+    require_declared_schemas(wh, _tables_read(wh))
 
     def publish(item):
         name, build, schema = item
@@ -93,3 +101,25 @@ def candles_by_granularity(wh: Warehouse, out_dir: str, start_date) -> DataFrame
         ("monthly", lambda: prices.candles_monthly(wh, start_date), candle),
     ]
     return _publish_all(wh, out_dir, results, partition_by="coin_id")
+
+
+def publish_top_coins(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Publish the ranking as records of its response schema and return them, by rank."""
+    schema = RESPONSE_SCHEMAS["top_coins"]
+    path = os.path.join(out_dir, "top_coins")
+    publish_records(wh.spark, rankings.top_coins(wh), schema, path)
+    return wh.spark.read.schema(relaxed(schema)).json(path).orderBy("rank")
+
+
+def publish_candles(wh: Warehouse, out_dir: str, start_date) -> DataFrame:
+    """Write each granularity to its own folder (partitioned by coin) and return all of them."""
+    candles_by_granularity(wh, out_dir, start_date)
+    schema = relaxed(RESPONSE_SCHEMAS["price_candle"])
+    parts = [
+        wh.spark.read.schema(schema).json(os.path.join(out_dir, g)).select(
+            F.lit(g).alias("granularity"), *[f.name for f in schema.fields]
+        )
+        for g in ("daily", "weekly", "monthly")
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union.orderBy("granularity", "coin_id", "date")

@@ -37,6 +37,7 @@ class Warehouse:
         self.root = root
         self.layout = layout
         self._tables = dict(tables or {})
+        self.supplied = frozenset(self._tables)
 
     def path(self, name: str) -> str:
         if self.root is None:
