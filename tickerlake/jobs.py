@@ -64,6 +64,10 @@ def top_coins_with_sparklines(spark: SparkSession, warehouse_dir: str) -> DataFr
     return rankings.top_coins_with_sparklines(_wh(spark, warehouse_dir))
 
 
+def coin_market_share(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return rankings.coin_market_share(_wh(spark, warehouse_dir))
+
+
 def coin_directory(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return rankings.coin_directory(_wh(spark, warehouse_dir))
 
