@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -72,19 +72,27 @@ def read_jdbc_table(
     )
 
 
-def write_table(df: DataFrame, path: str, partition_col: str | None) -> None:
-    """Write one table as Parquet, replacing any previous copy."""
+def write_table(df: DataFrame, path: str, partition_col: str | None) -> int:
+    """Write one table as Parquet, replacing any previous copy; return the rows read.
+
+    Rows are counted as they flow into the writer (an observed metric), so the
+    source is read once.
+    """
     writer = df
     if partition_col:
         # Cluster rows of a day into the same tasks (range on day, then a row
         # hash so a very large day is split over several tasks).
-        writer = df.repartitionByRange(
+        writer = writer.repartitionByRange(
             partition_col, F.xxhash64(*[F.col(c) for c in df.columns])
         )
+    # Observed after the exchange, so the range-boundary sampling pass is not counted.
+    seen = Observation(f"rows_read_{os.path.basename(path)}")
+    writer = writer.observe(seen, F.count(F.lit(1)).alias("rows"))
     out = writer.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_col:
         out = out.partitionBy(partition_col)
     out.parquet(path)
+    return int(seen.get["rows"])
 
 
 def export_tables(
@@ -97,8 +105,7 @@ def export_tables(
     for name, df in sources.items():
         partition_col = "date_id" if "date_id" in df.columns else None
         path = os.path.join(out_dir, name)
-        rows_read = df.count()
-        write_table(df, path, partition_col)
+        rows_read = write_table(df, path, partition_col)
         rows_written = spark.read.parquet(path).count()
         report.append((name, rows_read, rows_written))
     return spark.createDataFrame(report, EXPORT_REPORT)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -28,16 +28,18 @@ def shape(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _broken(schema: StructType):
+    broken = F.lit(False)
+    for c in required_fields(schema):
+        broken = broken | F.col(c).isNull()
+    return broken
+
+
 def schema_violations(df: DataFrame, schema: StructType) -> DataFrame:
     """Rows with a NULL in a required field, with the offending field names."""
     required = required_fields(schema)
-    if not required:
-        return df.limit(0).withColumn("violations", F.lit(None).cast("string"))
     names = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
-    broken = F.lit(False)
-    for c in required:
-        broken = broken | F.col(c).isNull()
-    return df.filter(broken).withColumn("violations", names)
+    return df.filter(_broken(schema)).withColumn("violations", names)
 
 
 def publish_records(
@@ -49,17 +51,27 @@ def publish_records(
 ) -> int:
     """Write ``df`` shaped to ``schema`` as JSON records at ``path``; return rows written.
 
-    NULL fields are written explicitly. The row count is read back from the
-    written files, so it reflects what was published.
+    NULL fields are written explicitly. Rows and required-field violations are
+    counted as they are written (observed metrics), so the result is computed
+    once; only when violations exist are they read back from the published
+    records into ``<path>_violations``. That report is replaced on every run.
     """
-    shaped = shape(df, schema)
-    writer = shaped
+    writer = shape(df, schema)
     if partition_by:
-        writer = shaped.repartition(partition_by)
+        writer = writer.repartition(partition_by)
+    stats = Observation(f"published_{os.path.basename(path)}")
+    writer = writer.observe(
+        stats,
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(_broken(schema), 1)).alias("violations"),
+    )
     out = writer.write.mode("overwrite").option("ignoreNullFields", "false")
     if partition_by:
         out = out.partitionBy(partition_by)
     out.json(path)
-    violations = schema_violations(spark.read.schema(relaxed(schema)).json(path), schema)
-    violations.write.mode("overwrite").json(os.path.join(path + "_violations"))
-    return spark.read.schema(relaxed(schema)).json(path).count()
+    counts = stats.get
+    report = schema_violations(spark.read.schema(relaxed(schema)).json(path), schema)
+    if counts["violations"] == 0:
+        report = report.limit(0)
+    report.write.mode("overwrite").json(path + "_violations")
+    return int(counts["rows"])
