@@ -65,7 +65,8 @@ def merge_by_key(
         r[0] for r in incoming.select(partition_col).distinct().collect()
     ]
     combined = incoming
-    if storage.exists(spark, table_dir) and touched:
+    stored_exists = storage.exists(spark, table_dir)
+    if stored_exists and touched:
         stored = spark.read.parquet(table_dir).withColumn("_part", F.col(partition_col))
         stored = stored.filter(_touched_filter(touched)).select(*columns)
         combined = stored.unionByName(incoming)
@@ -74,22 +75,28 @@ def merge_by_key(
     else:
         merged = top_per_key(combined, list(keys), list(preference))
 
-    staging = storage.staging_path(spark, "merge")
-    try:
-        merged.write.mode("overwrite").parquet(staging)
+    def write(rows: DataFrame) -> None:
+        # Range-partition on (partition, key): each task writes a few
+        # neighbouring partitions, and a very large partition is split across
+        # tasks instead of landing in one.
         (
-            # Range-partition on (partition, key): each task writes a few
-            # neighbouring partitions, and a very large partition is split
-            # across tasks instead of landing in one.
-            spark.read.parquet(staging)
-            .repartitionByRange(partition_col, *keys)
+            rows.repartitionByRange(partition_col, *keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(table_dir)
         )
-    finally:
-        storage.remove_own(spark, staging)
+
+    if not stored_exists:
+        # Nothing stored is read, so the merged rows go straight to the table.
+        write(merged)
+    else:
+        staging = storage.staging_path(spark, "merge")
+        try:
+            merged.write.mode("overwrite").parquet(staging)
+            write(spark.read.parquet(staging))
+        finally:
+            storage.remove_own(spark, staging)
     return spark.read.parquet(table_dir).select(*columns)
 
 

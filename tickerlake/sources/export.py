@@ -2,8 +2,9 @@
 
 The database is read over JDBC in parallel ``date_id`` ranges (one query per
 range, each run by its own task); tables without ``date_id`` are read in one
-query, as they are dimensions or small facts. Facts are written partitioned by
-``date_id`` so later jobs prune whole days. Rows are copied unchanged, NULL
+query, as they are dimensions or small facts. Facts carrying ``date_id`` are
+written partitioned by it so later jobs prune whole days; the calendar keeps
+one file (partitioning it by its own key would make one folder per row). Rows are copied unchanged, NULL
 ``date_id`` included (Spark's partitioned JDBC read adds them to the first
 range, and the Parquet writer puts them in the default partition).
 """
@@ -103,7 +104,7 @@ def export_tables(
     """Write each source table under ``out_dir/<table>``; report rows read and written."""
     report = []
     for name, df in sources.items():
-        partition_col = "date_id" if "date_id" in df.columns else None
+        partition_col = "date_id" if name.startswith("fact_") and "date_id" in df.columns else None
         path = os.path.join(out_dir, name)
         rows_read = write_table(df, path, partition_col)
         rows_written = spark.read.parquet(path).count()
