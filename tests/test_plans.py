@@ -72,3 +72,18 @@ def test_market_totals_reduce_detail_before_the_join(spark):
     # The per-snapshot aggregate sits below the join with the snapshot headers.
     join_line = next(i for i, line in enumerate(tree.splitlines()) if "Join" in line)
     assert any("HashAggregate" in line for line in tree.splitlines()[join_line + 1:])
+
+
+def test_day_partitioned_facts_are_pruned(spark):
+    import uuid
+
+    from tickerlake.session import output_path
+    from tickerlake.sources.export import export_warehouse, exported_warehouse
+
+    folder = output_path(spark, "prune-test", uuid.uuid4().hex)
+    export_warehouse(Warehouse(spark, data_dir("sf0.001")), folder).collect()
+    wh = exported_warehouse(spark, folder)
+    latest = plan_text(rankings.top_coins(wh))
+    assert "PartitionFilters: [isnotnull(date_id" in latest and "Subquery" in latest
+    ranged = plan_text(prices.candles_weekly(wh, "2024-11-01"))
+    assert "dynamicpruningexpression(date_id" in ranged
