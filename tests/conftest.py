@@ -81,7 +81,9 @@ def _normalise(value):
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, (float, np.floating)):
-        return round(float(value), 6) if abs(value) < 1e12 else float(f"{value:.12e}")
+        # Twelve significant digits: sums of doubles may differ in the last
+        # bits with the order rows are added in.
+        return float(f"{float(value):.12g}")
     if isinstance(value, (pd.Timestamp,)):
         return value.to_pydatetime().replace(tzinfo=None).isoformat()
     if hasattr(value, "isoformat"):

@@ -326,3 +326,21 @@ def test_append_holdings_skips_existing_and_unknown(spark):
         (1, 1, "alpha", "existing_id"), (3, 2, "ALPHA", "unknown_coin"),
         (4, 2, "alpha ", "unknown_coin"),
     ]
+
+
+def test_chart_frame_coerces_text_and_fills_missing_columns(spark):
+    records = spark.createDataFrame(
+        [
+            ("a", "2024-01-01", "abc", "2", "1", "1.5"),
+            ("a", "2024-01-02", "1", "NaN", "1", None),
+            ("b", "not a date", "1", "1", "1", "1"),
+            ("b", "2024-01-02", "1", "1", "1", "1"),
+            ("c", "2024-01-02", "1", "1", "1", "1"),
+        ],
+        "coin_id string, date string, open string, high string, low string, close string",
+    )
+    got = [tuple(r) for r in prices.chart_frame(records).collect()]
+    assert got == [
+        ("a", dt.date(2024, 1, 1), 0.0, 2.0, 1.0, 1.5, 0.0),
+        ("a", dt.date(2024, 1, 2), 1.0, 0.0, 1.0, 0.0, 0.0),
+    ]

@@ -153,24 +153,45 @@ def coin_sparkline(
     ).orderBy("coin_id", "date")
 
 
+def chart_frame(records: DataFrame, key: str = "coin_id") -> DataFrame:
+    """Chart-ready series from candle records of any column types.
+
+    ``records`` carries ``key``, ``date`` and any of ``open, high, low, close,
+    volume`` as numbers or text. Dates are parsed (text through a lenient
+    parser), values become doubles with unparseable text, NULL and NaN as 0.0,
+    missing value columns become 0.0, and columns are renamed ``Open`` ...
+    ``Volume``. A series with an unparseable or missing date, or with fewer
+    than two rows, is dropped whole; other series are unaffected. Per-series
+    checks are a partial aggregation joined back on the key.
+    """
+    date_type = dict(records.dtypes)["date"]
+    if date_type == "string":
+        parsed = F.to_date(F.try_to_timestamp(F.col("date")))
+    else:
+        parsed = F.col("date").cast("date")
+    values = []
+    for name in OHLCV:
+        if name in records.columns:
+            values.append(nan_to_zero(F.col(name).try_cast("double")).alias(name.capitalize()))
+        else:
+            values.append(F.lit(0.0).alias(name.capitalize()))
+    typed = records.select(key, parsed.alias("date"), *values)
+    health = typed.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(F.col("date").isNull(), 1)).alias("_bad_dates"),
+    )
+    usable = health.filter(
+        (F.col("_rows") >= MIN_CHART_ROWS) & (F.col("_bad_dates") == 0)
+    ).select(key)
+    return typed.join(usable, key, "left_semi").orderBy(key, "date")
+
+
 def chart_series(
-    wh: Warehouse, start_date: str | dt.date, coin_id: str | None = None
+    wh: Warehouse, start_date: str | dt.date | None, coin_id: str | None = None
 ) -> DataFrame:
-    """Chart-ready daily series: capitalised OHLCV, NULL/NaN as 0, series under 2 rows dropped.
-
-    Row counts per coin come from a partial aggregation joined back on the coin,
-    so no single task has to hold a whole long series.
-    """
+    """Chart-ready daily series: capitalised OHLCV, NULL/NaN as 0, series under 2 rows dropped."""
     bars = dated_bars(wh, start_date, coin_id)
-    counts = bars.groupBy("coin_id").agg(F.count(F.lit(1)).alias("_rows"))
-    kept = bars.join(
-        counts.filter(F.col("_rows") >= MIN_CHART_ROWS).select("coin_id"), "coin_id", "left_semi"
-    )
-    return kept.select(
-        "coin_id",
-        F.col("full_date").alias("date"),
-        *[nan_to_zero(F.col(c)).alias(c.capitalize()) for c in OHLCV],
-    ).orderBy("coin_id", "date")
+    return chart_frame(bars.select("coin_id", F.col("full_date").alias("date"), *OHLCV))
 
 
 def coin_metrics(wh: Warehouse, coin_id: str | None = None) -> DataFrame:
