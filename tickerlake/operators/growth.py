@@ -57,25 +57,38 @@ def daily_usd_totals(
     )
 
 
-def period_growth(
-    totals: DataFrame, nth: int, out_col: str, value_col: str = "total"
+def period_growths(
+    totals: DataFrame, periods: dict[str, int], value_col: str = "total"
 ) -> DataFrame:
-    """One row: % change of the newest day's total against the ``nth`` newest day's.
+    """One row: for each ``out_col: nth``, % change of the newest day's total against the nth's.
 
     Days are observed days, newest first (day 1 is the latest), so gaps in the
-    calendar are skipped. NULL when fewer than ``nth`` days exist, when either
-    total is NULL, or when the base is 0. Rounded to 2 decimals, halves away
-    from zero. A global aggregate always yields exactly one row.
+    calendar are skipped. A figure is NULL when fewer than ``nth`` days exist,
+    when either total is NULL, or when the base is 0; it is rounded to 2
+    decimals, halves away from zero. Only the newest ``max(nth)`` days are
+    kept (a top-k), and one global aggregate folds them into a short array,
+    so several figures cost one pass and the result always has one row.
     """
-    if nth < 2:
-        raise ValueError("nth must be at least 2")
-    newest = totals.orderBy(F.col("full_date").desc()).limit(nth)
-    summary = newest.agg(
-        F.max_by(value_col, "full_date").alias("_latest"),
-        F.min_by(value_col, "full_date").alias("_base"),
-        F.count(F.lit(1)).alias("_days"),
-    )
-    change = round_half_up(pct_change(F.col("_latest"), F.col("_base")), 2)
-    return summary.select(
-        F.when(F.col("_days") >= F.lit(nth), change).cast("double").alias(out_col)
+    if not periods or min(periods.values()) < 2:
+        raise ValueError("every period needs nth >= 2")
+    depth = max(periods.values())
+    newest = totals.orderBy(F.col("full_date").desc()).limit(depth)
+    days = newest.agg(
+        F.sort_array(F.collect_list(F.struct("full_date", value_col)), asc=False).alias("_days")
     )
+    latest = F.try_element_at(F.col("_days"), F.lit(1))[value_col]
+    figures = []
+    for out_col, nth in periods.items():
+        base = F.try_element_at(F.col("_days"), F.lit(nth))[value_col]
+        change = round_half_up(pct_change(latest, base), 2)
+        figures.append(
+            F.when(F.size("_days") >= F.lit(nth), change).cast("double").alias(out_col)
+        )
+    return days.select(*figures)
+
+
+def period_growth(
+    totals: DataFrame, nth: int, out_col: str, value_col: str = "total"
+) -> DataFrame:
+    """One row: % change of the newest day's total against the ``nth`` newest day's."""
+    return period_growths(totals, {out_col: nth}, value_col)

@@ -14,6 +14,7 @@ from tickerlake.operators.growth import (
     daily_usd_totals,
     dated_snapshots,
     period_growth,
+    period_growths,
     snapshot_usd_totals,
 )
 from tickerlake.plans.news import MARKET_SENTIMENT_SQL, market_sentiment
@@ -186,15 +187,22 @@ SUMMARY_COLUMNS = [
 def market_summary(wh: Warehouse) -> DataFrame:
     """One dashboard row with every market-wide figure.
 
-    The single-row results are stacked (each filling its own columns) and
-    folded by one global aggregate, so no join between them is needed.
+    The three cap figures come from one pass over the daily cap totals. The
+    single-row results are stacked (each filling its own columns) and folded
+    by one global aggregate, so no join between them is needed.
     """
+    cap_figures = period_growths(
+        cap_totals(wh),
+        {
+            "change_pct_market_cap_calc": 2,
+            "change_pct_market_7d": 8,
+            "change_pct_market_30d": 31,
+        },
+    )
     parts = [
         market_change_reported(wh),
         volume_growth(wh),
-        cap_growth_1d(wh),
-        cap_growth_7d(wh),
-        cap_growth_30d(wh),
+        cap_figures,
         market_sentiment(wh),
     ]
     stacked = None
