@@ -329,6 +329,7 @@ def test_append_holdings_skips_existing_and_unknown(spark):
 
 
 def test_chart_frame_coerces_text_and_fills_missing_columns(spark):
+    # Deliberately broken values and dates, made up for the test.
     records = spark.createDataFrame(
         [
             ("a", "2024-01-01", "abc", "2", "1", "1.5"),

@@ -1,0 +1,8 @@
+"""Domain-free DataFrame building blocks.
+
+- ``ranking``: first rows per key and global top-k, with partial limits before shuffles.
+- ``resample``: OHLCV candles per calendar bucket.
+- ``growth``: daily USD totals and growth against the n-th latest observed day.
+- ``textmatch``: the substring-pattern join (gram equi-join plus exact LIKE check).
+- ``merge``: keyed upserts and append-only inserts into partitioned Parquet tables.
+"""

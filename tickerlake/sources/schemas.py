@@ -83,10 +83,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Tables whose rows carry a day key; exports partition them by it.
-DATED_TABLES = ("fact_coin_metrics", "fact_price_history", "fact_market_global")
-
-
 def _response(*fields: tuple[str, object, bool]) -> StructType:
     return StructType([StructField(n, t, nullable) for n, t, nullable in fields])
 
