@@ -116,3 +116,30 @@ def assert_same_rows(spark_df, expected_pdf, ordered: bool = False):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n got  {g}\n want {w}"
+
+
+def _coarse(value):
+    if isinstance(value, float):
+        return float(f"{value:.6g}")
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    import math
+
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_close(got_pdf, want_pdf):
+    """Same rows up to a relative 1e-9 on doubles (sums may add in another order)."""
+    got = sorted(rows_of(got_pdf), key=lambda r: repr(_coarse(r)))
+    want = sorted(rows_of(want_pdf), key=lambda r: repr(_coarse(r)))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert _close(g, w), f"row differs:\n got  {g}\n want {w}"
