@@ -345,3 +345,16 @@ def test_chart_frame_coerces_text_and_fills_missing_columns(spark):
         ("a", dt.date(2024, 1, 1), 0.0, 2.0, 1.0, 1.5, 0.0),
         ("a", dt.date(2024, 1, 2), 1.0, 0.0, 1.0, 0.0, 0.0),
     ]
+
+
+def test_records_become_typed_frames(spark):
+    from tickerlake.sources.memory import frame_from_records, single_row
+
+    # Made-up holdings for the test.
+    records = [{"id": 1, "coin_id": "alpha", "quantity": 2.0}, {"id": 2, "user_id": 7}]
+    df = frame_from_records(spark, records, TABLE_SCHEMAS["portfolio"])
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [
+        (1, None, "alpha", 2.0, None, None), (2, 7, None, None, None, None),
+    ]
+    assert single_row(df.filter("id = 2")).user_id == 7
+    assert single_row(df.filter("id = 3")) is None

@@ -31,7 +31,9 @@ def batch_preference() -> list:
     ]
 
 
-def _timestamp(value: str | dt.datetime | Column) -> Column:
+def _timestamp(value: str | dt.datetime | Column | None) -> Column:
+    if value is None:
+        return F.current_timestamp().cast("timestamp_ntz")
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     return F.lit(str(value)).cast("timestamp_ntz")
@@ -51,8 +53,11 @@ def holdings_to_append(
     )
 
 
-def append_holdings(wh: Warehouse, as_of) -> DataFrame:
-    """The portfolio after appending the batch: existing rows unchanged plus accepted batch rows."""
+def append_holdings(wh: Warehouse, as_of=None) -> DataFrame:
+    """The portfolio after appending the batch: existing rows unchanged plus accepted batch rows.
+
+    ``as_of`` fills a missing ``updated_at``; by default the time of the run.
+    """
     existing = wh.portfolio.select(*HOLDING_COLUMNS)
     added = holdings_to_append(existing, wh.portfolio_inserts, market_coins(wh), as_of)
     return existing.unionByName(added)
