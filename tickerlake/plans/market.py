@@ -184,14 +184,9 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def market_summary(wh: Warehouse) -> DataFrame:
-    """One dashboard row with every market-wide figure.
-
-    The three cap figures come from one pass over the daily cap totals. The
-    single-row results are stacked (each filling its own columns) and folded
-    by one global aggregate, so no join between them is needed.
-    """
-    cap_figures = period_growths(
+def cap_growth_figures(wh: Warehouse) -> DataFrame:
+    """One row with the 1-, 7- and 30-day cap growth figures, from one pass over the totals."""
+    return period_growths(
         cap_totals(wh),
         {
             "change_pct_market_cap_calc": 2,
@@ -199,6 +194,16 @@ def market_summary(wh: Warehouse) -> DataFrame:
             "change_pct_market_30d": 31,
         },
     )
+
+
+def market_summary(wh: Warehouse) -> DataFrame:
+    """One dashboard row with every market-wide figure.
+
+    The three cap figures come from one pass over the daily cap totals. The
+    single-row results are stacked (each filling its own columns) and folded
+    by one global aggregate, so no join between them is needed.
+    """
+    cap_figures = cap_growth_figures(wh)
     parts = [
         market_change_reported(wh),
         volume_growth(wh),

@@ -52,8 +52,15 @@ def _publish_all(wh: Warehouse, out_dir: str, results: list[tuple], partition_by
 
 
 def dashboard_refresh(wh: Warehouse, out_dir: str) -> DataFrame:
-    """Recompute and publish every dashboard result under ``out_dir/<job name>``."""
+    """Recompute and publish every dashboard result under ``out_dir/<job name>``.
+
+    The three cap-growth figures share one pass over the daily cap totals: the
+    single row holding them is computed once and kept in memory (one row, so
+    caching is bounded), then published as three results.
+    """
     gainer = RESPONSE_SCHEMAS["gainers"]
+    cap_figures = market.cap_growth_figures(wh).cache()
+    cap_figures.count()
     results = [
         ("top_coins", lambda: rankings.top_coins(wh), RESPONSE_SCHEMAS["top_coins"]),
         ("sparklines", lambda: prices.sparklines(wh), RESPONSE_SCHEMAS["sparklines"]),
@@ -65,13 +72,18 @@ def dashboard_refresh(wh: Warehouse, out_dir: str) -> DataFrame:
         ("volume_growth", lambda: market.volume_growth(wh), RESPONSE_SCHEMAS["volume_growth"]),
         ("market_sentiment", lambda: news.market_sentiment(wh),
          RESPONSE_SCHEMAS["market_sentiment"]),
-        ("cap_growth_1d", lambda: market.cap_growth_1d(wh), RESPONSE_SCHEMAS["cap_growth_1d"]),
-        ("cap_growth_7d", lambda: market.cap_growth_7d(wh), RESPONSE_SCHEMAS["cap_growth_7d"]),
-        ("cap_growth_30d", lambda: market.cap_growth_30d(wh),
+        ("cap_growth_1d", lambda: cap_figures.select("change_pct_market_cap_calc"),
+         RESPONSE_SCHEMAS["cap_growth_1d"]),
+        ("cap_growth_7d", lambda: cap_figures.select("change_pct_market_7d"),
+         RESPONSE_SCHEMAS["cap_growth_7d"]),
+        ("cap_growth_30d", lambda: cap_figures.select("change_pct_market_30d"),
          RESPONSE_SCHEMAS["cap_growth_30d"]),
         ("latest_news", lambda: news.latest_news(wh), RESPONSE_SCHEMAS["news_item"]),
     ]
-    return _publish_all(wh, out_dir, results)
+    try:
+        return _publish_all(wh, out_dir, results)
+    finally:
+        cap_figures.unpersist()
 
 
 def coin_pages_refresh(wh: Warehouse, out_dir: str, start_date) -> DataFrame:
