@@ -96,3 +96,14 @@ def test_market_daily_totals_stream(spark, odd, dirs):
         odd.market_global, odd.dates, table, checkpoint,
     )
     assert_same_rows(got, expected)
+
+
+def test_small_batches_reach_the_same_state(spark, odd, dirs, monkeypatch):
+    table, checkpoint, root = dirs
+    monkeypatch.setattr(incremental, "MAX_FILES_PER_BATCH", 1)
+    feed = os.path.join(root, "feed")
+    # Four files, taken one per micro-batch.
+    odd.news.repartition(4).write.parquet(feed)
+    expected = duckdb_result(data_dir("odd"), news.NEWS_DEDUP_SQL)
+    got = incremental.news_upsert_stream(spark, feed, table, checkpoint)
+    assert_same_rows(got, expected)

@@ -234,9 +234,17 @@ def merge_snapshots(
 
 
 def merge_bars(spark, bars: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert daily bars into the clean table keyed by (coin_id, date_id), partitioned by day."""
+    """Upsert daily bars into the clean table keyed by (coin_id, date_id).
+
+    A day holds one bar per coin, so the table is partitioned by the month of
+    the day key: partitions stay a useful size and a merge rewrites only the
+    months it touches.
+    """
+    incoming = bars.select(*BAR_COLUMNS).withColumn(
+        "bar_month", F.trunc(F.date_from_unix_date(F.col("date_id").cast("int")), "month")
+    )
     merged = merge_by_key(
-        spark, table_dir, bars.select(*BAR_COLUMNS), ["coin_id", "date_id"],
-        _preference(BAR_COLUMNS[2:]), "date_id",
+        spark, table_dir, incoming, ["coin_id", "date_id"],
+        _preference(BAR_COLUMNS[2:]), "bar_month",
     )
     return merged.select(*BAR_COLUMNS)

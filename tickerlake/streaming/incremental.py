@@ -31,20 +31,48 @@ from tickerlake.sources.schemas import TABLE_SCHEMAS
 
 SNAPSHOT_COLUMNS = TABLE_SCHEMAS["fact_coin_metrics"].fieldNames()
 
+# Files taken into one micro-batch, so a large backlog is worked off in
+# bounded batches rather than one huge one.
+MAX_FILES_PER_BATCH = 1000
 
-def table_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
+
+def table_stream(
+    spark: SparkSession, path: str, table: str, max_files: int | None = None
+) -> DataFrame:
     """A file stream over one table, read with its declared schema.
 
     ``path`` is the table's folder, or a single Parquet file (then its folder is
-    watched for that file name).
+    watched for that file name). At most ``max_files`` new files form a batch
+    (``MAX_FILES_PER_BATCH`` by default).
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option(
+        "maxFilesPerTrigger", max_files or MAX_FILES_PER_BATCH
+    )
     if storage.is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _persisted(write_batch: Callable[[DataFrame, int], None]):
+    """Run a batch writer on a persisted micro-batch.
+
+    The writers act on a batch more than once (partitions touched, range
+    boundaries, the write itself); persisting keeps the source read and any
+    stateful step to one execution per batch. Batches are bounded by
+    ``MAX_FILES_PER_BATCH``, so the persisted data is too.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def run_until_caught_up(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -54,7 +82,7 @@ def run_until_caught_up(
     """Process everything available now, then stop; progress is kept in ``checkpoint_dir``."""
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(_persisted(write_batch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -69,17 +97,23 @@ def _stored(spark: SparkSession, table_dir: str, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-def _versioned_upsert(spark, table_dir: str, keys: list[str], partition_col: str):
-    """A batch writer that upserts aggregates, the newest batch's row winning."""
+def _versioned_upsert(spark, table_dir: str, keys: list[str], day_col: str):
+    """A batch writer that upserts daily aggregates, the newest batch's row winning.
+
+    Daily tables hold one row per key and day, so they are partitioned by
+    month: a late row rewrites one small month partition.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(
             spark,
             table_dir,
-            batch.withColumn("_version", F.lit(batch_id).cast("bigint")),
+            batch.withColumn("_version", F.lit(batch_id).cast("bigint")).withColumn(
+                "month", F.trunc(F.col(day_col), "month")
+            ),
             keys,
             [F.col("_version").desc()],
-            partition_col,
+            "month",
         )
 
     return write
