@@ -281,18 +281,19 @@ def test_news_search_is_a_plain_like_pattern(spark):
         news_row(2, None, dt.datetime(2024, 6, 2), keywords="x|a-b|y"),
         news_row(3, "nothing here", dt.datetime(2024, 6, 3), keywords="zzz"),
         news_row(4, "undated eth", None),
+        news_row(5, "line one\n\U0001F680 Eth\u00e9", dt.datetime(2024, 6, 4), keywords="\U0001F680"),
     ]
     wh = news_wh(spark, rows, coins=("eth", "a_b", "zz%z"))
     mentions = {(r.coin_id, r.news_id, r.in_title, r.in_keywords)
                 for r in news.news_coin_mentions(wh).collect()}
     assert mentions == {
-        ("eth", 1, True, False), ("eth", 4, True, False), ("a_b", 2, False, True),
-        ("zz%z", 3, False, True),
+        ("eth", 1, True, False), ("eth", 4, True, False), ("eth", 5, True, False),
+        ("a_b", 2, False, True), ("zz%z", 3, False, True),
     }
     eth = news.coin_news(wh, "eth").collect()
-    assert [r.news_id for r in eth] == [4, 1]
+    assert [r.news_id for r in eth] == [4, 5, 1]
     all_coins = [(r.coin_id, r.news_id) for r in news.coin_news(wh).collect()]
-    assert all_coins == [("a_b", 2), ("eth", 4), ("eth", 1), ("zz%z", 3)]
+    assert all_coins == [("a_b", 2), ("eth", 4), ("eth", 5), ("eth", 1), ("zz%z", 3)]
 
 
 def test_latest_news_puts_undated_first(spark):
