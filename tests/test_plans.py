@@ -22,6 +22,7 @@ BATCH_JOBS = [
     "sparklines", "coin_sparkline", "chart_series", "coin_detail", "price_history_gaps",
     "date_key_check", "coin_mapping_conflicts", "append_holdings", "holding_rejects",
     "portfolio_summary", "snapshot_dedup", "price_bar_dedup", "news_dedup",
+    "coin_market_share", "market_breadth", "coin_volatility",
 ]
 
 FORBIDDEN = (

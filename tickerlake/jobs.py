@@ -68,6 +68,14 @@ def coin_market_share(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return rankings.coin_market_share(_wh(spark, warehouse_dir))
 
 
+def market_breadth(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return rankings.market_breadth(_wh(spark, warehouse_dir))
+
+
+def coin_volatility(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return prices.coin_volatility(_wh(spark, warehouse_dir))
+
+
 def coin_directory(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return rankings.coin_directory(_wh(spark, warehouse_dir))
 

@@ -406,3 +406,55 @@ SELECT coin_id, date_id + 1 AS gap_start, nxt - 1 AS gap_end,
   CAST(nxt - date_id - 1 AS BIGINT) AS missing_days
 FROM s WHERE nxt - date_id > 1 ORDER BY coin_id, gap_start
 """
+
+
+VOLATILITY_BARS = 31
+
+
+def coin_volatility(wh: Warehouse, bars: int = VOLATILITY_BARS) -> DataFrame:
+    """Per coin, the spread of its daily returns over its last ``bars`` bars.
+
+    Returns are close-to-close changes between consecutive bars (by date),
+    counted only when both closes are known and the earlier one is positive.
+    ``volatility_pct`` is their sample standard deviation in percent (NULL with
+    fewer than two returns). Each coin keeps only its last ``bars`` bars before
+    the return window runs, so the per-coin window is bounded.
+    """
+    dated = dated_bars(wh).select("coin_id", "full_date", "close")
+    recent = top_per_key(
+        dated, "coin_id", [F.col("full_date").desc(), F.col("close").desc_nulls_last()], bars
+    )
+    ordered = Window.partitionBy("coin_id").orderBy(
+        F.col("full_date"), F.col("close").asc_nulls_first()
+    )
+    previous = F.lag("close").over(ordered)
+    returns = recent.select(
+        "coin_id",
+        "full_date",
+        F.when(previous > 0, F.col("close") / previous - F.lit(1.0)).alias("_return"),
+    )
+    return returns.groupBy("coin_id").agg(
+        F.count("_return").alias("returns"),
+        (F.stddev_samp("_return") * F.lit(100.0)).alias("volatility_pct"),
+        F.max("full_date").alias("latest_date"),
+    ).select(
+        "coin_id", F.col("returns").cast("bigint"), "volatility_pct", "latest_date"
+    ).orderBy("coin_id")
+
+
+COIN_VOLATILITY_SQL = f"""
+WITH b AS (
+  SELECT f.coin_id, d.full_date, f.close,
+    row_number() OVER (PARTITION BY f.coin_id ORDER BY d.full_date DESC,
+      f.close DESC NULLS LAST) AS rn
+  FROM fact_price_history f JOIN dim_dates d ON d.date_id = f.date_id
+), r AS (
+  SELECT coin_id, full_date,
+    CASE WHEN lag(close) OVER w > 0 THEN close / lag(close) OVER w - 1.0 END AS ret
+  FROM b WHERE rn <= {VOLATILITY_BARS}
+  WINDOW w AS (PARTITION BY coin_id ORDER BY full_date, close NULLS FIRST)
+)
+SELECT coin_id, CAST(count(ret) AS BIGINT) AS returns, stddev_samp(ret) * 100.0 AS volatility_pct,
+  max(full_date) AS latest_date
+FROM r GROUP BY coin_id ORDER BY coin_id
+"""
