@@ -154,3 +154,17 @@ def test_resampling_preserves_volume(spark):
     total = wh.price_history.join(wh.dates, "date_id").agg(F.sum("volume")).first()[0]
     for build in (prices.candles_weekly, prices.candles_monthly):
         assert build(wh, None).agg(F.sum("volume")).first()[0] == pytest.approx(total, rel=1e-9)
+
+
+def test_all_coins_news_equals_single_coin_search(spark):
+    from tickerlake.plans import news
+
+    wh = Warehouse(spark, data_dir("odd"))
+    everyone = news.coin_news(wh).toPandas()
+    coins = [r[0] for r in wh.coin_metrics.groupBy("coin_id").count().orderBy(
+        F.desc("count"), "coin_id").limit(3).collect()]
+    coins += [r[0] for r in wh.coin_metrics.select("coin_id").distinct().orderBy("coin_id").limit(2).collect()]
+    for coin in coins:
+        single = news.coin_news(wh, coin).toPandas().reset_index(drop=True)
+        subset = everyone[everyone["coin_id"] == coin].reset_index(drop=True)
+        pd.testing.assert_frame_equal(subset, single)
