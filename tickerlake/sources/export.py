@@ -73,14 +73,18 @@ def read_jdbc_table(
     )
 
 
-def write_table(df: DataFrame, path: str, partition_col: str | None) -> int:
+def write_table(
+    df: DataFrame, path: str, partition_col: str | None, cluster: bool = True
+) -> int:
     """Write one table as Parquet, replacing any previous copy; return the rows read.
 
     Rows are counted as they flow into the writer (an observed metric), so the
-    source is read once.
+    source is read once. With ``cluster`` the rows are first range-partitioned
+    on the day so each task writes a few day folders; a source already read in
+    day ranges (the JDBC reader) is clustered and skips that shuffle.
     """
     writer = df
-    if partition_col:
+    if partition_col and cluster:
         # Cluster rows of a day into the same tasks (range on day, then a row
         # hash so a very large day is split over several tasks).
         writer = writer.repartitionByRange(
@@ -100,13 +104,18 @@ def export_tables(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
     out_dir: str,
+    clustered: bool = False,
 ) -> DataFrame:
-    """Write each source table under ``out_dir/<table>``; report rows read and written."""
+    """Write each source table under ``out_dir/<table>``; report rows read and written.
+
+    ``clustered`` says the sources arrive grouped by day already (read in day
+    ranges), so no re-partitioning is needed before the partitioned write.
+    """
     report = []
     for name, df in sources.items():
         partition_col = "date_id" if name.startswith("fact_") and "date_id" in df.columns else None
         path = os.path.join(out_dir, name)
-        rows_read = write_table(df, path, partition_col)
+        rows_read = write_table(df, path, partition_col, cluster=not clustered)
         rows_written = spark.read.parquet(path).count()
         report.append((name, rows_read, rows_written))
     return spark.createDataFrame(report, EXPORT_REPORT)
@@ -117,6 +126,26 @@ def export_warehouse(wh: Warehouse, out_dir: str, tables=EXPORT_TABLES) -> DataF
     return export_tables(wh.spark, {name: wh.table(name) for name in tables}, out_dir)
 
 
+def export_from_database(
+    spark: SparkSession,
+    url: str,
+    properties: Mapping[str, str],
+    out_dir: str,
+    tables=EXPORT_TABLES,
+    num_partitions: int = 64,
+) -> DataFrame:
+    """Copy the warehouse tables from a JDBC database into ``out_dir``.
+
+    Each table is read in ``num_partitions`` parallel ``date_id`` ranges where
+    it has that column, so the rows reach the writer grouped by day and are
+    written without another shuffle.
+    """
+    sources = {
+        name: read_jdbc_table(spark, url, name, properties, num_partitions) for name in tables
+    }
+    return export_tables(spark, sources, out_dir, clustered=True)
+
+
 def exported_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
     """A ``Warehouse`` over an export: one folder per table, facts partitioned by day."""
     return Warehouse(spark, out_dir, layout="{name}")
