@@ -108,3 +108,17 @@ def test_export_copies_every_row(spark, fresh_dir):
         src = wh.table(name)
         dst = copy.table(name).select(*src.columns)
         assert src.exceptAll(dst).count() == 0 and dst.exceptAll(src).count() == 0
+
+
+def test_export_of_day_clustered_sources(spark, fresh_dir):
+    from tickerlake.sources.export import export_tables
+
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    # Sources grouped by day, as day-range reads deliver them.
+    sources = {
+        "fact_price_history": wh.price_history.repartitionByRange(4, "date_id"),
+        "dim_currencies": wh.currencies,
+    }
+    report = {r.table_name: r for r in export_tables(spark, sources, fresh_dir, clustered=True).collect()}
+    assert report["fact_price_history"].rows_read == wh.price_history.count()
+    assert all(r.rows_read == r.rows_written for r in report.values())
