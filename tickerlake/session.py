@@ -65,5 +65,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder, e.g. ``output_path(spark, "dashboard")``."""
-    return os.path.join(shared_dir(spark), "tickerlake", *parts)
+    """A path under the shared folder, e.g. ``output_path(spark, "dashboard")``.
+
+    Paths carry the package version: stored tables, stream checkpoints and
+    state written by one version are never mixed with another version's layout.
+    """
+    from tickerlake import __version__
+
+    return os.path.join(shared_dir(spark), "tickerlake", __version__, *parts)
