@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tickerlake.functions.expressions import round_half_up
 from tickerlake.plans import market, news, portfolio, prices, rankings
 from tickerlake.sources.schemas import TABLE_SCHEMAS
@@ -359,3 +360,13 @@ def test_records_become_typed_frames(spark):
     ]
     assert single_row(df.filter("id = 2")).user_id == 7
     assert single_row(df.filter("id = 3")) is None
+
+
+def test_catalog_tables_read_with_declared_types(spark):
+    source = Warehouse(spark, data_dir("sf0.001"))
+    for name in ("fact_coin_metrics", "dim_coin_mapping", "dim_currencies"):
+        source.table(name).createOrReplaceTempView(name)
+    catalog = Warehouse.from_catalog(spark)
+    assert catalog.coin_metrics.schema == TABLE_SCHEMAS["fact_coin_metrics"]
+    got = [tuple(r) for r in rankings.top_coins(catalog).collect()]
+    assert got == [tuple(r) for r in rankings.top_coins(source).collect()]

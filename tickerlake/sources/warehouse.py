@@ -32,13 +32,24 @@ class Warehouse:
         root: str | None = None,
         layout: str = "{name}.parquet",
         tables: Mapping[str, DataFrame] | None = None,
+        catalog: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self.layout = layout
+        self.catalog = catalog
         self._tables = dict(tables or {})
         self.supplied = frozenset(self._tables)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Warehouse":
+        """Tables registered in the session catalog (``database.table``, or bare names).
+
+        Columns are selected and cast to the declared schema, so jobs see the
+        same types whatever the catalog stores.
+        """
+        return cls(spark, catalog=database or "")
+
     def path(self, name: str) -> str:
         if self.root is None:
             raise KeyError(f"table {name} was not supplied and the warehouse has no root")
@@ -46,6 +57,15 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The table read with its declared schema."""
+        if name not in self._tables and self.catalog is not None:
+            qualified = f"{self.catalog}.{name}" if self.catalog else name
+            stored = self.spark.table(qualified)
+            schema = TABLE_SCHEMAS.get(name)
+            if schema is not None:
+                stored = stored.select(
+                    *[stored[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+                )
+            self._tables[name] = stored
         if name not in self._tables:
             reader = self.spark.read
             if name in TABLE_SCHEMAS:
