@@ -4,7 +4,7 @@ Each result is written as JSON records of its response schema to its own
 folder (replaced on every run); rows breaking a schema's required fields are
 reported beside it. The returned DataFrame lists each published result with
 the number of rows written. Results are independent Spark jobs, submitted from
-a few driver threads so the cluster runs them side by side.
+a few threads of the Spark driver so the cluster runs them side by side.
 """
 
 from __future__ import annotations
