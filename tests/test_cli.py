@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from conftest import data_dir
@@ -22,4 +21,4 @@ def test_runs_a_job_into_a_folder(spark):
     main(["gainers_1d", data_dir("sf0.01"), "--output", out, "--format", "json"])
     written = spark.read.json(out)
     assert written.count() == 5
-    assert os.path.basename(out)
+    assert set(written.columns) == {"coin_id", "name", "symbol", "price", "percent_change"}
