@@ -168,3 +168,18 @@ def test_all_coins_news_equals_single_coin_search(spark):
         single = news.coin_news(wh, coin).toPandas().reset_index(drop=True)
         subset = everyone[everyone["coin_id"] == coin].reset_index(drop=True)
         pd.testing.assert_frame_equal(subset, single)
+
+
+def test_market_summary_equals_each_figure_job(spark):
+    from tickerlake.plans import market, news
+
+    wh = Warehouse(spark, data_dir("odd"))
+    summary = market.market_summary(wh).first().asDict()
+    singles = [
+        market.market_change_reported(wh), market.volume_growth(wh), market.cap_growth_1d(wh),
+        market.cap_growth_7d(wh), market.cap_growth_30d(wh), news.market_sentiment(wh),
+    ]
+    for df in singles:
+        for name, value in df.first().asDict().items():
+            assert summary[name] == value, name
+    assert summary["market_sentiment_label"] is not None
