@@ -183,3 +183,13 @@ def test_market_summary_equals_each_figure_job(spark):
         for name, value in df.first().asDict().items():
             assert summary[name] == value, name
     assert summary["market_sentiment_label"] is not None
+
+
+def test_latest_sentiment_day_equals_market_sentiment(spark):
+    from tickerlake.plans import news
+
+    for scale in ("odd", "sf0.01"):
+        wh = Warehouse(spark, data_dir(scale))
+        latest = news.sentiment_history(wh).orderBy(F.desc("date")).first()
+        market = news.market_sentiment(wh).first()
+        assert (latest.average_sentiment_score, latest.market_sentiment_label) == tuple(market)
