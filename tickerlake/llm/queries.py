@@ -6,14 +6,55 @@ table, with the parameters used in production.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import simhash
+from tickerlake.llm import decontaminate, language, mixing, simhash
 from tickerlake.llm.common import read_table
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, a stable number below ``folds`` made from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language and language spans of every document, learnt from two of three labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    model = language.learn(documents.filter(fold(3) != 1))
+    found = documents.select(
+        "doc_id", (fold(3) == 1).alias("held_out"), language.identified(F.col("text"), model).alias("found")
+    )
+    return found.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"
+    )
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the training mix takes of every document, in training order."""
+    mixed = mixing.mix(read_table(spark, folder, "documents"), ["doc_id"])
+    return mixed.select(
+        "document.doc_id", "size", "source_size", "target", "taken", "positions"
+    ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages inside every document, and whether they make it contaminated."""
+    found = decontaminate.benchmark_passages(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "document.doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.item_ids", ","), 256).alias("items_sha256"),
+        decontaminate.contaminated().alias("contaminated"),
+        "found.spans",
+    )
