@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, language, mixing, simhash
+from tickerlake.llm import decontaminate, language, language_model, mixing, personal_data, simhash
 from tickerlake.llm.common import read_table
 
 
@@ -30,6 +30,42 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the rules' spans, and all spans."""
+    documents = read_table(spark, folder, "documents")
+    found = documents.select("doc_id", personal_data.personal_spans(F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    order = F.array(*(F.lit(kind) for kind in personal_data.KINDS))
+    by_start = F.array_sort(
+        F.transform(
+            F.concat("found.base", "found.added"),
+            lambda s: F.struct(s.start.alias("start"), F.array_position(order, s.kind).alias("place"), s.end.alias("end"), s.kind.alias("kind")),
+        )
+    )
+    counts = [
+        F.size(F.filter("found.base", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"),
+        listed(by_start).alias("spans"),
+        F.size("found.added").cast("long").alias("n_added"),
+    )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from nine of ten documents."""
+    found = language_model.score_texts(read_table(spark, folder, "documents"), learn_from=fold(10) != 0)
+    return found.select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
