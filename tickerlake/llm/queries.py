@@ -45,13 +45,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
             lambda s: F.struct(s.start.alias("start"), F.array_position(order, s.kind).alias("place"), s.end.alias("end"), s.kind.alias("kind")),
         )
     )
-    counts = [
-        F.size(F.filter("found.base", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.KINDS
-    ]
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("found.base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts,
+        *map(count_of, personal_data.KINDS),
         F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"),
         listed(by_start).alias("spans"),
         F.size("found.added").cast("long").alias("n_added"),
