@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, language, language_model, mixing, personal_data, simhash
+from tickerlake.llm import decontaminate, language, language_model, mixing, nearest, personal_data, simhash
 from tickerlake.llm.common import read_table
 
 
@@ -94,3 +94,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         decontaminate.contaminated().alias("contaminated"),
         "found.spans",
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched among all."""
+    return nearest.nearest(read_table(spark, folder, "embeddings"), is_query=F.col("vec_id") % 20 == 0, k=20)
