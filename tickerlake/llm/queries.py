@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, language, language_model, mixing, nearest, personal_data, simhash
+from tickerlake.llm import decontaminate, language, language_model, mixing, nearest, personal_data, quality, simhash
 from tickerlake.llm.common import read_table
 
 
@@ -58,6 +58,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether to keep it: well written and without insults."""
+    documents = read_table(spark, folder, "documents")
+    insults = quality.insult_hashes(documents, read_table(spark, folder, "labels"))
+    found = documents.select("doc_id", quality.judged(F.col("text"), quality.learn(documents), insults).alias("found"))
+    keep = (F.col("found.score") >= 0.5) & (F.col("found.insults") == 0)
+    return found.select("doc_id", "found.score", "found.insults", keep.alias("keep"))
+
+
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model learnt from nine of ten documents."""
     found = language_model.score_texts(read_table(spark, folder, "documents"), learn_from=fold(10) != 0)
