@@ -105,9 +105,9 @@ def features(texts: list[bytes], measured: np.ndarray) -> tuple[np.ndarray, np.n
     text_of = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
     around = np.pad(kinds, (0, 3))
     runs = ((around[:-3] * 8 + around[1:-2]) * 8 + around[2:-1]) * 8 + around[3:]
-    counts = np.bincount(text_of * SLOTS + runs % SLOTS, minlength=len(texts) * SLOTS).reshape(-1, SLOTS)
-    rows, slots = np.nonzero(counts)
-    values = counts[rows, slots] / np.bincount(text_of, minlength=len(texts))[rows]
+    pairs, counts = np.unique(text_of * SLOTS + runs % SLOTS, return_counts=True)
+    rows, slots = np.divmod(pairs, SLOTS)
+    values = counts / np.bincount(text_of, minlength=len(texts))[rows]
     steps = np.floor(np.log2(np.nan_to_num(measured, nan=0) + 2**-10)).astype(np.int64) + 11
     named = (np.arange(measured.shape[1]) * 64 + steps) * 2654435761 % SLOTS
     several = np.repeat(np.arange(len(texts)), measured.shape[1])
@@ -183,9 +183,14 @@ class Scorer:
     @classmethod
     def train(cls, texts: list[bytes], model: LabelModel, rounds: int = 300) -> Scorer:
         """Fit the posterior labels of the texts by gradient descent with momentum."""
-        measured = measures(texts)
-        target = model.posterior(votes(measured))
-        rows, slots, values = features(texts, measured)
+        target, found = [np.zeros(0)], [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for first, last in text_blocks(texts):
+            measured = measures(texts[first:last])
+            target.append(model.posterior(votes(measured)))
+            rows, slots, values = features(texts[first:last], measured)
+            found.append((rows + first, slots, values))
+        target = np.concatenate(target)
+        rows, slots, values = (np.concatenate(column) for column in zip(*found))
         scorer, speed = cls(np.zeros(SLOTS), 0.0), np.zeros(SLOTS + 1)
         for _ in range(rounds):
             total = np.bincount(rows, values * scorer.weights[slots], len(texts)) + scorer.bias
