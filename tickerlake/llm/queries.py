@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, language, language_model, mixing, nearest, personal_data, quality, simhash
+from tickerlake.llm import byte_repeats, decontaminate, language, language_model, mixing, nearest, personal_data, quality, simhash, word_repeats
 from tickerlake.llm.common import read_table
 
 
@@ -108,3 +108,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, searched among all."""
     return nearest.nearest(read_table(spark, folder, "embeddings"), is_query=F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur again."""
+    found = byte_repeats.without_repeats(read_table(spark, folder, "documents"), length=200)
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select(
+        "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words that occur earlier."""
+    found = word_repeats.without_repeats(read_table(spark, folder, "documents"), words=20)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, run: total + run["last"] - run["first"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
