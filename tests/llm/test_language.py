@@ -66,6 +66,8 @@ def test_odd_texts(documents, model):
     assert language.without_undetermined(documents([]), model).count() == 0
 
 
-def test_learning_needs_labelled_texts(documents):
-    with pytest.raises(ValueError):
-        language.learn(documents([None]))
+def test_nothing_to_learn_from(documents):
+    model = language.learn(documents([None]))
+    rows = documents(["some text", "...", None])
+    assert {r.f.lang for r in rows.select(language.identified(F.col("text"), model).alias("f")).collect()} == {"und"}
+    assert [r.doc_id for r in language.without_undetermined(rows, model).collect()] == [0]

@@ -151,7 +151,8 @@ class LanguageModel:
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Count letter trigrams and scripts over all labelled rows.
 
-    Rows without a text or a language are ignored. What reaches the driver is
+    Rows without a text or a language are ignored; with no others, ``und`` is the
+    only language. What reaches the driver is
     at most one number for each language, slot and script.
     """
     schema = pa.schema([("lang", pa.string()), ("slot", pa.int32()), ("n", pa.int64())])
@@ -178,13 +179,11 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
         rows.mapInArrow(run, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     )
     languages, column = np.unique(np.array(counted["lang"].to_pylist(), "U"), return_inverse=True)
-    if not len(languages):
-        raise ValueError("no labelled text to learn languages from")
-    counts = np.zeros((SLOTS + len(SCRIPTS), len(languages)))
+    counts = np.zeros((SLOTS + len(SCRIPTS), max(1, len(languages))))
     counts[counted["slot"].to_numpy(), column] = counted["n"].to_numpy()
     grams, scripts = counts[:SLOTS] + 0.5, counts[SLOTS:]
     return LanguageModel(
-        languages.tolist(),
+        languages.tolist() or [UNDETERMINED],
         np.log(grams / grams.sum(axis=0)).astype(np.float32),
         scripts > SCRIPT_SHARE * scripts.sum(axis=0),
     )
@@ -216,6 +215,6 @@ def identified(text: Column, model: LanguageModel) -> Column:
 
 
 def without_undetermined(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text is in some language, with their columns unchanged."""
+    """The documents with a passage in some language, with their columns unchanged."""
     rows = documents.select(F.struct("*").alias("document"))
-    return rows.filter(identified(F.col("document.text"), model)["lang"] != UNDETERMINED).select("document.*")
+    return rows.filter(F.size(identified(F.col("document.text"), model)["spans"]) > 0).select("document.*")

@@ -141,6 +141,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     return prints.join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Columns stay as they are. Of rows that repeat a ``doc_id``, one is kept;
+    rows without a ``doc_id`` all stay, as nothing tells them apart.
+    """
+    groups = near_duplicates(documents.select("doc_id", "text"), shingle_words, max_bits)
+    chosen = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    named = documents.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(documents.filter(F.col("doc_id").isNull()))
+
+
 def _links(classes: DataFrame, max_bits: int) -> DataFrame:
     """Links that join all classes (one per distinct fingerprint) within ``max_bits`` bits.
 
