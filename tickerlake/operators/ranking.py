@@ -3,7 +3,8 @@
 ``top_per_key`` filters a ``row_number`` window by a small bound. Spark plans that
 as a partial ``WindowGroupLimit`` before the shuffle and a final one after it,
 so each map task forwards at most ``n`` rows per key: a coin holding a third of
-all rows still ships only ``n`` rows per input partition.
+all rows still ships only ``n`` rows per input partition. (Spark leaves the
+partial limit out for ``n`` above ``spark.sql.optimizer.windowGroupLimitThreshold``.)
 
 ``top_k`` is ``orderBy(...).limit(k)``, planned as ``TakeOrderedAndProject``:
 every partition keeps its own k best rows and one task merges them.
@@ -16,10 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bound below which Spark inserts the partial WindowGroupLimit (its default
-# spark.sql.optimizer.windowGroupLimitThreshold).
-MAX_ROWS_PER_KEY = 1000
-
 
 def top_per_key(
     df: DataFrame,
@@ -34,8 +31,8 @@ def top_per_key(
     chosen rows do not depend on partitioning. With ``rank_col`` the 1-based
     position is kept as that column.
     """
-    if not 1 <= n <= MAX_ROWS_PER_KEY:
-        raise ValueError(f"n must be between 1 and {MAX_ROWS_PER_KEY}, got {n}")
+    if n < 1:
+        raise ValueError(f"n must be at least 1, got {n}")
     keys = [keys] if isinstance(keys, str) else list(keys)
     position = rank_col or "_position"
     window = Window.partitionBy(*keys).orderBy(*order)
