@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duckdb_result
+from table_checks import data_dir, duckdb_result
 from tickerlake.plans import portfolio, prices, quality, rankings
 from tickerlake.session import output_path
 from tickerlake.sources.schemas import TABLE_SCHEMAS
@@ -98,11 +98,9 @@ def test_price_history_gaps_brute_force(spark):
 def test_portfolio_summary_brute_force(spark):
     wh = Warehouse(spark, data_dir("odd"))
     holdings = wh.portfolio.toPandas()
-    metrics = wh.coin_metrics.filter(F.col("price_usd").isNotNull()).toPandas()
-    metrics["_null_ts"] = metrics["api_timestamp"].isna()
-    newest = metrics.sort_values(
-        ["date_id", "_null_ts", "api_timestamp", "price_usd"], ascending=False, na_position="first"
-    ).drop_duplicates("coin_id")
+    # A coin's price is that of its newest snapshot with a timestamp and a positive price.
+    metrics = wh.coin_metrics.filter("price_usd > 0 and api_timestamp is not null").toPandas()
+    newest = metrics.sort_values("api_timestamp", ascending=False).drop_duplicates("coin_id")
     price = dict(zip(newest["coin_id"], newest["price_usd"]))
     got = {r.user_id: r for r in portfolio.portfolio_summary(wh).collect()}
     assert set(got) == set(holdings["user_id"].dropna().astype(int)) | (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import data_dir
+from table_checks import data_dir
 from tickerlake.__main__ import available_jobs, main
 from tickerlake.session import output_path
 

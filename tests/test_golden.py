@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from tickerlake.functions.expressions import round_half_up
 from tickerlake.plans import market, news, portfolio, prices, rankings
 from tickerlake.sources.schemas import TABLE_SCHEMAS

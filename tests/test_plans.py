@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from tickerlake import jobs
 from tickerlake.plans import prices, rankings
 from tickerlake.sources.warehouse import Warehouse

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_close, data_dir
+from table_checks import assert_rows_close, data_dir
 from tickerlake.functions.expressions import round_half_up
 from tickerlake.plans import market, news, prices, rankings
 from tickerlake.sources.warehouse import Warehouse

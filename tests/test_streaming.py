@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duckdb_result
+from table_checks import assert_same_rows, data_dir, duckdb_result
 from tickerlake.plans import market, news
 from tickerlake.session import output_path
 from tickerlake.sources.warehouse import Warehouse

@@ -30,7 +30,7 @@ def _wh(spark: SparkSession, warehouse_dir: str) -> Warehouse:
 
 def _out(spark: SparkSession, warehouse_dir: str, *parts: str) -> str:
     """Output folder for one source warehouse, under the shared folder."""
-    return output_path(spark, storage.source_tag(warehouse_dir), *parts)
+    return output_path(spark, storage.source_tag(spark, warehouse_dir), *parts)
 
 
 # Rankings and gainers
@@ -169,6 +169,12 @@ def candles_all_granularities(spark: SparkSession, warehouse_dir: str) -> DataFr
     )
 
 
+def candles_by_granularity(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return refresh.candles_by_granularity(
+        _wh(spark, warehouse_dir), _out(spark, warehouse_dir, "candle_parts"), FULL_HISTORY
+    )
+
+
 def sparklines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return prices.sparklines(_wh(spark, warehouse_dir))
 
@@ -228,6 +234,10 @@ def portfolio_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return portfolio.portfolio_summary(_wh(spark, warehouse_dir))
 
 
+def portfolio_holdings(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return portfolio.portfolio_holdings(_wh(spark, warehouse_dir))
+
+
 # Jobs that write
 def dashboard_refresh(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return refresh.dashboard_refresh(

@@ -17,7 +17,7 @@ from tickerlake.operators.growth import (
     period_growths,
     snapshot_usd_totals,
 )
-from tickerlake.plans.news import MARKET_SENTIMENT_SQL, market_sentiment
+from tickerlake.plans.news import market_sentiment
 from tickerlake.sources.warehouse import Warehouse
 
 # Stored changes are fractions (0.0123); reports are percentages.
@@ -112,29 +112,6 @@ def market_daily_totals(wh: Warehouse) -> DataFrame:
     ).orderBy("day_rank")
 
 
-def _usd_daily_totals_sql(detail: str, value: str) -> str:
-    return f"""
-SELECT d.full_date,
-  sum(x.{value}) FILTER (WHERE lower(x.currency_id) = 'usd') AS total
-FROM {detail} x
-JOIN fact_market_global g ON g.market_id = x.market_id
-JOIN dim_dates d ON d.date_id = g.date_id
-GROUP BY d.full_date
-"""
-
-
-def _growth_sql(detail: str, value: str, nth: int, out: str) -> str:
-    return f"""
-WITH t AS ({_usd_daily_totals_sql(detail, value)}),
-r AS (SELECT *, row_number() OVER (ORDER BY full_date DESC) AS rn FROM t)
-SELECT CAST(round(CAST((cur.total - prev.total) / nullif(prev.total, 0) * 100.0
-  AS DECIMAL(38, 10)), 2) AS DOUBLE) AS {out}
-FROM (SELECT 1 AS one) o
-LEFT JOIN r cur ON cur.rn = 1
-LEFT JOIN r prev ON prev.rn = {nth}
-"""
-
-
 # Reference SQL (DuckDB) for the jobs above.
 MARKET_CHANGE_REPORTED_SQL = """
 SELECT CAST(round(CAST(p.change * 100.0 AS DECIMAL(38, 10)), 2) AS DOUBLE)
@@ -146,10 +123,6 @@ LEFT JOIN (
   ORDER BY d.full_date DESC, g.market_id DESC LIMIT 1
 ) p ON true
 """
-VOLUME_GROWTH_SQL = _growth_sql("fact_market_volume", "volume", 2, "volume_growth_pct")
-CAP_GROWTH_1D_SQL = _growth_sql("fact_market_cap", "value", 2, "change_pct_market_cap_calc")
-CAP_GROWTH_7D_SQL = _growth_sql("fact_market_cap", "value", 8, "change_pct_market_7d")
-CAP_GROWTH_30D_SQL = _growth_sql("fact_market_cap", "value", 31, "change_pct_market_30d")
 
 MARKET_DAILY_TOTALS_SQL = """
 WITH cap AS (
@@ -221,13 +194,6 @@ def market_summary(wh: Warehouse) -> DataFrame:
         stacked = padded if stacked is None else stacked.unionByName(padded)
     return stacked.agg(*[F.max(name).alias(name) for name, _ in SUMMARY_COLUMNS])
 
-MARKET_SUMMARY_SQL = f"""
-SELECT a.change_pct_market_1d, b.volume_growth_pct, c.change_pct_market_cap_calc,
-  d.change_pct_market_7d, e.change_pct_market_30d,
-  s.average_sentiment_score, s.market_sentiment_label
-FROM ({MARKET_CHANGE_REPORTED_SQL}) a, ({VOLUME_GROWTH_SQL}) b, ({CAP_GROWTH_1D_SQL}) c,
-  ({CAP_GROWTH_7D_SQL}) d, ({CAP_GROWTH_30D_SQL}) e, ({MARKET_SENTIMENT_SQL}) s
-"""
 
 MARKET_DAILY_TOTALS_WITHOUT_RANK_SQL = f"""
 SELECT full_date, total_cap_usd, total_volume_usd, snapshots

@@ -15,7 +15,7 @@ from tickerlake.functions.expressions import (
     sentiment_label,
     sentiment_score,
 )
-from tickerlake.operators.merge import key_bucket, merge_by_key
+from tickerlake.operators.merge import key_range, merge_by_key
 from tickerlake.operators.ranking import top_k, top_per_key
 from tickerlake.operators.textmatch import pattern_mentions
 from tickerlake.sources.warehouse import Warehouse
@@ -62,8 +62,8 @@ def market_sentiment(wh: Warehouse) -> DataFrame:
     article gives (NULL, 'Neutral').
     """
     news = wh.news
-    latest = news.agg(F.max("published_on")).scalar()
-    day_start = F.to_date(latest).cast("timestamp_ntz")
+    # The whole bound is computed inside the subquery, so that it reaches the scan as a value.
+    day_start = news.agg(F.to_date(F.max("published_on")).cast("timestamp_ntz")).scalar()
     day = news.filter(F.col("published_on") >= day_start)
     stats = _summarise(_scored(day).groupBy())
     return stats.select(
@@ -255,14 +255,14 @@ FROM (
 def upsert_news(spark, deliveries: DataFrame, table_dir: str) -> DataFrame:
     """Upsert deliveries into the news table keyed by ``news_id`` (latest delivery wins).
 
-    The table is partitioned by a hash bucket of ``news_id``, so a merge only
-    rewrites the buckets its articles fall in.
+    The table is partitioned by ranges of ``news_id``: ids grow, so a batch of
+    new articles touches the last ranges only.
     """
     incoming = deliveries.select(*NEWS_COLUMNS, "ingested_at").withColumn(
-        "article_bucket", key_bucket(["news_id"])
+        "id_range", key_range("news_id")
     )
     merged = merge_by_key(
-        spark, table_dir, incoming, ["news_id"], latest_delivery_first(), "article_bucket"
+        spark, table_dir, incoming, ["news_id"], latest_delivery_first(), "id_range"
     )
     return merged.select(*NEWS_COLUMNS, "ingested_at")
 

@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.merge import append_new_keys
+from tickerlake.operators.merge import append_new_keys, stored_rows
 from tickerlake.operators.ranking import top_per_key
+from tickerlake.plans.labels import attach_labels
 from tickerlake.plans.news import market_coins
 from tickerlake.sources import storage
 from tickerlake.sources.warehouse import Warehouse
@@ -77,50 +78,51 @@ def holding_rejects(wh: Warehouse) -> DataFrame:
 
 
 def latest_prices(wh: Warehouse) -> DataFrame:
-    """Each coin's newest snapshot price (by date key, then timestamp, NULL timestamp newest)."""
-    priced = wh.coin_metrics.filter(F.col("price_usd").isNotNull())
-    newest = top_per_key(
-        priced,
-        "coin_id",
-        [
-            F.col("date_id").desc(),
-            F.col("api_timestamp").desc_nulls_first(),
-            F.col("price_usd").desc(),
-        ],
+    """Each coin's price on its newest snapshot with a timestamp and a positive price."""
+    priced = wh.coin_metrics.filter(F.col("api_timestamp").isNotNull() & (F.col("price_usd") > 0))
+    return priced.groupBy("coin_id").agg(F.max_by("price_usd", "api_timestamp").alias("price"))
+
+
+def _valued(wh: Warehouse, user_id: int | None) -> DataFrame:
+    """Holdings with price, market value and profit; each is NULL where a term is unknown."""
+    holdings = wh.portfolio if user_id is None else wh.portfolio.filter(F.col("user_id") == user_id)
+    value = F.col("quantity") * F.col("price")
+    return (
+        holdings.join(latest_prices(wh), "coin_id", "left")
+        .withColumn("market_value", value)
+        .withColumn("profit", value - F.col("quantity") * F.col("avg_cost"))
     )
-    return newest.select("coin_id", F.col("price_usd").alias("price"))
 
 
-def portfolio_summary(wh: Warehouse) -> DataFrame:
-    """Per user: holdings, market value at each coin's latest price, cost basis and profit.
+def portfolio_holdings(wh: Warehouse, user_id: int | None = None) -> DataFrame:
+    """Each holding with its coin's label, current price, value and profit; of one user if given."""
+    return attach_labels(_valued(wh, user_id), wh).select(
+        "id", "user_id", "coin_id", "name", "symbol", "quantity", "avg_cost",
+        "price", "market_value", "profit", "updated_at",
+    )
+
+
+def portfolio_summary(wh: Warehouse, user_id: int | None = None) -> DataFrame:
+    """Per user: number of holdings, market value, and profit; for one user if given.
 
-    ``market_value`` sums quantity x latest price over priced holdings (known
-    coin with a price); ``cost_basis`` sums quantity x avg_cost over the same
-    holdings, so profit compares like with like. Unpriced holdings are counted
-    apart. Aggregation is partial per user, so a user with many holdings is
-    combined map-side.
+    ``market_value`` adds up the holdings with a known price. Profit compares
+    value and cost of the same holdings, those with a known cost as well:
+    ``cost_basis``, ``profit`` and ``profit_pct`` cover them, and
+    ``without_cost`` counts the priced holdings left out.
     """
-    holdings = wh.portfolio.join(latest_prices(wh), "coin_id", "left")
-    priced = F.col("price").isNotNull() & F.col("quantity").isNotNull()
-    value = F.when(priced, F.col("quantity") * F.col("price"))
-    cost = F.when(priced, F.col("quantity") * F.col("avg_cost"))
-    per_user = holdings.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("holdings"),
-        F.count(F.when(priced, 1)).alias("priced_holdings"),
-        F.sum(value).alias("market_value"),
-        F.sum(cost).alias("cost_basis"),
+    valued = F.col("market_value").isNotNull()
+    compared = F.col("profit").isNotNull()
+    per_user = _valued(wh, user_id).groupBy("user_id").agg(
+        F.count("*").alias("holdings"),
+        F.count_if(valued).alias("priced_holdings"),
+        F.count_if(~valued).alias("unpriced_holdings"),
+        F.count_if(valued & ~compared).alias("without_cost"),
+        F.sum("market_value").alias("market_value"),
+        F.sum(F.when(compared, F.col("quantity") * F.col("avg_cost"))).alias("cost_basis"),
+        F.sum("profit").alias("profit"),
     )
-    profit = F.col("market_value") - F.col("cost_basis")
-    return per_user.select(
-        "user_id",
-        F.col("holdings").cast("bigint"),
-        F.col("priced_holdings").cast("bigint"),
-        (F.col("holdings") - F.col("priced_holdings")).cast("bigint").alias("unpriced_holdings"),
-        "market_value",
-        "cost_basis",
-        profit.alias("profit"),
-        F.try_divide(profit, F.col("cost_basis")).alias("_ratio"),
-    ).withColumn("profit_pct", F.col("_ratio") * F.lit(100.0)).drop("_ratio").orderBy("user_id")
+    percent = F.try_divide(F.col("profit"), F.col("cost_basis")) * 100.0
+    return per_user.withColumn("profit_pct", percent).orderBy("user_id")
 
 
 # Reference SQL (DuckDB) for the jobs above; ``{as_of}`` is the timestamp literal.
@@ -161,11 +163,14 @@ def append_holdings_to_table(
     """Append accepted batch holdings to the portfolio table at ``table_dir``.
 
     The table is created from ``seed`` (the current holdings, declared schema)
-    when absent. Existing rows are never rewritten; ids already stored are
-    skipped, so rerunning the same batch appends nothing twice.
+    until a first write has been completed. Existing rows are never rewritten;
+    ids already stored are skipped, so a rerun, also of a run that stopped
+    half-way, appends nothing twice.
     """
-    if not storage.is_committed_table(spark, table_dir):
-        seed.select(*HOLDING_COLUMNS).write.mode("ignore").parquet(table_dir)
-    existing = spark.read.parquet(table_dir).select(*HOLDING_COLUMNS)
+    seed = seed.select(*HOLDING_COLUMNS)
+    if storage.is_committed_table(spark, table_dir):
+        existing = stored_rows(spark, table_dir, seed.schema)
+    else:
+        existing = append_new_keys(spark, table_dir, seed, ["id"])
     added = holdings_to_append(existing, batch, coins, as_of)
     return append_new_keys(spark, table_dir, added, ["id"])

@@ -10,17 +10,19 @@ partitioned by ``date_id``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.expressions import nan_to_zero, pct_change, round_half_up
-from tickerlake.operators.ranking import latest_key, top_per_key
+from tickerlake.operators.ranking import top_per_key
 from tickerlake.operators.resample import resample_ohlcv
 from tickerlake.sources.warehouse import Warehouse
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 CANDLE_COLUMNS = ["coin_id", "date", *OHLCV]
+GRANULARITIES = ("daily", "weekly", "monthly")
 SPARKLINE_DAYS = 7
 COIN_SPARKLINE_N = 30
 MIN_CHART_ROWS = 2
@@ -64,32 +66,40 @@ def dated_bars(
     return bars.join(F.broadcast(dates), "date_id")
 
 
-def candles_daily(
-    wh: Warehouse, start_date: str | dt.date | None, coin_id: str | None = None
+def candles(
+    wh: Warehouse, granularity: str, start_date: str | dt.date | None, coin_id: str | None = None
 ) -> DataFrame:
-    """Daily candles from ``start_date`` (None: all history): one row per bar, NULLs as 0."""
+    """Candles of one granularity ('daily', 'weekly' or 'monthly') in no particular order."""
     bars = dated_bars(wh, start_date, coin_id)
+    if granularity != "daily":
+        unit = {"weekly": "week", "monthly": "month"}[granularity]
+        return resample_ohlcv(bars, unit).select(*CANDLE_COLUMNS)
     return bars.select(
         "coin_id",
         F.col("full_date").alias("date"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in OHLCV],
-    ).orderBy("coin_id", "date")
+    )
+
+
+def candles_daily(
+    wh: Warehouse, start_date: str | dt.date | None, coin_id: str | None = None
+) -> DataFrame:
+    """Daily candles from ``start_date`` (None: all history): one row per bar, NULLs as 0."""
+    return candles(wh, "daily", start_date, coin_id).orderBy("coin_id", "date")
 
 
 def candles_weekly(
     wh: Warehouse, start_date: str | dt.date, coin_id: str | None = None
 ) -> DataFrame:
     """Monday-based weekly candles from bars on or after ``start_date``."""
-    weekly = resample_ohlcv(dated_bars(wh, start_date, coin_id), "week")
-    return weekly.select(*CANDLE_COLUMNS).orderBy("coin_id", "date")
+    return candles(wh, "weekly", start_date, coin_id).orderBy("coin_id", "date")
 
 
 def candles_monthly(
     wh: Warehouse, start_date: str | dt.date, coin_id: str | None = None
 ) -> DataFrame:
     """Calendar-month candles from bars on or after ``start_date``."""
-    monthly = resample_ohlcv(dated_bars(wh, start_date, coin_id), "month")
-    return monthly.select(*CANDLE_COLUMNS).orderBy("coin_id", "date")
+    return candles(wh, "monthly", start_date, coin_id).orderBy("coin_id", "date")
 
 
 def price_history(
@@ -106,17 +116,17 @@ def price_history(
     return candles_monthly(wh, start_date, coin_id)
 
 
-def candles_all_granularities(wh: Warehouse, start_date: str | dt.date) -> DataFrame:
-    """Daily, weekly and monthly candles of every coin in one result, tagged by granularity."""
-    parts = [
-        candles_daily(wh, start_date).withColumn("granularity", F.lit("daily")),
-        candles_weekly(wh, start_date).withColumn("granularity", F.lit("weekly")),
-        candles_monthly(wh, start_date).withColumn("granularity", F.lit("monthly")),
+def tagged_candles(wh: Warehouse, start_date: str | dt.date | None) -> DataFrame:
+    """Candles of every granularity and coin, tagged by granularity, in no particular order."""
+    tagged = [
+        candles(wh, name, start_date).withColumn("granularity", F.lit(name)) for name in GRANULARITIES
     ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.select("granularity", *CANDLE_COLUMNS).orderBy(
-        "granularity", "coin_id", "date"
-    )
+    return reduce(DataFrame.unionByName, tagged).select("granularity", *CANDLE_COLUMNS)
+
+
+def candles_all_granularities(wh: Warehouse, start_date: str | dt.date | None) -> DataFrame:
+    """Daily, weekly and monthly candles of every coin in one result, tagged by granularity."""
+    return tagged_candles(wh, start_date).orderBy("granularity", "coin_id", "date")
 
 
 def sparklines(wh: Warehouse, days: int = SPARKLINE_DAYS) -> DataFrame:
@@ -127,10 +137,9 @@ def sparklines(wh: Warehouse, days: int = SPARKLINE_DAYS) -> DataFrame:
     window length, so the per-coin collection never grows with history.
     """
     bars = wh.price_history
-    last = latest_key(bars)
-    recent = bars.filter(
-        (F.col("date_id") >= last - (days - 1)) & (F.col("date_id") <= last)
-    ).join(F.broadcast(wh.dates.select("date_id", "full_date")), "date_id")
+    # The bound is computed inside the subquery, so that it reaches the scan as a value.
+    first = bars.agg(F.max("date_id") - (days - 1)).scalar()
+    recent = bars.filter(F.col("date_id") >= first).join(F.broadcast(wh.dates.select("date_id", "full_date")), "date_id")
     points = F.array_sort(F.collect_list(F.struct("full_date", "close")))
     return recent.groupBy("coin_id").agg(
         F.transform(points, lambda p: p["close"]).alias("sparkline_prices")
@@ -414,20 +423,19 @@ VOLATILITY_BARS = 31
 def coin_volatility(wh: Warehouse, bars: int = VOLATILITY_BARS) -> DataFrame:
     """Per coin, the spread of its daily returns over its last ``bars`` bars.
 
-    Returns are close-to-close changes between consecutive bars (by date),
-    counted only when both closes are known and the earlier one is positive.
+    Each coin and day counts once (the higher close of repeated bars). Returns
+    are close-to-close changes from one day to the next, counted when both
+    closes are known and the earlier one is positive; a change over a gap of
+    missing days is no daily return and is left out.
     ``volatility_pct`` is their sample standard deviation in percent (NULL with
     fewer than two returns). Each coin keeps only its last ``bars`` bars before
     the return window runs, so the per-coin window is bounded.
     """
-    dated = dated_bars(wh).select("coin_id", "full_date", "close")
-    recent = top_per_key(
-        dated, "coin_id", [F.col("full_date").desc(), F.col("close").desc_nulls_last()], bars
-    )
-    ordered = Window.partitionBy("coin_id").orderBy(
-        F.col("full_date"), F.col("close").asc_nulls_first()
-    )
-    previous = F.lag("close").over(ordered)
+    daily = dated_bars(wh).groupBy("coin_id", "full_date").agg(F.max("close").alias("close"))
+    recent = top_per_key(daily, "coin_id", [F.col("full_date").desc()], bars)
+    ordered = Window.partitionBy("coin_id").orderBy("full_date")
+    next_day = F.date_add(F.lag("full_date").over(ordered), 1) == F.col("full_date")
+    previous = F.when(next_day, F.lag("close").over(ordered))
     returns = recent.select(
         "coin_id",
         "full_date",
@@ -444,15 +452,15 @@ def coin_volatility(wh: Warehouse, bars: int = VOLATILITY_BARS) -> DataFrame:
 
 COIN_VOLATILITY_SQL = f"""
 WITH b AS (
-  SELECT f.coin_id, d.full_date, f.close,
-    row_number() OVER (PARTITION BY f.coin_id ORDER BY d.full_date DESC,
-      f.close DESC NULLS LAST) AS rn
+  SELECT f.coin_id, d.full_date, max(f.close) AS close,
+    row_number() OVER (PARTITION BY f.coin_id ORDER BY d.full_date DESC) AS rn
   FROM fact_price_history f JOIN dim_dates d ON d.date_id = f.date_id
+  GROUP BY f.coin_id, d.full_date
 ), r AS (
-  SELECT coin_id, full_date,
-    CASE WHEN lag(close) OVER w > 0 THEN close / lag(close) OVER w - 1.0 END AS ret
-  FROM b WHERE rn <= {VOLATILITY_BARS}
-  WINDOW w AS (PARTITION BY coin_id ORDER BY full_date, close NULLS FIRST)
+  SELECT b.coin_id, b.full_date, CASE WHEN p.close > 0 THEN b.close / p.close - 1.0 END AS ret
+  FROM b LEFT JOIN b p ON p.coin_id = b.coin_id AND p.full_date = b.full_date - 1
+    AND p.rn <= {VOLATILITY_BARS}
+  WHERE b.rn <= {VOLATILITY_BARS}
 )
 SELECT coin_id, CAST(count(ret) AS BIGINT) AS returns, stddev_samp(ret) * 100.0 AS volatility_pct,
   max(full_date) AS latest_date

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickerlake.plans import market, news, prices, rankings
-from tickerlake.plans.quality import SCHEMA_CHECK_TABLES, require_declared_schemas
+from tickerlake.plans.quality import require_declared_schemas
 from tickerlake.sources.schemas import RESPONSE_SCHEMAS
 from tickerlake.sources.sinks import publish_records, relaxed
 from tickerlake.sources.warehouse import Warehouse
@@ -31,14 +32,21 @@ PUBLISHED = StructType([
 PARALLEL_JOBS = 4
 
 
-def _tables_read(wh: Warehouse) -> list[str]:
-    """Tables the refresh reads from files (supplied DataFrames are already typed)."""
-    return [t for t in SCHEMA_CHECK_TABLES if wh.root is not None and t not in wh.supplied]
+PRICE_TABLES = ("dim_dates", "fact_price_history")
+COIN_PAGE_TABLES = (*PRICE_TABLES, "fact_coin_metrics", "fact_news")
+DASHBOARD_TABLES = (
+    *COIN_PAGE_TABLES, "dim_coin_mapping", "dim_currencies",
+    "fact_market_global", "fact_market_cap", "fact_market_volume",
+)
 
 
-def _publish_all(wh: Warehouse, out_dir: str, results: list[tuple], partition_by=None) -> DataFrame:
+def _publish_all(
+    wh: Warehouse, out_dir: str, results: list[tuple], tables: tuple[str, ...], partition_by=None
+) -> DataFrame:
+    """Publish the results once the stored ``tables`` they read have the declared schemas."""
     spark = wh.spark
-    require_declared_schemas(wh, _tables_read(wh))
+    if wh.root is not None:
+        require_declared_schemas(wh, [t for t in tables if t not in wh.supplied])
 
     def publish(item):
         name, build, schema = item
@@ -81,7 +89,7 @@ def dashboard_refresh(wh: Warehouse, out_dir: str) -> DataFrame:
         ("latest_news", lambda: news.latest_news(wh), RESPONSE_SCHEMAS["news_item"]),
     ]
     try:
-        return _publish_all(wh, out_dir, results)
+        return _publish_all(wh, out_dir, results, DASHBOARD_TABLES)
     finally:
         cap_figures.unpersist()
 
@@ -96,23 +104,38 @@ def coin_pages_refresh(wh: Warehouse, out_dir: str, start_date) -> DataFrame:
     results = [
         ("coin_metrics", lambda: prices.coin_metrics(wh), RESPONSE_SCHEMAS["coin_metrics"]),
         ("candles_all_granularities",
-         lambda: prices.candles_all_granularities(wh, start_date), granular),
+         lambda: prices.tagged_candles(wh, start_date), granular),
         ("coin_sparkline", lambda: prices.coin_sparkline(wh),
          RESPONSE_SCHEMAS["coin_sparkline"]),
         ("coin_news", lambda: news.coin_news(wh), coin_news_schema),
     ]
-    return _publish_all(wh, out_dir, results, partition_by="coin_id")
+    return _publish_all(wh, out_dir, results, COIN_PAGE_TABLES, partition_by="coin_id")
 
 
-def candles_by_granularity(wh: Warehouse, out_dir: str, start_date) -> DataFrame:
-    """Write daily, weekly and monthly candles to their own folders, partitioned by coin."""
+def write_candles(wh: Warehouse, out_dir: str, start_date) -> DataFrame:
+    """Write each granularity to its own folder, partitioned by coin, and read all of them back."""
     candle = RESPONSE_SCHEMAS["price_candle"]
     results = [
-        ("daily", lambda: prices.candles_daily(wh, start_date), candle),
-        ("weekly", lambda: prices.candles_weekly(wh, start_date), candle),
-        ("monthly", lambda: prices.candles_monthly(wh, start_date), candle),
+        (name, lambda name=name: prices.candles(wh, name, start_date), candle)
+        for name in prices.GRANULARITIES
+    ]
+    _publish_all(wh, out_dir, results, PRICE_TABLES, partition_by="coin_id")
+    # Coins are read as text: '007' stays '007'.
+    schema = relaxed(candle)
+    parts = [
+        wh.spark.read.schema(schema).json(os.path.join(out_dir, name)).select(
+            F.lit(name).alias("granularity"), *schema.fieldNames()
+        )
+        for name in prices.GRANULARITIES
     ]
-    return _publish_all(wh, out_dir, results, partition_by="coin_id")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def candles_by_granularity(wh: Warehouse, out_dir: str, start_date) -> DataFrame:
+    """Write the candles of every granularity and report what each coin's part holds."""
+    return write_candles(wh, out_dir, start_date).groupBy("granularity", "coin_id").agg(
+        F.count("*").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
 
 
 def publish_top_coins(wh: Warehouse, out_dir: str) -> DataFrame:
@@ -125,13 +148,4 @@ def publish_top_coins(wh: Warehouse, out_dir: str) -> DataFrame:
 
 def publish_candles(wh: Warehouse, out_dir: str, start_date) -> DataFrame:
     """Write each granularity to its own folder (partitioned by coin) and return all of them."""
-    candles_by_granularity(wh, out_dir, start_date)
-    schema = relaxed(RESPONSE_SCHEMAS["price_candle"])
-    parts = [
-        wh.spark.read.schema(schema).json(os.path.join(out_dir, g)).select(
-            F.lit(g).alias("granularity"), *[f.name for f in schema.fields]
-        )
-        for g in ("daily", "weekly", "monthly")
-    ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.orderBy("granularity", "coin_id", "date")
+    return write_candles(wh, out_dir, start_date).orderBy("granularity", "coin_id", "date")

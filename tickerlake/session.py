@@ -26,7 +26,7 @@ RECOMMENDED_CONF = {
 
 def build_session(
     master: str = "local[8]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "tickerlake",
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
@@ -34,13 +34,15 @@ def build_session(
 
     On a cluster the master comes from spark-submit; pass ``master=None`` there.
     ``shuffle_partitions`` should be sized so one partition of the largest
-    shuffle fits comfortably in executor memory (about 128-256 MB each).
+    shuffle fits comfortably in executor memory (about 128-256 MB each). Without
+    it, a local session uses 8 and a cluster keeps its own setting.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or (master or "").startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

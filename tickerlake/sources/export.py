@@ -1,8 +1,8 @@
 """Copy warehouse tables from the source database into Parquet folders.
 
-The database is read over JDBC in parallel ``date_id`` ranges (one query per
-range, each run by its own task); tables without ``date_id`` are read in one
-query, as they are dimensions or small facts. Facts carrying ``date_id`` are
+The database is read over JDBC in parallel ranges of ``date_id`` or, where a
+table has none, of its numeric id (one query per range, each run by its own
+task); only the dimensions without either are read in one query. Facts carrying ``date_id`` are
 written partitioned by it so later jobs prune whole days; the calendar keeps
 one file (partitioning it by its own key would make one folder per row). Rows are copied unchanged, NULL
 ``date_id`` included (Spark's partitioned JDBC read adds them to the first
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ EXPORT_REPORT = StructType([
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+# Columns by which tables are read in parallel, the first that a table has.
+SPLIT_COLUMNS = ("date_id", "market_id", "news_id", "id")
+
+# Tables copied at the same time.
+PARALLEL_COPIES = 4
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -46,18 +54,19 @@ def read_jdbc_table(
 ) -> DataFrame:
     """Read one warehouse table over JDBC with its declared column types.
 
-    Tables with ``date_id`` are split into ``num_partitions`` ranges between the
+    Tables with a column of ``SPLIT_COLUMNS`` are split into ``num_partitions`` ranges between the
     column's minimum and maximum, fetched first with one small query.
     """
     schema = TABLE_SCHEMAS[table]
     custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
     options = dict(properties)
     options["customSchema"] = custom
-    if "date_id" not in schema.fieldNames():
+    column = next((c for c in SPLIT_COLUMNS if c in schema.fieldNames()), None)
+    if column is None:
         return spark.read.jdbc(url, table, properties=options)
     bounds = spark.read.jdbc(
         url,
-        f"(SELECT min(date_id) AS lo, max(date_id) AS hi FROM {table}) bounds",
+        f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {table}) bounds",
         properties=dict(properties),
     ).first()
     if bounds is None or bounds["lo"] is None:
@@ -65,7 +74,7 @@ def read_jdbc_table(
     return spark.read.jdbc(
         url,
         table,
-        column="date_id",
+        column=column,
         lowerBound=int(bounds["lo"]),
         upperBound=int(bounds["hi"]) + 1,
         numPartitions=num_partitions,
@@ -111,14 +120,16 @@ def export_tables(
     ``clustered`` says the sources arrive grouped by day already (read in day
     ranges), so no re-partitioning is needed before the partitioned write.
     """
-    report = []
-    for name, df in sources.items():
+
+    def copy(item: tuple[str, DataFrame]) -> tuple[str, int, int]:
+        name, df = item
         partition_col = "date_id" if name.startswith("fact_") and "date_id" in df.columns else None
         path = os.path.join(out_dir, name)
         rows_read = write_table(df, path, partition_col, cluster=not clustered)
-        rows_written = spark.read.parquet(path).count()
-        report.append((name, rows_read, rows_written))
-    return spark.createDataFrame(report, EXPORT_REPORT)
+        return name, rows_read, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_COPIES) as pool:
+        return spark.createDataFrame(list(pool.map(copy, sources.items())), EXPORT_REPORT)
 
 
 def export_warehouse(wh: Warehouse, out_dir: str, tables=EXPORT_TABLES) -> DataFrame:
@@ -136,8 +147,8 @@ def export_from_database(
 ) -> DataFrame:
     """Copy the warehouse tables from a JDBC database into ``out_dir``.
 
-    Each table is read in ``num_partitions`` parallel ``date_id`` ranges where
-    it has that column, so the rows reach the writer grouped by day and are
+    Facts are read in ``num_partitions`` parallel ranges, those with ``date_id``
+    in ranges of days, so their rows reach the writer grouped by day and are
     written without another shuffle.
     """
     sources = {

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
+# Keeps the microseconds, which the default format cuts off.
+TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def required_fields(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if not f.nullable]
 
@@ -65,13 +69,15 @@ def publish_records(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(_broken(schema), 1)).alias("violations"),
     )
-    out = writer.write.mode("overwrite").option("ignoreNullFields", "false")
+    out = writer.write.mode("overwrite").option("ignoreNullFields", "false").options(**TIMESTAMPS)
     if partition_by:
         out = out.partitionBy(partition_by)
     out.json(path)
     counts = stats.get
-    report = schema_violations(spark.read.schema(relaxed(schema)).json(path), schema)
-    if counts["violations"] == 0:
-        report = report.limit(0)
-    report.write.mode("overwrite").json(path + "_violations")
+    if counts["violations"]:
+        published = spark.read.schema(relaxed(schema)).options(**TIMESTAMPS).json(path)
+    else:
+        published = spark.createDataFrame([], relaxed(schema))
+    report = schema_violations(published, schema)
+    report.write.mode("overwrite").options(**TIMESTAMPS).json(path + "_violations")
     return int(counts["rows"])

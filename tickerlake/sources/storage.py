@@ -35,6 +35,20 @@ def is_committed_table(spark: SparkSession, path: str) -> bool:
     return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly below ``path``, by name; none if it does not exist."""
+    fs, hadoop_path = _fs(spark, path)
+    if not fs.exists(hadoop_path) or fs.getFileStatus(hadoop_path).isFile():
+        return []
+    return sorted(status.getPath().toString() for status in fs.listStatus(hadoop_path) if status.isDirectory())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hadoop_path = _fs(spark, path)
+    fs.create(hadoop_path, True).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging output); never call on user paths."""
     fs, hadoop_path = _fs(spark, path)
@@ -47,6 +61,11 @@ def staging_path(spark: SparkSession, purpose: str) -> str:
     return output_path(spark, "_staging", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def source_tag(path: str) -> str:
-    """Short stable tag of a source folder, so outputs of different sources never mix."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+def source_tag(spark: SparkSession, path: str) -> str:
+    """Short stable tag of a source folder, so outputs of different sources never mix.
+
+    The path is completed by its file system, so the tag does not depend on the
+    working directory unless the path itself does.
+    """
+    fs, hadoop_path = _fs(spark, path)
+    return hashlib.sha1(fs.makeQualified(hadoop_path).toString().encode()).hexdigest()[:12]

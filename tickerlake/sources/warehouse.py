@@ -14,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.sources import storage
 from tickerlake.sources.schemas import TABLE_SCHEMAS
 
 
@@ -74,8 +75,16 @@ class Warehouse:
         return self._tables[name]
 
     def stored(self, name: str) -> DataFrame:
-        """The table read with the schema stored in its files (no declared schema)."""
-        return self.spark.read.parquet(self.path(name))
+        """The table read with the schema stored in its files (no declared schema).
+
+        Columns kept in folder names have no stored type and take the declared one.
+        """
+        stored = self.spark.read.parquet(self.path(name))
+        folders = {os.path.basename(f).partition("=")[0] for f in storage.subfolders(self.spark, self.path(name)) if "=" in f}
+        declared = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
+        return stored.select(
+            *(stored[c].cast(declared[c]).alias(c) if c in folders & declared.keys() else stored[c] for c in stored.columns)
+        )
 
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
         """A copy of this warehouse with some tables replaced."""

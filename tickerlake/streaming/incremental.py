@@ -20,10 +20,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from tickerlake.functions.expressions import round_half_up, sentiment_label, sentiment_score
 from tickerlake.operators.growth import usd_only
-from tickerlake.operators.merge import key_bucket, merge_by_key
+from tickerlake.operators.merge import key_bucket, key_range, merge_by_key, stored_rows
 from tickerlake.operators.textmatch import pattern_mentions
 from tickerlake.plans.news import NEWS_COLUMNS, latest_delivery_first
 from tickerlake.sources import storage
@@ -91,10 +92,8 @@ def run_until_caught_up(
 
 
 def _stored(spark: SparkSession, table_dir: str, ddl: str) -> DataFrame:
-    """The merged table, or an empty frame when no batch has written yet."""
-    if storage.exists(spark, table_dir):
-        return spark.read.parquet(table_dir)
-    return spark.createDataFrame([], ddl)
+    """The merged table read with its declared columns; empty when no batch has written yet."""
+    return stored_rows(spark, table_dir, _parse_datatype_string(ddl))
 
 
 def _versioned_upsert(spark, table_dir: str, keys: list[str], day_col: str):
@@ -178,10 +177,10 @@ def news_upsert_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         incoming = batch.select(*NEWS_COLUMNS, "ingested_at").withColumn(
-            "article_bucket", key_bucket(["news_id"])
+            "id_range", key_range("news_id")
         )
         merge_by_key(
-            spark, table_dir, incoming, ["news_id"], latest_delivery_first(), "article_bucket"
+            spark, table_dir, incoming, ["news_id"], latest_delivery_first(), "id_range"
         )
 
     run_until_caught_up(stream, write, checkpoint_dir)
@@ -234,18 +233,23 @@ def news_mentions_stream(
         return rows.groupBy("coin_id", "news_id").agg(
             F.max("in_title").alias("in_title"),
             F.max("in_keywords").alias("in_keywords"),
-            F.max("coin_bucket").alias("coin_bucket"),
+            F.max("id_range").alias("id_range"),
         )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pairs = pattern_mentions(batch, ["title", "keywords"], coins)
+        pairs = pattern_mentions(batch, ["title", "keywords"], known)
         found = pairs.groupBy("coin_id", "news_id").agg(
             F.max("title_match").alias("in_title"),
             F.max("keywords_match").alias("in_keywords"),
-        ).withColumn("coin_bucket", key_bucket(["coin_id"]))
-        merge_by_key(spark, table_dir, found, ["coin_id", "news_id"], None, "coin_bucket", fold)
-
-    run_until_caught_up(stream, write, checkpoint_dir)
+        ).withColumn("id_range", key_range("news_id"))
+        merge_by_key(spark, table_dir, found, ["coin_id", "news_id"], None, "id_range", fold)
+
+    # The coin list is read once for all batches of a run.
+    known = coins.persist()
+    try:
+        run_until_caught_up(stream, write, checkpoint_dir)
+    finally:
+        known.unpersist()
     ddl = "coin_id string, news_id bigint, in_title boolean, in_keywords boolean"
     return _stored(spark, table_dir, ddl).select("coin_id", "news_id", "in_title", "in_keywords")
 
@@ -261,8 +265,8 @@ def market_daily_totals_stream(
 ) -> DataFrame:
     """Daily USD market cap and volume totals, updated as detail rows stream in.
 
-    Detail rows meet the snapshot headers and the calendar in a stream-static
-    join; a row counts once its snapshot has a dated header.
+    The stream keeps totals per snapshot. They meet the headers and the calendar
+    when the daily totals are read, so a header may arrive after its details.
     """
     headers = market_global.select("market_id", "date_id").join(
         F.broadcast(dates.select("date_id", "full_date")), "date_id"
@@ -277,31 +281,25 @@ def market_daily_totals_stream(
         F.lit(None).cast("double").alias("cap_usd"),
         F.when(usd_only(F.col("currency_id")), F.col("volume")).alias("volume_usd"),
     )
-    daily = (
-        cap.unionByName(volume)
-        .join(headers, "market_id")
-        .groupBy("full_date")
-        .agg(
-            F.sum("cap_usd").alias("total_cap_usd"),
-            F.sum("volume_usd").alias("total_volume_usd"),
-        )
+    per_snapshot = cap.unionByName(volume).groupBy("market_id").agg(
+        F.sum("cap_usd").alias("cap_usd"), F.sum("volume_usd").alias("volume_usd")
     )
-    run_until_caught_up(
-        daily,
-        _versioned_upsert(spark, table_dir, ["full_date"], "full_date"),
-        checkpoint_dir,
-        output_mode="update",
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(
+            spark, table_dir,
+            batch.withColumn("_version", F.lit(batch_id).cast("bigint")).withColumn("id_range", key_range("market_id")),
+            ["market_id"], [F.col("_version").desc()], "id_range",
+        )
+
+    run_until_caught_up(per_snapshot, write, checkpoint_dir, output_mode="update")
+    stored = _stored(spark, table_dir, "market_id bigint, cap_usd double, volume_usd double")
+    totals = stored.join(headers, "market_id").groupBy("full_date").agg(
+        F.sum("cap_usd").alias("total_cap_usd"), F.sum("volume_usd").alias("total_volume_usd")
     )
     counts = headers.groupBy("full_date").agg(F.countDistinct("market_id").alias("snapshots"))
-    ddl = "full_date date, total_cap_usd double, total_volume_usd double"
-    return (
-        _stored(spark, table_dir, ddl)
-        .select("full_date", "total_cap_usd", "total_volume_usd")
-        .join(counts, "full_date", "left")
-        .select(
-            "full_date", "total_cap_usd", "total_volume_usd",
-            F.col("snapshots").cast("bigint").alias("snapshots"),
-        )
+    return totals.join(counts, "full_date", "left").select(
+        "full_date", "total_cap_usd", "total_volume_usd", F.col("snapshots").cast("bigint").alias("snapshots")
     )
 
 
