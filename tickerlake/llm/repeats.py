@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.common import record_batch, settled, text_blocks, utf8_texts
-from tickerlake.llm.hashing import part_hashes, running
+from tickerlake.llm.hashing import mixed, part_hashes, running
 
 # Text packed in one block, and the part of it that is in numpy's hands at once.
-BLOCK_BYTES, PIECE_BYTES = 16 << 20, 2 << 20
+BLOCK_BYTES, PIECE_BYTES = 8 << 20, 2 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _BLOCKS = pa.schema(
@@ -105,7 +105,8 @@ class Segments:
         begin = starts[first]
         text = np.repeat(np.arange(len(lengths)), windows)[first]
         whole = part_hashes(running(numbers), begin, begin + count - 1 + measure.width)
-        return cls(text, begin - offsets[text], count, grams[anchors[first].astype(np.int64)], whole)
+        # Anchors have small hashes; mixed again, they spread over all hash ranges.
+        return cls(text, begin - offsets[text], count, mixed(grams[anchors[first].astype(np.int64)]), whole)
 
 
 def _first_of_each(keys: np.ndarray, *order: np.ndarray) -> np.ndarray:
