@@ -370,3 +370,86 @@ def test_catalog_tables_read_with_declared_types(spark):
     assert catalog.coin_metrics.schema == TABLE_SCHEMAS["fact_coin_metrics"]
     got = [tuple(r) for r in rankings.top_coins(catalog).collect()]
     assert got == [tuple(r) for r in rankings.top_coins(source).collect()]
+
+
+def test_market_share_of_the_latest_day(ranking_wh):
+    rows = [(r.coin_id, r.name, r.market_cap, r.share_pct) for r in rankings.coin_market_share(ranking_wh).collect()]
+    assert rows == [
+        ("beta", "beta", 900.0, pytest.approx(900 / 14)),
+        ("alpha", "Alpha Coin", 500.0, pytest.approx(500 / 14)),
+    ]
+
+
+def test_breadth_counts_each_coin_once(ranking_wh):
+    # Newest reported changes of the day: alpha 4, beta -1, gamma 9.
+    assert tuple(rankings.market_breadth(ranking_wh).first()) == (2, 1, 0, 2.0)
+
+
+@pytest.fixture(scope="module")
+def coin_page_wh(spark, ranking_wh):
+    bars = [("alpha", key, 1.0, 1.0, 1.0, close, 1.0) for key, close in ((90, 5.0), (95, 6.0), (99, None), (100, 8.0))]
+    return ranking_wh.with_tables(
+        fact_price_history=table(spark, "fact_price_history", bars),
+        dim_dates=calendar(spark, day_of(60), day_of(110)),
+    )
+
+
+def test_ranking_with_sparklines(coin_page_wh):
+    rows = [(r["rank"], r.coin_id, r.sparkline_prices) for r in rankings.top_coins_with_sparklines(coin_page_wh).collect()]
+    assert rows == [(1, "beta", None), (2, "alpha", [6.0, None, 8.0])]
+
+
+def test_coin_detail_joins_metrics_and_closes(coin_page_wh):
+    rows = {r.coin_id: r for r in prices.coin_detail(coin_page_wh).collect()}
+    assert set(rows) == {"alpha", "beta", "gamma", "delta"}
+    assert rows["alpha"].sparkline == [5.0, 6.0, None, 8.0] and rows["beta"].sparkline == []
+    # The newest snapshot has a cap of 400, the one before 500.
+    assert rows["alpha"].market_cap_usd == 400.0 and rows["alpha"].market_cap_change_pct_24h == -20.0
+
+
+def test_unservable_news_names_what_is_missing(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(1, "t", at, "u"), (2, None, at, None), (3, "t", None, "u")]
+    deliveries = [(i, t, p, u, None, None, None, None, at) for i, t, p, u in rows]
+    wh = Warehouse(spark, tables={"fact_news": table(spark, "fact_news", deliveries)})
+    found = {r.news_id: r.missing for r in news.news_item_violations(wh).collect()}
+    assert found == {2: "title,url", 3: "published_on"}
+
+
+def test_period_performance(coin_page_wh):
+    (row,) = prices.coin_period_performance(coin_page_wh, end_date=day_of(99)).collect()
+    assert (row.first_close, row.last_close, row.return_pct, row.max_drawdown_pct) == (5.0, 6.0, pytest.approx(20.0), 0.0)
+
+
+def test_worst_fall_is_from_an_earlier_peak(spark, coin_page_wh):
+    closes = [10.0, 4.0, 12.0, 9.0, 0.0, 15.0]
+    bars = [("a", 70 + i, 1.0, 1.0, 1.0, close, 1.0) for i, close in enumerate(closes)] * 2
+    wh = coin_page_wh.with_tables(fact_price_history=table(spark, "fact_price_history", bars))
+    (row,) = prices.coin_period_performance(wh).collect()
+    assert (row.max_drawdown_pct, row.high_close, row.low_close, row.return_pct) == (60.0, 15.0, 4.0, 50.0)
+
+
+def test_history_is_completed_from_snapshots(coin_page_wh):
+    rows = {(r.coin_id, r.date_id): r for r in prices.completed_history(coin_page_wh).collect()}
+    assert set(rows) == {("alpha", k) for k in (70, 90, 95, 99, 100)} | {("beta", 100), ("gamma", 100), ("delta", 99)}
+    assert rows["alpha", 99].close is None and rows["alpha", 99].source == "bar"
+    assert (rows["alpha", 70].open, rows["alpha", 70].source) == (8.0, "snapshot")
+
+
+def test_broken_references(spark, coin_page_wh):
+    from tickerlake.plans import quality
+
+    wh = coin_page_wh.with_tables(
+        fact_market_global=table(spark, "fact_market_global", [(1, None, None, None, None, None)]),
+        fact_market_cap=table(spark, "fact_market_cap", [(1, "usd", 1.0), (2, "usd", 1.0), (2, "eur", 1.0)]),
+        fact_market_volume=table(spark, "fact_market_volume", []),
+        portfolio=table(spark, "portfolio", [(1, 1, "ALPHA", 1.0, 1.0, None)]),
+    )
+    assert [tuple(r) for r in quality.broken_references(wh).collect()] == [
+        ("fact_coin_metrics.coin_id", "beta", 2),
+        ("fact_coin_metrics.coin_id", "delta", 1),
+        ("fact_coin_metrics.coin_id", "gamma", 1),
+        ("fact_market_cap.market_id", "2", 2),
+        ("fact_market_global.date_id", None, 1),
+        ("portfolio.coin_id", "ALPHA", 1),
+    ]

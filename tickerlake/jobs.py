@@ -196,7 +196,21 @@ def price_history_gaps(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return prices.price_history_gaps(_wh(spark, warehouse_dir))
 
 
+def coin_period_performance(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return prices.coin_period_performance(_wh(spark, warehouse_dir))
+
+
+def price_history_backfill(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return prices.write_completed_history(
+        _wh(spark, warehouse_dir), _out(spark, warehouse_dir, "tables", "completed_history")
+    )
+
+
 # Checks and merges
+def broken_references(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return quality.broken_references(_wh(spark, warehouse_dir))
+
+
 def warehouse_schema_check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return quality.warehouse_schema_check(_wh(spark, warehouse_dir))
 

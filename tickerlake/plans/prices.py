@@ -417,6 +417,64 @@ FROM s WHERE nxt - date_id > 1 ORDER BY coin_id, gap_start
 """
 
 
+def coin_period_performance(
+    wh: Warehouse, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None
+) -> DataFrame:
+    """Per coin over a date range (both ends included): return, extreme closes, worst fall from a peak.
+
+    Only positive closes count, each coin and day once. The window that finds
+    the peaks holds one row per day, however often bars repeat.
+    """
+    bars = dated_bars(wh, start_date).filter(F.col("close") > 0)
+    if end_date is not None:
+        bars = bars.filter(F.col("full_date") <= _as_date(end_date))
+    daily = bars.groupBy("coin_id", "full_date").agg(F.max("close").alias("close"))
+    until = Window.partitionBy("coin_id").orderBy("full_date")
+    peak = F.max("close").over(until)
+    per_coin = daily.withColumn("fall", (peak - F.col("close")) / peak * 100.0).groupBy("coin_id").agg(
+        F.min("full_date").alias("first_date"),
+        F.max("full_date").alias("last_date"),
+        F.min_by("close", "full_date").alias("first_close"),
+        F.max_by("close", "full_date").alias("last_close"),
+        F.max("close").alias("high_close"),
+        F.min("close").alias("low_close"),
+        F.max("fall").alias("max_drawdown_pct"),
+    )
+    change = (F.col("last_close") - F.col("first_close")) / F.col("first_close") * 100.0
+    return per_coin.select(
+        "coin_id", "first_date", "last_date", "first_close", "last_close",
+        change.alias("return_pct"), "high_close", "low_close", "max_drawdown_pct",
+    ).orderBy("coin_id")
+
+
+def completed_history(wh: Warehouse) -> DataFrame:
+    """One bar per coin and day: the stored one, or else one built from the day's snapshots.
+
+    ``source`` tells which ('bar' or 'snapshot'). Stored bars are kept as they
+    are. Snapshots need a timestamp, which also names their day, and a positive price.
+    """
+    bars = top_per_key(wh.price_history, ["coin_id", "date_id"], [F.col(c).desc_nulls_last() for c in OHLCV])
+    taken = wh.coin_metrics.filter(F.col("api_timestamp").isNotNull() & (F.col("price_usd") > 0))
+    day = F.unix_date(F.to_date("api_timestamp")).cast("long")
+    built = taken.groupBy("coin_id", day.alias("date_id")).agg(
+        F.min_by("price_usd", "api_timestamp").alias("open"),
+        F.max("price_usd").alias("high"),
+        F.min("price_usd").alias("low"),
+        F.max_by("price_usd", "api_timestamp").alias("close"),
+        F.max_by("volume24", "api_timestamp").alias("volume"),
+    )
+    missing = built.join(bars.select("coin_id", "date_id"), ["coin_id", "date_id"], "left_anti")
+    return bars.select("coin_id", "date_id", *OHLCV, F.lit("bar").alias("source")).unionByName(
+        missing.withColumn("source", F.lit("snapshot"))
+    )
+
+
+def write_completed_history(wh: Warehouse, table_dir: str) -> DataFrame:
+    """Write the completed history to ``table_dir``, replacing an earlier one, and return it."""
+    completed_history(wh).write.mode("overwrite").parquet(table_dir)
+    return wh.spark.read.parquet(table_dir)
+
+
 VOLATILITY_BARS = 31
 
 

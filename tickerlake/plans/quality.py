@@ -7,6 +7,8 @@ establish those preconditions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType
@@ -130,6 +132,34 @@ def coin_mapping_conflicts(wh: Warehouse) -> DataFrame:
     ).orderBy("coin_id")
 
 
+# Referring column and the table whose column of the same name it points to.
+REFERENCES = (
+    ("fact_coin_metrics.date_id", "dim_dates"),
+    ("fact_price_history.date_id", "dim_dates"),
+    ("fact_market_global.date_id", "dim_dates"),
+    ("fact_market_cap.market_id", "fact_market_global"),
+    ("fact_market_volume.market_id", "fact_market_global"),
+    ("fact_coin_metrics.coin_id", "dim_coin_mapping"),
+    ("dim_coin_mapping.currency_id", "dim_currencies"),
+    ("portfolio.coin_id", "fact_coin_metrics"),
+)
+
+
+def broken_references(wh: Warehouse) -> DataFrame:
+    """Keys that point to no row of the table they refer to, with the number of rows holding them.
+
+    Joins drop such rows or leave them unlabelled. NULL keys count as missing.
+    Keys are counted before they meet the other table, so a frequent key is one row.
+    """
+    found = []
+    for reference, target in REFERENCES:
+        table, column = reference.split(".")
+        keys = wh.table(table).groupBy(column).agg(F.count("*").alias("rows"))
+        missing = keys.join(wh.table(target).select(column).distinct(), column, "left_anti")
+        found.append(missing.select(F.lit(reference).alias("reference"), F.col(column).cast("string").alias("missing_key"), "rows"))
+    return reduce(DataFrame.unionByName, found).orderBy("reference", "missing_key")
+
+
 def _preference(columns: list[str]) -> list:
     """Fixed choice among rows sharing a key but differing elsewhere."""
     return [F.col(c).desc_nulls_last() for c in columns]
