@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Text handed to one numpy pass at a time, so that temporary arrays stay small
 # whatever the size of an Arrow batch.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

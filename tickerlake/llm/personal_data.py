@@ -226,32 +226,46 @@ def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> l
     return added
 
 
+def without_spans(text: str, spans: list[Span]) -> str:
+    """The text with each span replaced by its kind, such as ``<email>``; overlapping ones together."""
+    pieces, free = [], 0
+    for start, end, kind in sorted(spans):
+        if start >= free:
+            pieces += [text[free:start], f"<{KINDS[kind]}>"]
+        free = max(free, end)
+    return "".join([*pieces, text[free:]])
+
+
 def personal_spans(text: Column, tagger: Tagger | None = None) -> Column:
-    """A struct of two arrays of spans, ``base`` (by rule) and ``added`` (by the tagger).
+    """A struct of the spans found by rule (``base``) and by the tagger (``added``), and ``redacted``.
 
     Spans are structs of ``start``, ``end`` (exclusive, in characters) and
-    ``kind``, by start, then in the order of ``KINDS``. Null counts as empty.
-    Texts without digits and @ signs hold no personal data of these kinds and
-    are passed over.
+    ``kind``, by start, then in the order of ``KINDS``. ``redacted`` is the text
+    with all of them replaced by their kinds, or null if there are none. Null
+    counts as empty. Texts without digits and @ signs hold no personal data of
+    these kinds and are passed over.
     """
     tagger = tagger or default_tagger()
     span = "array<struct<start: long, end: long, kind: string>>"
 
-    @F.arrow_udf(f"struct<base: {span}, added: {span}>")
+    @F.arrow_udf(f"struct<base: {span}, added: {span}, redacted: string>")
     def find(column: pa.Array) -> pa.Array:
         rows = np.flatnonzero(pc.fill_null(pc.match_substring_regex(column, "[0-9@]"), False))
         texts = column.take(pa.array(rows)).to_pylist()
         base = [rule_spans(text) for text in texts]
         added = tagged_spans(texts, base, tagger)
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
         result = []
         for found in (base, added):
             lists: list[list[dict]] = [[] for _ in range(len(column))]
             for i, spans in zip(rows.tolist(), found):
-                lists[i] = [{"start": a, "end": b, "kind": KINDS[kind]} for a, b, kind in spans]
-            result.append(
-                pa.array(lists, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])))
-            )
-        return pa.StructArray.from_arrays(result, names=["base", "added"])
+                lists[i] = [{"start": a, "end": b, "kind": KINDS[k]} for a, b, k in spans]
+            result.append(pa.array(lists, kind))
+        redacted = [None] * len(column)
+        for i, text, *spans in zip(rows.tolist(), texts, base, added):
+            if any(spans):
+                redacted[i] = without_spans(text, sum(spans, []))
+        return pa.StructArray.from_arrays([*result, pa.array(redacted, pa.string())], names=["base", "added", "redacted"])
 
     return find(text)
 
@@ -259,29 +273,13 @@ def personal_spans(text: Column, tagger: Tagger | None = None) -> Column:
 def redacted(documents: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """The documents with each piece of personal data replaced by its kind, such as ``<email>``.
 
-    Overlapping spans are replaced together, by the kind of the first. Where a
-    text changes, ``n_chars`` is brought up to date; all else stays as it is.
+    Where a text changes, ``n_chars`` is brought up to date; all else stays as it is.
     """
-
-    @F.arrow_udf("string")
-    def replace(texts: pa.Array, starts: pa.Array, ends: pa.Array, kinds: pa.Array) -> pa.Array:
-        changed = []
-        for text, *spans in zip(*(a.to_pylist() for a in (texts, starts, ends, kinds))):
-            pieces, free = [], 0
-            for start, end, kind in sorted(zip(*spans)):
-                if start >= free:
-                    pieces += [text[free:start], f"<{kind}>"]
-                free = max(free, end)
-            changed.append("".join([*pieces, text[free:]]) if pieces else text)
-        return pa.array(changed, pa.string())
-
-    found = documents.select(F.struct("*").alias("document")).withColumn(
-        "found", personal_spans(F.col("document.text"), tagger)
+    rows = documents.select(F.struct("*").alias("document")).withColumn(
+        "changed", personal_spans(F.col("document.text"), tagger)["redacted"]
     )
-    spans = F.concat("found.base", "found.added")
-    text = replace("document.text", spans["start"], spans["end"], spans["kind"])
-    rows = found.withColumn("text", F.when(F.size(spans) > 0, text).otherwise(F.col("document.text")))
-    columns = {name: F.col("document")[name] for name in documents.columns} | {"text": F.col("text")}
+    columns = {name: F.col("document")[name] for name in documents.columns}
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.size(spans) > 0, F.char_length("text")).otherwise(columns["n_chars"])
+        columns["n_chars"] = F.coalesce(F.char_length("changed"), columns["n_chars"])
+    columns["text"] = F.coalesce("changed", columns["text"])
     return rows.select(*(column.alias(name) for name, column in columns.items()))
