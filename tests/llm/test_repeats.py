@@ -67,3 +67,28 @@ def test_repeated_rows_and_empty_table(documents):
     assert kept == ["", "", "w1 w2 w3 w4 w5 w6"]
     assert {bytes(r.kept) for r in byte_repeats.without_repeats(documents(same), length=9, anchor=3).collect()} == {b""}
     assert word_repeats.without_repeats(documents([])).count() == 0
+
+
+def test_automaton_matches_equal_brute_force():
+    from tickerlake.llm.suffix_automaton import SuffixAutomaton
+
+    rng = random.Random(13)
+    for _ in range(200):
+        known = [[rng.randrange(3) for _ in range(rng.randrange(12))] for _ in range(rng.randrange(5))]
+        automaton = SuffixAutomaton()
+        for sequence in known:
+            automaton.add(sequence)
+        parts = {tuple(s[i:j]) for s in known for i in range(len(s)) for j in range(i + 1, len(s) + 1)}
+        text = [rng.randrange(3) for _ in range(15)]
+        expected = [max((n for n in range(1, i + 2) if tuple(text[i + 1 - n : i + 1]) in parts), default=0) for i in range(15)]
+        assert list(automaton.matches(text)) == expected
+
+
+def test_frequent_anchors_give_the_same(documents, texts, monkeypatch):
+    rows = documents(texts)
+    kept = lambda: sorted((r.doc_id, r.kept) for r in word_repeats.without_repeats(rows, words=12, anchor=4).collect())
+    by_shards = kept()
+    monkeypatch.setattr(repeats, "SHARD_SEGMENTS", 3)
+    assert kept() == by_shards
+    monkeypatch.setattr(repeats, "SHARD_SEGMENTS", 0)
+    assert kept() == by_shards

@@ -11,6 +11,10 @@ the windows between two changes of anchor form a segment.
    window is repeated.
 2. Left are segments whose anchor also occurs in other surroundings. One of
    each kind sends the keys of its windows.
+3. Where only earlier copies count, segments with an anchor that is not too
+   frequent are sent as they are instead. Those with one anchor form a reference
+   shard: taken in order, each is streamed through a suffix automaton of those
+   before it. Windows are repeated where the matching part is long enough.
 
 Documents are packed in blocks that live in the shared folder. A block sends
 each distinct key once, to the task that owns its hash range, so a passage in
@@ -31,10 +35,14 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.common import record_batch, settled, text_blocks, utf8_texts
 from tickerlake.llm.hashing import mixed, part_hashes, running
+from tickerlake.llm.suffix_automaton import SuffixAutomaton
 
 # Text packed in one block, and the part of it that is in numpy's hands at once.
 BLOCK_BYTES, PIECE_BYTES = 8 << 20, 2 << 20
 NO_ID = np.iinfo(np.int64).max
+# Segments in one reference shard, which bounds its automaton; windows of more
+# frequent anchors are compared by their keys.
+SHARD_SEGMENTS = 1000
 
 _BLOCKS = pa.schema(
     [
@@ -44,6 +52,10 @@ _BLOCKS = pa.schema(
 )
 _KEYS = pa.schema([("block", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("ids", pa.binary())])
 
+_SHARDS = pa.schema(
+    [("block", pa.string()), ("part", pa.int32()), *((name, pa.binary()) for name in ("anchors", "ids", "counts", "symbols"))]
+)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -148,6 +160,29 @@ class Block:
         repeated = ~speaks if self.measure.earlier_only else totals[whole] > 1
         return repeated, speaks & (totals[np.searchsorted(keys, s.anchor)] > totals[whole])
 
+    def sharded(self, answers: list[dict], parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Open segments that go to reference shards, by hash range, and the range of each."""
+        s = self.segments
+        keys = np.unique(np.r_[s.anchor, s.whole])
+        rare = look_up(answers)[0][np.searchsorted(keys, s.anchor)] <= SHARD_SEGMENTS
+        chosen = np.flatnonzero(self.open_segments(answers)[1] & rare)
+        ranges = hash_range(s.anchor[chosen], parts)
+        order = np.argsort(ranges, kind="stable")
+        return chosen[order], ranges[order]
+
+    def contents(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """Symbol numbers of each of the chosen segments."""
+        s, found = self.segments, [None] * len(chosen)
+        order = np.argsort(s.text[chosen], kind="stable")
+        texts = s.text[chosen][order]
+        for first, numbers, lengths in self.pieces():
+            offsets = np.cumsum(lengths) - lengths
+            for i in order[slice(*np.searchsorted(texts, [first, first + len(lengths)]))].tolist():
+                row = chosen[i]
+                begin = offsets[s.text[row] - first] + s.start[row]
+                found[i] = numbers[begin : begin + s.count[row] + self.measure.width - 1]
+        return found
+
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, start and key of each window of the chosen segments."""
         s, keys = self.segments, []
@@ -171,14 +206,18 @@ def look_up(answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+def hash_range(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Number of the range, of ``parts`` equal ones, that each key falls in."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def _sent(block: str, keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.RecordBatch:
     """A block's distinct keys by hash range, with how often they occur and their smallest id."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
     counts, keys, ids = np.diff(np.r_[first, len(keys)]), keys[first], ids[first]
-    ranges = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    bounds = np.searchsorted(ranges, np.arange(parts + 1)).tolist()
+    bounds = np.searchsorted(hash_range(keys, parts), np.arange(parts + 1)).tolist()
     rows = [
         (block, part, pack(keys[a:b]), pack(counts[a:b]), pack(ids[a:b]))
         for part, (a, b) in enumerate(zip(bounds, bounds[1:]))
@@ -215,6 +254,38 @@ def _answered(sent: DataFrame) -> DataFrame:
     return settled(answers).groupBy("block").agg(F.collect_list(F.struct("part", "totals", "firsts")).alias("answers"))
 
 
+def _streamed(sent: DataFrame, width: int) -> DataFrame:
+    """For each window of the segments sent, in order, whether it starts earlier in its shard."""
+
+    def stream(table: pa.Table) -> pa.Table:
+        columns = {
+            name: [unpack(data, kind) for data in table[name].to_pylist()]
+            for name, kind in (("anchors", np.uint64), ("ids", np.int64), ("counts", np.int64), ("symbols", np.uint64))
+        }
+        sizes = [len(a) for a in columns["anchors"]]
+        rank = np.repeat(np.array(table["block"].to_pylist()).argsort().argsort(), sizes)
+        anchors, ids, counts, numbers = (np.concatenate(c) for c in columns.values())
+        ends = np.cumsum(counts + width - 1)
+        again = np.zeros(counts.sum(), bool)
+        firsts = np.cumsum(counts) - counts
+        # Segments of a block come by text and start, so a stable order keeps that.
+        shard, automaton = None, SuffixAutomaton()
+        for i in np.lexsort((rank, ids, anchors)).tolist():
+            if anchors[i] != shard:
+                shard, automaton = anchors[i], SuffixAutomaton()
+            content = numbers[ends[i] - counts[i] - width + 1 : ends[i]].tolist()
+            matched = list(automaton.matches(content))
+            again[firsts[i] : firsts[i] + counts[i]] = [length >= width for length in matched[width - 1 :]]
+            automaton.add(content)
+        per_row = np.cumsum([c.sum() for c in columns["counts"]])[:-1]
+        return pa.table(
+            {"block": table["block"], "part": table["part"], "again": pa.array([pack(f) for f in np.split(again, per_row)], pa.binary())}
+        )
+
+    answers = sent.groupBy("part").applyInArrow(stream, "block string, part int, again binary")
+    return settled(answers).groupBy("block").agg(F.collect_list(F.struct("part", "again")).alias("streamed"))
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -251,21 +322,45 @@ def with_repeats(
     def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = Block(row, measure)
-            text, _, keys = block.windows(block.open_segments(row["answers"] or [])[1])
+            speaks = block.open_segments(row["answers"] or [])[1]
+            if measure.earlier_only:
+                speaks[block.sharded(row["answers"] or [], parts)[0]] = False
+            text, _, keys = block.windows(speaks)
             yield _sent(row["block"], keys, block.doc_ids[text], parts)
 
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block(row, measure)
+            s, (chosen, ranges) = block.segments, block.sharded(row["answers"] or [], parts)
+            contents = block.contents(chosen)
+            bounds = np.flatnonzero(np.r_[True, np.diff(ranges) > 0, True][: len(ranges) + 1]).tolist() if len(ranges) else []
+            sent = [
+                (row["block"], int(ranges[a]), pack(s.anchor[chosen[a:b]]), pack(block.doc_ids[s.text[chosen[a:b]]]),
+                 pack(s.count[chosen[a:b]]), pack(np.concatenate(contents[a:b])))
+                for a, b in zip(bounds, bounds[1:])
+            ]
+            yield record_batch(_SHARDS, zip(*sent) if sent else [[]] * len(_SHARDS))
+
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = Block(row, measure)
             s, (repeated, speaks) = block.segments, block.open_segments(row["answers"] or [])
+            streamed = np.zeros(0, np.int64)
+            if measure.earlier_only:
+                streamed, _ = block.sharded(row["answers"] or [], parts)
+                speaks[streamed] = False
             text, start, keys = block.windows(speaks)
             totals, firsts = look_up(row["window_answers"] or [])
             place = np.unique(keys, return_inverse=True)[1]
             again = ~(_first_of_each(keys, block.doc_ids[text], text, start) & firsts[place]) if measure.earlier_only else totals[place] > 1
             # Runs of symbols covered by repeated windows: whole segments, and single windows.
-            texts = np.r_[s.text[repeated], text[again]]
-            begins = np.r_[s.start[repeated], start[again]]
-            ends = np.r_[(s.start + s.count - 1)[repeated], start[again]] + measure.width
+            earlier = [unpack(a["again"], bool) for a in sorted(row.get("streamed") or [], key=lambda a: a["part"])]
+            earlier = np.concatenate([*earlier, np.zeros(0, bool)])
+            counts = s.count[streamed]
+            begin = np.arange(counts.sum()) + np.repeat(s.start[streamed] - np.cumsum(counts) + counts, counts)
+            texts = np.r_[s.text[repeated], text[again], np.repeat(s.text[streamed], counts)[earlier]]
+            begins = np.r_[s.start[repeated], start[again], begin[earlier]]
+            ends = np.r_[(s.start + s.count - 1)[repeated], start[again], begin[earlier]] + measure.width
             order = np.argsort(texts, kind="stable")
             texts, begins, ends = texts[order], begins[order], ends[order]
             bounds = np.searchsorted(texts, np.arange(len(block.texts) + 1)).tolist()
@@ -287,7 +382,11 @@ def with_repeats(
     answers = _answered(blocks.mapInArrow(segment_keys, keys_ddl))
     known = blocks.join(answers, "block", "left")
     window_answers = _answered(known.mapInArrow(window_keys, keys_ddl)).withColumnRenamed("answers", "window_answers")
-    return known.join(window_answers, "block", "left").mapInArrow(finished, ddl)
+    found = known.join(window_answers, "block", "left")
+    if measure.earlier_only:
+        ddl_sent = "block string, part int, anchors binary, ids binary, counts binary, symbols binary"
+        found = found.join(_streamed(known.mapInArrow(shards, ddl_sent), measure.width), "block", "left")
+    return found.mapInArrow(finished, ddl)
 
 
 def merged(begins: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

@@ -1,4 +1,9 @@
-"""Remove passages of words that already occur earlier in a corpus."""
+"""Remove passages of words that already occur earlier in a corpus.
+
+Passages that may be repeated are dealt into reference shards. Within a shard
+they are streamed, in the order of the corpus, through a suffix automaton of
+those before them, and spans that match over the full length are removed.
+"""
 
 from __future__ import annotations
 
