@@ -151,9 +151,16 @@ def mix(documents: DataFrame, keep: Sequence[str], **settings) -> DataFrame:
 def training_order(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: a row per copy taken, with the document's columns and ``position``, sorted by it.
 
-    A column of the documents called ``position`` is replaced.
+    Places are worked out on ids and sizes alone; the texts then move once to
+    meet their places and once to be sorted. Of rows that repeat a ``doc_id``,
+    one stands for all; rows without a ``doc_id`` go by their text. A column of
+    the documents called ``position`` is replaced.
     """
-    mixed = mix(documents, documents.columns, **settings)
-    copies = mixed.select("document", F.explode("positions").alias("position"))
+    by_text = F.concat(F.lit("text "), F.xxhash64("text").cast("string"))
+    key = F.coalesce(F.col("doc_id").cast("string"), by_text).alias("key")
+    places = mix(documents.select(key, "doc_id", "source", "text"), ["key"], **settings)
+    places = places.groupBy("document.key").agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    texts = documents.select(key, F.struct("*").alias("document")).dropDuplicates(["key"])
+    copies = texts.join(places.filter(F.size("positions") > 0), "key").select("document", F.explode("positions").alias("position"))
     columns = [F.col("document")[name].alias(name) for name in documents.columns if name != "position"]
     return copies.select(*columns, "position").orderBy("position", "doc_id")
