@@ -1,5 +1,4 @@
 import os
-import random
 
 import numpy as np
 import pytest
@@ -57,6 +56,7 @@ def test_labels_without_both_kinds_add_no_insults(spark, documents):
 
 
 def test_odd_rows(documents):
+    # The insults are made up for this test.
     rows = documents([None, "", "You IDIOT, idiots! trash-talk", "word " * 50_000, "Plain words in a plain text, nothing more."] * 2)
     rows = rows.withColumn("score", F.lit("x"))
     scorer = quality.learn(rows)

@@ -215,7 +215,9 @@ def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> l
                 # A span cut by the window's edge is whole in the next window.
                 whole = (start > 0 or at == 0) and (end < WINDOW or at + WINDOW >= len(texts[i]))
                 if whole and weight >= MIN_PROBABILITY:
-                    proposed[i].append((at + start, at + end, kind, weight))
+                    content = texts[i][at + start : at + end]
+                    start += len(content) - len(content.lstrip())
+                    proposed[i].append((at + start, at + start + len(content.strip()), kind, weight))
     added = []
     for text, spans, candidates in zip(texts, known, proposed):
         fits = [
