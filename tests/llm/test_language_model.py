@@ -56,10 +56,31 @@ def test_base_score_equals_plain_counts_and_model_beats_it(documents, texts, mon
 
 
 def test_probabilities_add_up_to_one():
-    pairs = np.random.default_rng(1).poisson(0.7, (30, 30)).astype(float)
-    pairs[3] = 0
-    assert np.allclose(language_model.interpolated(pairs).sum(1), 1)
-    assert np.allclose(language_model.interpolated(np.zeros((1, 1))), 1)
+    pairs = np.random.default_rng(1).poisson(0.7, (30, 30))
+    pairs = np.minimum(pairs, pairs.T)  # every word is followed as often as it is used
+    pairs[3] = pairs[:, 3] = 0
+    singles, distinct = pairs.sum(0), int((pairs.sum(0) > 0).sum())
+    events = np.array([[b, p, 0.1] for b in range(1, 7) for p in (0, 0.3)])
+    weights = language_model.learnt_weights(events, np.arange(12) + 1, 1 / (distinct + 1), 12)
+    model = language_model.Model(int(pairs.sum()), distinct, 0, weights)
+    for context, followers in zip(singles, pairs):
+        # Word 3 was never seen and stands for all unknown ones.
+        chances = model.chances(followers, np.full(30, context), singles)[(singles > 0) | (np.arange(30) == 3)]
+        assert chances.sum() == pytest.approx(1) and (chances > 0).all()
+    nothing = language_model.learnt_weights(np.zeros((0, 3)), np.zeros(0), 1, 1)
+    assert language_model.Model(0, 0, 0, nothing).weights.sum() == pytest.approx(1)
+
+
+def test_order_of_rare_words_counts(documents):
+    rng = random.Random(4)
+    phrases = [f"first{i} second{i} third{i}" for i in range(2000)]
+    texts = [" ".join(rng.sample(phrases, 40)) for _ in range(500)]
+    known = rng.sample(phrases, 40)
+    turned = [" ".join(reversed(phrase.split())) for phrase in known]
+    rows = documents([*texts, " ".join(known), " ".join(turned)])
+    found = {r.doc_id: r for r in language_model.score_texts(rows, F.col("doc_id") < 500).collect()}
+    assert found[500].base_score == pytest.approx(found[501].base_score)
+    assert found[500].score > found[501].score + 100
 
 
 def test_nothing_to_learn_from_and_repeated_rows(documents):

@@ -1,19 +1,15 @@
 """Score texts with an n-gram model smoothed by deleted interpolation.
 
-The model predicts each token from the one before it. Tokens that make up at
-least one in ``1 / FREQUENT_SHARE`` of the corpus are predicted one by one; the
-others share a class, within which they follow their own frequencies. There
-can be no more than ``1 / FREQUENT_SHARE`` frequent tokens, so their table of
-pairs has a fixed bound and every task can hold it, while the counts of all
-other words stay spread over the cluster.
-
-Pair, single and uniform estimates are mixed with weights that depend on how
-often the context was seen. Expectation-maximisation learns the weights from
-held-out counts: each event is predicted from the counts without itself.
-
-Texts are read once and packed in blocks of token numbers. Each block sends
-its distinct words to the tasks that count them and gets the corpus counts
-back, so a frequent word travels once for each block, not for each use.
+The model predicts each token from the one before it, with the counts of all
+single tokens and all pairs of the texts it learns from. Pair, single and
+uniform estimates are mixed with weights that depend on how often the context
+was seen. Expectation-maximisation learns the weights from held-out counts:
+each event is predicted from the counts without itself.
+
+Texts are read once and packed in blocks of token numbers. Each block sends its
+distinct words and pairs to the tasks that count them and gets the corpus counts
+back, so a frequent pair travels once for each block, not for each use. The
+counts stay spread over the cluster; no task holds all of them.
 """
 
 from __future__ import annotations
@@ -29,21 +25,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.common import record_batch, settled, text_blocks, utf8_texts
-from tickerlake.llm.hashing import word_hashes
+from tickerlake.llm.hashing import BASE, mixed, word_hashes
 
-FREQUENT_SHARE = 1 / 1000
 ADDED = 0.1
+# Words and pairs are counted under keys of 57 bits: a hash, and a last bit that is set for pairs.
+HASH_BITS = 56
 # Stands for the end of a text, and for what comes before its first word.
-END = np.uint64(1)
-BLOCK_BYTES = 8 << 20
+END = np.uint64(0)
+BLOCK_BYTES = 16 << 20
 EM_ROUNDS = 50
+# Estimates that the weights are learnt from are rounded to this part of a power of two.
+STEPS = 8
 
 _BLOCKS = pa.schema(
     [
         ("block", pa.string()),
-        ("part", pa.int32()),
-        ("data", pa.binary()),
-        ("counts", pa.binary()),
+        ("words", pa.binary()),
+        ("numbers", pa.binary()),
         ("tokens", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())),
         ("learnt", pa.list_(pa.bool_())),
@@ -51,25 +49,47 @@ _BLOCKS = pa.schema(
     ]
 )
 _BLOCKS_DDL = (
-    "block string, part int, data binary, counts binary, tokens long,"
+    "block string, words binary, numbers binary, tokens long,"
     " doc_ids array<long>, learnt array<boolean>, lengths array<int>"
 )
+_KEYS = pa.schema([("block", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+_COUNTED = pa.schema(
+    [
+        ("doc_ids", pa.list_(pa.int64())),
+        ("learnt", pa.list_(pa.bool_())),
+        ("lengths", pa.list_(pa.int32())),
+        ("singles", pa.binary()),
+        ("pairs", pa.binary()),
+    ]
+)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compressed by byte planes, as the high bytes of most values are zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _blocks(documents: DataFrame, learn_from: Column, parts: int) -> DataFrame:
-    """Token numbers of each block of texts (part -1), and its words by hash range.
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, packed as their differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
-    A block's token numbers index its sorted distinct words; ``counts`` holds
-    how often the block's texts to learn from use each word.
-    """
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - HASH_BITS) << np.uint64(1)
+
+
+def _blocks(documents: DataFrame, learn_from: Column) -> DataFrame:
+    """Blocks of texts as token numbers, which index the block's sorted distinct words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,161 +97,172 @@ def _blocks(documents: DataFrame, learn_from: Column, parts: int) -> DataFrame:
             learnt = np.array(batch.column(2).to_pylist(), bool)
             for first, last in text_blocks(texts, BLOCK_BYTES):
                 hashes, lengths = word_hashes(texts[first:last])
-                tokens = np.insert(hashes, np.cumsum(lengths), END)
+                words, numbers = np.unique(np.insert(_shortened(hashes), np.cumsum(lengths), END), return_inverse=True)
                 lengths = lengths + 1
-                words, numbers = np.unique(tokens, return_inverse=True)
-                chosen = np.repeat(learnt[first:last], lengths)
-                counts = np.bincount(numbers[chosen], minlength=len(words))
-                name = uuid.uuid4().hex
-                bounds = np.searchsorted((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
-                rows = [
-                    (name, part, _packed(words[a:b]), _packed(counts[a:b]), None, None, None, None)
-                    for part, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-                    if b > a
-                ]
-                rows.append(
-                    (name, -1, _packed(numbers.astype(np.uint32)), None, int(chosen.sum()),
-                     batch.column(0).slice(first, last - first).to_pylist(), learnt[first:last].tolist(), lengths.tolist())
+                row = (
+                    uuid.uuid4().hex, _packed_keys(words), _packed(numbers.astype(np.uint32)),
+                    int(lengths[learnt[first:last]].sum()), batch.column(0).slice(first, last - first).to_pylist(),
+                    learnt[first:last].tolist(), lengths.tolist(),
                 )
-                yield record_batch(_BLOCKS, zip(*rows))
+                yield record_batch(_BLOCKS, zip(row))
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn_from, F.lit(False)))
     return rows.mapInArrow(run, _BLOCKS_DDL)
 
 
-def _count_words(blocks: DataFrame, frequent_from: float) -> DataFrame:
-    """Corpus counts of each block's words, returned in the order the block sent them.
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _after_end(values: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+    """What precedes each token: the value of the token before, or ``end`` at the start of a text."""
+    before = np.r_[values[:0], end, values[:-1]].astype(values.dtype)
+    before[np.cumsum(lengths)[:-1]] = end
+    return before
+
+
+def _block_keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's sorted distinct keys, and the places among them of each token's word and pair."""
+    words, numbers = _unpacked_keys(row["words"]), _unpacked(row["numbers"], np.uint32)
+    before = _after_end(numbers, row["lengths"], 0)  # the end token is the lowest word
+    pairs = _shortened(mixed(words[before] * np.uint64(BASE) + words[numbers])) | np.uint64(1)
+    keys, places = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+    return keys, places[: len(words)][numbers], places[len(words) :]
 
-    A word counted ``frequent_from`` times or more is returned as minus its
-    place (from 1) among the frequent words of its hash range. A row without a
-    block lists those words and the number of distinct words of the range.
+
+def _count_keys(blocks: DataFrame, parts: int) -> DataFrame:
+    """Corpus counts of each block's keys by hash range, in the order of the keys.
+
+    A row without a block holds the number of distinct words of a range.
     """
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys, *places = _block_keys(row)
+            chosen = np.repeat(row["learnt"], row["lengths"])
+            counts = sum(np.bincount(place[chosen], minlength=len(keys)) for place in places)
+            ranges = (keys >> np.uint64(HASH_BITS + 1 - 32)) * np.uint64(parts) >> np.uint64(32)
+            bounds = np.searchsorted(ranges, np.arange(parts + 1, dtype=np.uint64)).tolist()
+            sent = [
+                (row["block"], part, _packed_keys(keys[a:b]), _packed(counts[a:b]))
+                for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))
+                if b > a
+            ]
+            yield record_batch(_KEYS, zip(*sent))
+
     def count(table: pa.Table) -> pa.Table:
-        sent = [_unpacked(data, np.uint64) for data in table["data"].to_pylist()]
-        words, place = np.unique(np.concatenate(sent), return_inverse=True)
+        sent = [_unpacked_keys(data) for data in table["keys"].to_pylist()]
+        keys, place = np.unique(np.concatenate(sent), return_inverse=True)
         uses = np.concatenate([_unpacked(data, np.int64) for data in table["counts"].to_pylist()])
         totals = np.bincount(place, uses).astype(np.int64)
-        frequent = np.flatnonzero(totals >= frequent_from)
-        codes = totals.copy()
-        codes[frequent] = -1 - np.arange(len(frequent))
-        ends = np.cumsum([len(words_sent) for words_sent in sent])[:-1]
-        data = [_packed(codes[part]) for part in np.split(place, ends)]
-        part, n = table["part"][0].as_py(), len(data)
+        ends = np.cumsum([len(keys_sent) for keys_sent in sent])[:-1]
+        n = len(sent)
         return pa.table(
             {
                 "block": pa.array([*table["block"].to_pylist(), None], pa.string()),
-                "part": pa.array([part] * (n + 1), pa.int32()),
-                "data": pa.array([*data, _packed(words[frequent])], pa.binary()),
-                "counts": pa.array([None] * n + [_packed(totals[frequent])], pa.binary()),
-                "distinct": pa.array([None] * n + [int((totals > 0).sum())], pa.int64()),
+                "part": pa.array([table["part"][0].as_py()] * (n + 1), pa.int32()),
+                "counts": pa.array([*(_packed(totals[block]) for block in np.split(place, ends)), None], pa.binary()),
+                "distinct": pa.array([None] * n + [int((totals[keys % 2 == 0] > 0).sum())], pa.int64()),
             }
         )
 
-    ranges = blocks.filter("part >= 0").select("block", "part", "data", "counts")
-    return ranges.groupBy("part").applyInArrow(
-        count, "block string, part int, data binary, counts binary, distinct long"
+    sent = blocks.mapInArrow(send, "block string, part int, keys binary, counts binary")
+    return sent.groupBy("part").applyInArrow(count, "block string, part int, counts binary, distinct long")
+
+
+def _with_counts(blocks: DataFrame, counted: DataFrame) -> DataFrame:
+    """The blocks with the corpus counts of each token's word and pair in place of the tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            _, singles, pairs = _block_keys(row)
+            parts = sorted(row["parts"], key=lambda part: part["part"])
+            counts = np.concatenate([_unpacked(part["counts"], np.int64) for part in parts])
+            yield record_batch(
+                _COUNTED,
+                zip((row["doc_ids"], row["learnt"], row["lengths"], _packed(counts[singles]), _packed(counts[pairs]))),
+            )
+
+    returned = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("parts"))
+    return blocks.join(returned, "block").select("words", "numbers", "doc_ids", "learnt", "lengths", "parts").mapInArrow(
+        run, "doc_ids array<long>, learnt array<boolean>, lengths array<int>, singles binary, pairs binary"
     )
 
 
+def _bucket(contexts: np.ndarray) -> np.ndarray:
+    """Contexts share weights by the power of two of their count; those never seen have bucket 0."""
+    return np.frexp(contexts.astype(float))[1]
+
+
 @dataclass
-class Vocabulary:
-    """Corpus-wide counts; frequent words are numbered by hash range, all others are class ``rare``."""
+class Model:
+    """Size of the texts learnt from, how often texts end, and the weights of each bucket of contexts."""
 
     tokens: int
     distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    first_in_part: dict[int, int]
-
-    @property
-    def rare(self) -> int:
-        return len(self.words)
-
-    @property
-    def end_class(self) -> int:
-        return int(np.flatnonzero(np.r_[self.words == END, True])[0])
-
-    def look_up(self, parts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """Class and corpus count of each distinct word of a block."""
-        classes, counts = [], []
-        for row in sorted(parts, key=lambda row: row["part"]):
-            codes = _unpacked(row["data"], np.int64)
-            known = np.where(codes < 0, self.first_in_part.get(row["part"], 0) - 1 - codes, self.rare)
-            classes.append(known)
-            counts.append(np.where(codes < 0, np.r_[self.counts, 0][known], codes))
-        return np.concatenate(classes), np.concatenate(counts)
-
-
-def interpolated(pairs: np.ndarray) -> np.ndarray:
-    """Probability of each class (column) after each context (row), from counts of pairs.
-
-    Contexts are put in buckets by the power of two of their count. For each
-    bucket, the weights of the pair, single and uniform estimates maximise the
-    likelihood of all events, each taken out of the counts that predict it.
+    ends: int
+    weights: np.ndarray  # bucket; pair, single and uniform estimate
+
+    def chances(self, pairs: np.ndarray, contexts: np.ndarray, singles: np.ndarray) -> np.ndarray:
+        """Probability of tokens from the counts of their pair, context and word.
+
+        All words never seen share one uniform slot.
+        """
+        weights = self.weights[_bucket(contexts)]
+        return (
+            weights[:, 0] * pairs / np.maximum(contexts, 1)
+            + weights[:, 1] * singles / max(self.tokens, 1)
+            + weights[:, 2] / (self.distinct + 1)
+        )
+
+
+def learnt_weights(events: np.ndarray, counts: np.ndarray, uniform: float, buckets: int) -> np.ndarray:
+    """Weights of the pair, single and uniform estimates that maximise the likelihood of the events.
+
+    ``events`` has rows of bucket, pair estimate and single estimate that
+    occurred ``counts`` times. One made-up event for each estimate that a
+    bucket can use keeps its weight above zero.
     """
-    contexts, singles, total = pairs.sum(1), pairs.sum(0), pairs.sum()
-    uniform = 1 / len(pairs)
-    bucket = np.where(contexts > 0, np.log2(np.maximum(contexts, 1)).astype(int) + 1, 0)
-    weights = np.full((bucket.max() + 1, 3), 1 / 3)
-    weights[0] = 0, 0.99, 0.01
-    before, after = np.nonzero(pairs)
-    seen, place = pairs[before, after], bucket[before]
-    estimates = np.stack(
-        [
-            (seen - 1) / np.maximum(contexts[before] - 1, 1),
-            (singles[after] - 1) / max(total - 1, 1),
-            np.full(len(seen), uniform),
-        ],
-        axis=1,
-    )
-    events = np.bincount(place, seen, len(weights))
+    place = events[:, 0].astype(int)
+    estimates = np.column_stack([events[:, 1:], np.full(len(events), uniform)])
+    prior = np.ones((buckets, 3))
+    prior[0, 0] = 0
+    weights = prior / prior.sum(1, keepdims=True)
     for _ in range(EM_ROUNDS):
         share = weights[place] * estimates
-        share *= (seen / share.sum(1))[:, None]
-        for i in range(3):
-            weights[:, i] = np.where(
-                events > 0, np.bincount(place, share[:, i], len(weights)) / np.maximum(events, 1), weights[:, i]
-            )
-    by_context = weights[bucket]
-    single = singles / total if total else np.full(len(pairs), uniform)
-    return (
-        by_context[:, :1] * pairs / np.maximum(contexts, 1)[:, None]
-        + by_context[:, 1:2] * single
-        + by_context[:, 2:] * uniform
-    )
+        share *= (counts / share.sum(1))[:, None]
+        weights = prior + np.stack([np.bincount(place, column, buckets) for column in share.T], axis=1)
+        weights /= weights.sum(1, keepdims=True)
+    return weights
 
 
-def _each_block(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple]:
-    """Row, token classes, contexts and counts of each block."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            classes, counts = vocabulary.look_up(row["parts"])
-            tokens, lengths = _unpacked(row["data"], np.uint32), np.array(row["lengths"])
-            current = classes[tokens]
-            before = np.r_[vocabulary.end_class, current[:-1]]
-            before[np.cumsum(lengths)[:-1]] = vocabulary.end_class
-            yield row, current, before, counts[tokens]
+def _learn(counted: DataFrame, tokens: int, distinct: int, ends: int) -> Model:
+    """Learn the weights from all events, each taken out of the counts that predict it."""
+    schema = pa.schema([("bucket", pa.int32()), ("pair", pa.int32()), ("single", pa.int32()), ("n", pa.int64())])
+    none = -100 * STEPS  # stands for an estimate of zero
 
-
-def _pair_counts(blocks: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each class in the texts to learn from."""
-    size = vocabulary.rare + 1
-    schema = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
+    def steps(estimates: np.ndarray) -> np.ndarray:
+        return np.where(estimates > 0, np.rint(STEPS * np.log2(np.maximum(estimates, 2.0**-99))), none).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(size * size, np.int64)
-        for row, current, before, _ in _each_block(batches, vocabulary):
+        for row in _rows(batches):
             chosen = np.repeat(row["learnt"], row["lengths"])
-            held += np.bincount(before[chosen] * size + current[chosen], minlength=len(held))
-        pairs = np.flatnonzero(held)
-        yield record_batch(schema, [pairs, held[pairs]])
-
-    counted = blocks.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
-    return pairs.reshape(size, size)
+            singles, pairs = _unpacked(row["singles"], np.int64), _unpacked(row["pairs"], np.int64)[chosen] - 1
+            contexts = _after_end(singles, row["lengths"], ends)[chosen] - 1
+            pair, single = steps(pairs / np.maximum(contexts, 1)), steps((singles[chosen] - 1) / max(tokens - 1, 1))
+            codes, n = np.unique((_bucket(contexts) * (1 - none) - pair) * (1 - none) - single, return_counts=True)
+            codes, single = np.divmod(codes, 1 - none)
+            bucket, pair = np.divmod(codes, 1 - none)
+            yield record_batch(schema, [bucket.astype(np.int32), -pair.astype(np.int32), -single.astype(np.int32), n])
+
+    found = counted.mapInArrow(run, "bucket int, pair int, single int, n long").groupBy("bucket", "pair", "single")
+    events = found.agg(F.sum("n").alias("n")).orderBy("bucket", "pair", "single").toArrow()
+    bucket, pair, single, n = (column.to_numpy() for column in events.columns)
+    estimates = [np.where(step > none, 2.0 ** (step / STEPS), 0) for step in (pair, single)]
+    buckets = int(_bucket(np.array([tokens]))[0]) + 1
+    return Model(tokens, distinct, ends, learnt_weights(np.column_stack([bucket, *estimates]), n, 1 / (distinct + 1), buckets))
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -247,28 +278,13 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     tokens are equally unknown. Repeated rows count as often as they occur.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = settled(_blocks(documents, learn_from, parts))
-    texts = blocks.filter("part = -1")
-    total = texts.agg(F.sum("tokens")).first()[0] or 0
-    counted = settled(_count_words(blocks, max(1.0, total * FREQUENT_SHARE)))
-    ranges = counted.filter("block is null").orderBy("part").select("part", "data", "counts", "distinct").collect()
-    words = [_unpacked(r["data"], np.uint64) for r in ranges]
-    vocabulary = Vocabulary(
-        total,
-        sum(r["distinct"] for r in ranges),
-        np.concatenate([*words, np.zeros(0, np.uint64)]),
-        np.concatenate([*(_unpacked(r["counts"], np.int64) for r in ranges), np.zeros(0, np.int64)]),
-        dict(zip((r["part"] for r in ranges), np.cumsum([0, *map(len, words)]).tolist())),
-    )
-    returned = (
-        counted.filter("block is not null").groupBy("block").agg(F.collect_list(F.struct("part", "data")).alias("parts"))
-    )
-    joined = settled(
-        texts.select("block", "data", "doc_ids", "learnt", "lengths").join(returned, "block")
-    )
-    chances = np.log10(interpolated(_pair_counts(joined, vocabulary)))
-    rare_tokens = total - vocabulary.counts.sum()
-    rare_slots = ADDED * (vocabulary.distinct - vocabulary.rare + 1)
+    blocks = settled(_blocks(documents, learn_from))
+    ends = F.sum(F.size(F.filter("learnt", lambda chosen: chosen)))
+    total, texts = (n or 0 for n in blocks.agg(F.sum("tokens"), ends).first())
+    counts = settled(_count_keys(blocks, parts))
+    distinct = counts.agg(F.sum("distinct")).first()[0] or 0
+    counted = settled(_with_counts(blocks, counts.filter("block is not null")))
+    model = _learn(counted, total, distinct, texts)
     schema = pa.schema(
         [
             ("doc_id", pa.int64()), ("learnt", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -277,19 +293,19 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, current, before, counts in _each_block(batches, vocabulary):
+        for row in _rows(batches):
+            singles, pairs = _unpacked(row["singles"], np.int64), _unpacked(row["pairs"], np.int64)
             firsts = np.r_[0, np.cumsum(row["lengths"])[:-1]]
-            base = np.log10((counts + ADDED) / (total + ADDED * (vocabulary.distinct + 1)))
-            inside = np.log10((counts + ADDED) / (rare_tokens + rare_slots))
-            model = chances[before, current] + np.where(current == vocabulary.rare, inside, 0)
-            sums = (np.add.reduceat(values, firsts) for values in ((counts > 0).astype(np.int64), base, model))
+            base = np.log10((singles + ADDED) / (total + ADDED * (distinct + 1)))
+            chances = np.log10(model.chances(pairs, _after_end(singles, row["lengths"], texts), singles))
+            sums = (np.add.reduceat(values, firsts) for values in ((singles > 0).astype(np.int64), base, chances))
             known, base_scores, scores = sums
             yield record_batch(
                 schema,
                 [row["doc_ids"], row["learnt"], np.array(row["lengths"], np.int64), known, [total] * len(firsts), base_scores, scores],
             )
 
-    return joined.mapInArrow(
+    return counted.mapInArrow(
         run,
         "doc_id long, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
