@@ -25,6 +25,16 @@ def test_measures_equal_plain_counts():
         assert np.allclose(row, expected, equal_nan=True)
 
 
+def test_looped_texts_are_poor_at_every_length():
+    # A looped text, made up for this test.
+    looped = ("the same ten words come back in every single line\n" * 3000).split(" ")
+    varied = [f"word{i % 400}" for i in range(20_000)]
+    rule = list(quality.RULES).index("varied")
+    for n in (500, 501, 1200, 20_000):
+        found = quality.votes(quality.measures([" ".join(words[:n]).encode() for words in (looped, varied)]))
+        assert found[:, rule].tolist() == [quality.POOR, quality.GOOD]
+
+
 def test_label_model_finds_the_rules_accuracies():
     rng = np.random.default_rng(1)
     good = rng.random(50_000) < 0.8

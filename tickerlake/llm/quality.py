@@ -45,10 +45,12 @@ RULES = {
     "capitals": (0.4, 0.15),  # share of ASCII letters that are upper case
     "repeats": (0.1, 0.02),  # share of words that equal the word before
     "long_words": (0.3, 0.1),  # share of words over 12 bytes
-    "varied": (0.15, 0.3),  # distinct words per word, in texts of up to 500 words
+    "varied": (0.15, 0.3),  # distinct words per word, within stretches of 500 words
     "words": (5, 20),  # number of words
 }
 LOW_IS_POOR = ("varied", "words")
+# Longer texts use fewer new words, so distinct words are counted afresh in each stretch of this many.
+STRETCH = 500
 
 # Byte classes: other, blank, digit, lower, upper, common punctuation, symbol, beyond ASCII.
 _CLASS = np.zeros(256, np.int64)
@@ -71,8 +73,10 @@ def measures(texts: list[bytes]) -> np.ndarray:
     blank = np.flatnonzero(kinds == 1)
     gaps = np.diff(np.r_[-1, blank]) - 1
     long = np.bincount(text_of[blank[gaps > 12]], minlength=len(texts))
-    order = np.lexsort((hashes, owner))
-    fresh = np.r_[True, (hashes[order][1:] != hashes[order][:-1]) | (owner[order][1:] != owner[order][:-1])][: len(order)]
+    inside = np.arange(len(hashes)) - np.repeat(np.cumsum(words) - words, words)
+    stretch = np.cumsum(inside % STRETCH == 0)
+    order = np.lexsort((hashes, stretch))
+    fresh = np.r_[True, (hashes[order][1:] != hashes[order][:-1]) | (stretch[order][1:] != stretch[order][:-1])][: len(order)]
     distinct = np.bincount(owner[order][fresh], minlength=len(texts))
     with np.errstate(invalid="ignore", divide="ignore"):
         return np.stack(
@@ -81,7 +85,7 @@ def measures(texts: list[bytes]) -> np.ndarray:
                 counts[:, 4] / (counts[:, 3] + counts[:, 4]),
                 np.bincount(owner[same], minlength=len(texts)) / words,
                 long / words,
-                np.where(words <= 500, distinct / words, np.nan),
+                distinct / words,
                 words,
             ],
             axis=1,
