@@ -18,7 +18,7 @@ def test_measures_equal_plain_counts():
             sum(chr(c) in "|#+" for c in text) / len(text) if text else np.nan,
             sum(c.isupper() for c in letters) / len(letters) if letters else np.nan,
             sum(a == b for a, b in zip(words, words[1:])) / n if n else np.nan,
-            sum(len(w) > 12 for w in words) / n if n else np.nan,
+            sum(len(w.decode()) > 12 for w in words) / n if n else np.nan,
             len(set(words)) / n if n else np.nan,
             n,
         ]
@@ -46,6 +46,28 @@ def test_label_model_finds_the_rules_accuracies():
     assert model.chances[:, quality.POOR, quality.POOR] == pytest.approx(accuracy, abs=0.1)
 
 
+def test_label_model_learns_that_a_rule_is_unreliable():
+    rng = np.random.default_rng(1)
+    good = rng.random(50_000) < 0.8
+    faults = [np.where(~good & (rng.random(len(good)) < a), 0, 1) for a in (0.6, 0.7, 0.5)]
+    votes = np.stack([*faults, np.where(rng.random(len(good)) < 0.1, 0, 1)], axis=1)
+    model = quality.LabelModel.estimate(*np.unique(votes, axis=0, return_counts=True))
+    assert np.mean((model.posterior(votes) >= 0.5) == good) > 0.98
+
+
+def test_no_votes_against_clean_texts_of_other_scripts():
+    texts = [
+        "今天天气很好，我们一起去公园散步，看见许多孩子在湖边放风筝。",
+        "昨日は友達と一緒に京都へ行って、古いお寺を見ました。",
+        "วันนี้อากาศดีมาก เราไปเดินเล่นที่สวนสาธารณะด้วยกัน",
+        "Правительство опубликовало подробности нового соглашения между соседними областями.",
+        "Σήμερα περπατήσαμε μαζί στην παραλία και μιλήσαμε για τα ταξίδια μας.",
+    ]
+    measured = quality.measures([text.encode() for text in texts])
+    assert (quality.votes(measured) != quality.POOR).all()
+    assert np.isnan(measured[:3, -1]).all() and (measured[3:, -1] > 5).all()
+
+
 def test_agrees_with_labels_never_shown(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents = spark.read.parquet(f"{folder}/documents.parquet")

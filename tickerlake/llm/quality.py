@@ -29,8 +29,9 @@ from tickerlake.llm.hashing import word_hashes
 SLOTS = 1 << 12
 TRAINING_ROWS = 4000
 EM_ROUNDS = 100
-# Rules look for clear faults: of good documents, no more than this share gets a vote against.
-MAX_FALSE_ALARMS = 0.005
+# Rules look for clear faults, so few good documents should get a vote against. This share is
+# believed as if seen in so many documents for each one at hand; clear evidence overrules it.
+FALSE_ALARMS, BELIEF = 0.005, 3
 POOR, GOOD, ABSTAINS = 0, 1, 2
 
 # Labelled documents in which further insults are looked for, the share of a word's
@@ -44,7 +45,7 @@ RULES = {
     "symbols": (0.04, 0.02),  # share of bytes that are symbols other than common punctuation
     "capitals": (0.4, 0.15),  # share of ASCII letters that are upper case
     "repeats": (0.1, 0.02),  # share of words that equal the word before
-    "long_words": (0.3, 0.1),  # share of words over 12 bytes
+    "long_words": (0.3, 0.1),  # share of words over 12 characters
     "varied": (0.15, 0.3),  # distinct words per word, within stretches of 500 words
     "words": (5, 20),  # number of words
 }
@@ -60,6 +61,21 @@ _CLASS[[c for c in range(33, 127) if not _CLASS[c]]] = 6
 _CLASS[[ord(c) for c in ".,;:'\"?()-"]] = 5
 
 
+# Texts with more than this share of characters from scripts without blanks have no words to measure.
+MAX_UNSPACED = 0.2
+
+
+def _unspaced(joined: np.ndarray) -> np.ndarray:
+    """Where a character of a script written without blanks starts: Chinese, Japanese, Thai, Lao, Tibetan, Burmese, Khmer."""
+    lead, second = joined, np.r_[joined[1:], np.uint8(0)]
+    return (
+        ((lead >= 0xE3) & (lead <= 0xE9))
+        | ((lead == 0xE0) & (second >= 0xB8))
+        | ((lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F)))
+        | ((lead == 0xF0) & (second >= 0xA0) & (second <= 0xB3))
+    )
+
+
 def measures(texts: list[bytes]) -> np.ndarray:
     """The measures of ``RULES`` for each text, in their order; NaN where a text has no basis for one."""
     hashes, words = word_hashes(texts)
@@ -71,22 +87,25 @@ def measures(texts: list[bytes]) -> np.ndarray:
     text_of = np.repeat(np.arange(len(texts)), lengths + 1)
     counts = np.bincount(text_of * 8 + kinds, minlength=8 * len(texts)).reshape(-1, 8)
     blank = np.flatnonzero(kinds == 1)
-    gaps = np.diff(np.r_[-1, blank]) - 1
+    starts = (joined & 0xC0) != 0x80
+    gaps = np.diff(np.r_[0, np.cumsum(starts)[blank]]) - 1
     long = np.bincount(text_of[blank[gaps > 12]], minlength=len(texts))
     inside = np.arange(len(hashes)) - np.repeat(np.cumsum(words) - words, words)
     stretch = np.cumsum(inside % STRETCH == 0)
     order = np.lexsort((hashes, stretch))
     fresh = np.r_[True, (hashes[order][1:] != hashes[order][:-1]) | (stretch[order][1:] != stretch[order][:-1])][: len(order)]
     distinct = np.bincount(owner[order][fresh], minlength=len(texts))
+    written = np.bincount(text_of[starts & (kinds != 1)], minlength=len(texts))
+    unspaced = np.bincount(text_of[_unspaced(joined)], minlength=len(texts)) > MAX_UNSPACED * written
     with np.errstate(invalid="ignore", divide="ignore"):
         return np.stack(
             [
                 counts[:, 6] / lengths,
                 counts[:, 4] / (counts[:, 3] + counts[:, 4]),
                 np.bincount(owner[same], minlength=len(texts)) / words,
-                long / words,
+                np.where(unspaced, np.nan, long / words),
                 distinct / words,
-                words,
+                np.where(unspaced, np.nan, words),
             ],
             axis=1,
         )
@@ -112,7 +131,8 @@ def features(texts: list[bytes], measured: np.ndarray) -> tuple[np.ndarray, np.n
     pairs, counts = np.unique(text_of * SLOTS + runs % SLOTS, return_counts=True)
     rows, slots = np.divmod(pairs, SLOTS)
     values = counts / np.bincount(text_of, minlength=len(texts))[rows]
-    steps = np.floor(np.log2(np.nan_to_num(measured, nan=0) + 2**-10)).astype(np.int64) + 11
+    # Step 0 stands for a measure without a basis.
+    steps = np.nan_to_num(np.floor(np.log2(measured + 2**-10)) + 11, nan=0).astype(np.int64)
     named = (np.arange(measured.shape[1]) * 64 + steps) * 2654435761 % SLOTS
     several = np.repeat(np.arange(len(texts)), measured.shape[1])
     return np.r_[rows, several], np.r_[slots, named.ravel()], np.r_[np.sqrt(values), np.ones(named.size)]
@@ -146,8 +166,11 @@ class LabelModel:
                 [[np.bincount(rule, w, 3) + 1 for w in weights] for rule in patterns.T]
             )
             chances /= chances.sum(-1, keepdims=True)
-            # Faults of different kinds rarely meet; without the limit, all but one kind would pass for good.
-            chances[:, GOOD, POOR] = np.minimum(chances[:, GOOD, POOR], MAX_FALSE_ALARMS)
+            # Faults of different kinds rarely meet; without the belief, all but one kind would pass for good.
+            seen, believed = weights[1].sum(), BELIEF * counts.sum()
+            alarms = (chances[:, GOOD, POOR] * seen + FALSE_ALARMS * believed) / (seen + believed)
+            chances[:, GOOD] *= ((1 - alarms) / (1 - chances[:, GOOD, POOR]))[:, None]
+            chances[:, GOOD, POOR] = alarms
             model = cls(float((weights[1].sum() + 1) / (weights.sum() + 2)), chances)
             good = model.posterior(patterns)
         return model
@@ -281,7 +304,7 @@ def judged(text: Column, scorer: Scorer, insults: np.ndarray | None = None) -> C
         for first, last in text_blocks(texts):
             block = texts[first:last]
             measured = measures(block)
-            scores.append(np.where(measured[:, -1] > 0, scorer.score(block, measured), 0))
+            scores.append(np.where(measured[:, -1] == 0, 0, scorer.score(block, measured)))
             hashes, words = _plain_word_hashes(block)
             owner = np.repeat(np.arange(len(block)), words)
             found.append(np.bincount(owner[np.isin(hashes, wanted)], minlength=len(block)))
