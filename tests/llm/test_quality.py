@@ -73,18 +73,25 @@ def test_agrees_with_labels_never_shown(spark):
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scorer = quality.learn(documents)
-    insults = quality.insult_hashes(documents, labels.filter(F.col("doc_id") % 4 != 0))
+    insults = quality.insult_weights(documents, labels.filter(F.col("doc_id") % 4 != 0))
     held_out = documents.join(labels.filter(F.col("doc_id") % 4 == 0), "doc_id")
     rows = held_out.select("quality", "toxic", quality.judged(F.col("text"), scorer, insults).alias("j")).collect()
     assert np.mean([(r.j.score >= 0.5) == r.quality for r in rows]) >= 0.97
     assert np.mean([(r.j.insults > 0) == r.toxic for r in rows]) >= 0.97
     assert np.mean([r.j.insults > 0 for r in rows if r.toxic]) >= 0.9
+    assert np.mean([(r.j.toxicity >= quality.TOXIC_FROM) == r.toxic for r in rows]) >= 0.97
+    assert np.mean([r.j.toxicity >= quality.TOXIC_FROM for r in rows if r.toxic]) >= 0.9
+    # Long clean texts, made up for this test from clean ones and one harsh word.
+    clean = held_out.filter("toxic = 0 and quality = 1").orderBy("doc_id").limit(400)
+    groups = clean.groupBy((F.col("doc_id") % 10).alias("g")).agg(F.array_join(F.collect_list("text"), " ").alias("text"))
+    long = groups.select(quality.judged(F.concat("text", F.lit(" trash")), scorer, insults).alias("j")).collect()
+    assert all(r.j.insults > 0 and r.j.toxicity < quality.TOXIC_FROM for r in long)
 
 
 def test_labels_without_both_kinds_add_no_insults(spark, documents):
     labels = spark.createDataFrame([(0, 0), (1, None)], "doc_id long, toxic int")
-    listed = quality.insult_hashes(documents(["a", "b"]), labels)
-    assert len(listed) == len(quality.INSULTS) == len(quality.insult_hashes(documents([]), labels.limit(0)))
+    listed = quality.insult_weights(documents(["a", "b"]), labels)
+    assert len(listed) == len(quality.INSULTS) == len(quality.insult_weights(documents([]), labels.limit(0)))
 
 
 def test_odd_rows(documents):
@@ -93,6 +100,6 @@ def test_odd_rows(documents):
     rows = rows.withColumn("score", F.lit("x"))
     scorer = quality.learn(rows)
     found = {r.doc_id: r.j for r in rows.select("doc_id", quality.judged(F.col("text"), scorer).alias("j")).collect()}
-    assert found[0] == found[1] == (0.0, 0) and found[2].insults == 2 and found[4].insults == 0
+    assert found[0] == found[1] == (0.0, 0, 0.0) and found[2].insults == 2 and found[4].insults == 0
     assert found[3].score < 0.5
     assert quality.learn(documents([])).bias == 0 and quality.learn(documents([None])).bias == 0

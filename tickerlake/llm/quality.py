@@ -9,7 +9,9 @@ every document, also where most rules abstain.
 
 Insults are a matter of their own, as an insulting text can be well written.
 They are whole words: a short list, and words that labelled texts show to occur
-almost only in toxic ones, which covers languages that the list does not.
+almost only in toxic ones, which covers languages that the list does not. Each
+weighs as much as the share of its labelled texts that are toxic, and a text's
+toxicity is their weight per word, so one harsh word does not condemn a long text.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ POOR, GOOD, ABSTAINS = 0, 1, 2
 # Labelled documents in which further insults are looked for, the share of a word's
 # documents that must be toxic, and how surprising that must be (log-likelihood ratio).
 LABELLED_ROWS, TOXIC_SHARE, MIN_SURPRISE = 20_000, 0.7, 25.0
+# Toxicity from which a text counts as toxic: about one sure insult in 200 words.
+TOXIC_FROM = 0.005
 # Insults known without labels, matched like all as whole words in any case.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
@@ -253,13 +257,21 @@ def _plain_word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
-def insult_hashes(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> np.ndarray:
-    """Hashes of the listed insults and of those found in documents labelled toxic.
+def _listed_insults() -> dict[int, float]:
+    """Weights of the listed insults as far as no labels are known, by hash."""
+    return dict.fromkeys(word_hashes([word.encode() for word in INSULTS])[0].tolist(), TOXIC_SHARE)
+
+
+def insult_weights(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> dict[int, float]:
+    """Weights of the listed insults and of those found in documents labelled toxic, by hash.
+
+    A weight is the share of the word's labelled documents that are toxic, with
+    ``TOXIC_SHARE`` of one more document added.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is ignored). About
     ``labelled_rows`` of its rows are read, drawn by a hash of their ids.
     """
-    listed = word_hashes([word.encode() for word in INSULTS])[0]
+    listed = _listed_insults()
     labels = labels.filter(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     rows, toxic = labels.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == rows:
@@ -280,37 +292,47 @@ def insult_hashes(documents: DataFrame, labels: DataFrame, labelled_rows: int =
                 yield record_batch(schema, [pairs[1][fresh], toxic[pairs[0][fresh]]])
 
     used = sample.select("text", "toxic").mapInArrow(run, "word long, toxic int").groupBy("word")
-    often = used.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).filter(F.col("toxic") >= TOXIC_SHARE * F.col("n"))
     # Rarer words cannot reach the surprise asked for, so few rows are left to collect.
     rate = toxic / rows
-    found = often.filter(F.col("n") >= MIN_SURPRISE / (2 * -np.log(rate))).toArrow()
-    k, n = found["toxic"].to_numpy(), found["n"].to_numpy()
+    often = (F.col("toxic") >= TOXIC_SHARE * F.col("n")) & (F.col("n") >= MIN_SURPRISE / (2 * -np.log(rate)))
+    is_listed = F.col("word").isin(np.array(list(listed), np.uint64).view(np.int64).tolist())
+    found = used.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).filter(often | is_listed).toArrow()
+    words, k, n = found["word"].to_numpy().view(np.uint64), found["toxic"].to_numpy(), found["n"].to_numpy()
     clean = n - k
-    surprise = 2 * (k * np.log(k / (n * rate)) + clean * np.log(np.maximum(clean, 1) / (n * (1 - rate))))
-    return np.union1d(listed, found["word"].to_numpy()[surprise >= MIN_SURPRISE].view(np.uint64))
+    surprise = 2 * (k * np.log(np.maximum(k, 1) / (n * rate)) + clean * np.log(np.maximum(clean, 1) / (n * (1 - rate))))
+    chosen = (surprise >= MIN_SURPRISE) | np.isin(words, np.array(list(listed), np.uint64))
+    return listed | dict(zip(words[chosen].tolist(), ((k + TOXIC_SHARE) / (n + 1))[chosen].tolist()))
 
 
-def judged(text: Column, scorer: Scorer, insults: np.ndarray | None = None) -> Column:
-    """A struct of ``score`` (probability of good quality) and ``insults`` (how many words are insults).
+def judged(text: Column, scorer: Scorer, insults: dict[int, float] | None = None) -> Column:
+    """A struct of ``score`` (probability of good quality), ``insults`` (how many words are insults) and ``toxicity``.
 
-    ``insults`` are hashes from ``insult_hashes``; without them, the listed
-    words count. Null counts as an empty text; texts without words score zero.
+    ``insults`` are weights from ``insult_weights``; without them, the listed
+    words count. Toxicity is the insults' weight per word of the text. Null counts as an empty text; texts without words score zero.
     """
-    wanted = word_hashes([word.encode() for word in INSULTS])[0] if insults is None else insults
+    pairs = sorted((_listed_insults() if insults is None else insults).items())
+    wanted, weights = np.array([word for word, _ in pairs], np.uint64), np.array([weight for _, weight in pairs])
 
-    @F.arrow_udf("struct<score: double, insults: long>")
+    @F.arrow_udf("struct<score: double, insults: long, toxicity: double>")
     def judge(column: pa.Array) -> pa.Array:
-        texts, scores, found = utf8_texts(column), [], []
+        texts, scores, found, toxicity = utf8_texts(column), [], [], []
         for first, last in text_blocks(texts):
             block = texts[first:last]
             measured = measures(block)
             scores.append(np.where(measured[:, -1] == 0, 0, scorer.score(block, measured)))
             hashes, words = _plain_word_hashes(block)
             owner = np.repeat(np.arange(len(block)), words)
-            found.append(np.bincount(owner[np.isin(hashes, wanted)], minlength=len(block)))
+            insulting = np.isin(hashes, wanted)
+            weight = weights[np.searchsorted(wanted, hashes[insulting])]
+            found.append(np.bincount(owner[insulting], minlength=len(block)))
+            toxicity.append(np.bincount(owner[insulting], weight, len(block)) / np.maximum(words, 1))
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([*scores, []])), pa.array(np.concatenate([*found, []]).astype(np.int64))],
-            names=["score", "insults"],
+            [
+                pa.array(np.concatenate([*scores, []])),
+                pa.array(np.concatenate([*found, []]).astype(np.int64)),
+                pa.array(np.concatenate([*toxicity, []])),
+            ],
+            names=["score", "insults", "toxicity"],
         )
 
     return judge(text)

@@ -59,12 +59,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score of every document, and whether to keep it: well written and without insults."""
+    """Quality score of every document, and whether to keep it: well written and not toxic."""
     documents = read_table(spark, folder, "documents")
-    insults = quality.insult_hashes(documents, read_table(spark, folder, "labels"))
+    insults = quality.insult_weights(documents, read_table(spark, folder, "labels"))
     found = documents.select("doc_id", quality.judged(F.col("text"), quality.learn(documents), insults).alias("found"))
-    keep = (F.col("found.score") >= 0.5) & (F.col("found.insults") == 0)
-    return found.select("doc_id", "found.score", "found.insults", keep.alias("keep"))
+    keep = (F.col("found.score") >= 0.5) & (F.col("found.toxicity") < quality.TOXIC_FROM)
+    return found.select("doc_id", "found.score", "found.insults", "found.toxicity", keep.alias("keep"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
