@@ -91,6 +91,22 @@ def test_held_out_examples(tagger):
     assert right >= 0.9 * sum(s[0] > 0 for f in found for s in f)
 
 
+def test_long_spans_are_found_at_every_offset():
+    class Digits:
+        """Takes every run of digits and dashes for a phone number."""
+
+        def decode(self, windows):
+            inside = np.isin(windows, personal_data.symbols("0-", 2))
+            first = inside & ~np.pad(inside, ((0, 0), (1, 0)))[:, :-1]
+            return np.where(first, 7, np.where(inside, 8, 0)), np.ones(windows.shape)
+
+    for gap in (3, 8, 25):
+        number = ("-" * gap).join("2025550143")  # made up for this test
+        for offset in range(90):
+            text = "x" * offset + " " + number + " " + "x" * 200
+            assert personal_data.tagged_spans([text], [[]], Digits()) == [[(offset + 1, offset + 1 + len(number), 3)]]
+
+
 def test_spans_apart_have_the_highest_weight():
     spans = [(0, 5, 0, 0.9), (4, 8, 1, 1.0), (8, 12, 2, 0.9), (7, 9, 3, 0.95), (0, 5, 0, 0.9)]
     assert personal_data.best_apart(spans) == [(4, 8, 1), (8, 12, 2)]

@@ -2,8 +2,8 @@
 
 Fixed rules find the usual forms. A character tagger (see ``sequence_tagger``)
 adds other written forms, such as phone numbers without a country code. It
-reads overlapping windows around digits and @ signs that no rule has claimed;
-where windows disagree, the set of spans that do not overlap with the highest
+reads overlapping windows around digits and @ signs that no rule has claimed,
+and longer ones where a span does not fit; where windows disagree, the set of spans that do not overlap with the highest
 total probability is kept for the whole text. Every span it adds must hold as
 many digits as its kind needs and pass the kind's checksum or ranges.
 """
@@ -38,6 +38,8 @@ WINDOWS_AT_ONCE = 1024
 MIN_PROBABILITY = 0.9
 # Made-up examples that the tagger learns from, and passes over them.
 EXAMPLES, EPOCHS = 6000, 6
+# No card or phone number has more digits, and no address more characters.
+MOST_DIGITS, LONGEST_EMAIL = 19, 320
 
 Span = tuple[int, int, int]  # start, end (exclusive), number of the kind
 
@@ -193,6 +195,13 @@ def best_apart(spans: list[tuple[int, int, int, float]]) -> list[Span]:
     return chosen[::-1]
 
 
+def _may_go_on(kind: int, text: str) -> bool:
+    """Whether a span that starts or ends with this piece can still be valid."""
+    if KINDS[kind] == "email":
+        return len(text) <= LONGEST_EMAIL
+    return len(re.findall("[0-9]", text)) <= MOST_DIGITS
+
+
 def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger adds to the known ones of each text."""
     places = []
@@ -207,17 +216,35 @@ def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> l
                 windows |= {match.start() // STRIDE, max(0, match.start() // STRIDE - 1)}
         places += [(i, window * STRIDE) for window in sorted(windows)]
     proposed: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
-    for first in range(0, len(places), WINDOWS_AT_ONCE):
-        block = places[first : first + WINDOWS_AT_ONCE]
-        tags, chances = tagger.decode(np.stack([symbols(texts[i][at : at + WINDOW], WINDOW) for i, at in block]))
-        for (i, at), row, chance in zip(block, tags, chances):
-            for start, end, kind, weight in _window_spans(row, chance):
-                # A span cut by the window's edge is whole in the next window.
-                whole = (start > 0 or at == 0) and (end < WINDOW or at + WINDOW >= len(texts[i]))
-                if whole and weight >= MIN_PROBABILITY:
+    length = WINDOW
+    while places:
+        whole, cut = set(), []
+        at_once = max(1, WINDOWS_AT_ONCE * WINDOW // length)
+        for first in range(0, len(places), at_once):
+            block = places[first : first + at_once]
+            tags, chances = tagger.decode(np.stack([symbols(texts[i][at : at + length], length) for i, at in block]))
+            for (i, at), row, chance in zip(block, tags, chances):
+                for start, end, kind, weight in _window_spans(row, chance):
                     content = texts[i][at + start : at + end]
-                    start += len(content) - len(content.lstrip())
-                    proposed[i].append((at + start, at + start + len(content.strip()), kind, weight))
+                    edges = [at] * (start == 0 and at > 0) + [at + length] * (end == length and at + length < len(texts[i]))
+                    if edges:
+                        cut.append((i, at + start, at + end, kind, edges))
+                        continue
+                    whole |= {(i, place, kind) for place in range(at + start, at + end)}
+                    if weight >= MIN_PROBABILITY:
+                        start += len(content) - len(content.lstrip())
+                        proposed[i].append((at + start, at + start + len(content.strip()), kind, weight))
+        # A span cut by a window's edge is whole in the next window, or else in one twice as long around the edge.
+        places = sorted(
+            {
+                (i, window * length)
+                for i, start, end, kind, edges in cut
+                if not {(i, start, kind), (i, end - 1, kind)} <= whole and _may_go_on(kind, texts[i][start:end])
+                for edge in edges
+                for window in (edge // length, max(0, edge // length - 1))
+            }
+        )
+        length *= 2
     added = []
     for text, spans, candidates in zip(texts, known, proposed):
         fits = [
