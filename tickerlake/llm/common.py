@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 # Text handed to one numpy pass at a time, so that temporary arrays stay small
@@ -55,3 +57,14 @@ def record_batch(schema: pa.Schema, columns: Iterable) -> pa.RecordBatch:
         ],
         schema=schema,
     )
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed by byte planes, as the high bytes of most values are zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

@@ -20,11 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.common import record_batch, settled, text_blocks, utf8_texts
+from tickerlake.llm.common import packed, record_batch, settled, text_blocks, unpacked, utf8_texts
 from tickerlake.llm.hashing import BASE, mixed, word_hashes
 
 ADDED = 0.1
@@ -64,24 +63,13 @@ _COUNTED = pa.schema(
 )
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Compressed by byte planes, as the high bytes of most values are zero."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def _packed_keys(keys: np.ndarray) -> bytes:
     """Sorted keys, packed as their differences."""
-    return _packed(np.diff(keys, prepend=np.uint64(0)))
+    return packed(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpacked_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
 def _shortened(hashes: np.ndarray) -> np.ndarray:
@@ -96,11 +84,13 @@ def _blocks(documents: DataFrame, learn_from: Column) -> DataFrame:
             texts = [text.lower() for text in utf8_texts(batch.column(1))]
             learnt = np.array(batch.column(2).to_pylist(), bool)
             for first, last in text_blocks(texts, BLOCK_BYTES):
-                hashes, lengths = word_hashes(texts[first:last])
+                # Hashing takes some forty times the text's memory, so a block is hashed piece by piece.
+                pieces = [word_hashes(texts[first + a : first + b]) for a, b in text_blocks(texts[first:last])]
+                hashes, lengths = map(np.concatenate, zip(*pieces))
                 words, numbers = np.unique(np.insert(_shortened(hashes), np.cumsum(lengths), END), return_inverse=True)
                 lengths = lengths + 1
                 row = (
-                    uuid.uuid4().hex, _packed_keys(words), _packed(numbers.astype(np.uint32)),
+                    uuid.uuid4().hex, _packed_keys(words), packed(numbers.astype(np.uint32)),
                     int(lengths[learnt[first:last]].sum()), batch.column(0).slice(first, last - first).to_pylist(),
                     learnt[first:last].tolist(), lengths.tolist(),
                 )
@@ -125,7 +115,7 @@ def _after_end(values: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
 
 def _block_keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's sorted distinct keys, and the places among them of each token's word and pair."""
-    words, numbers = _unpacked_keys(row["words"]), _unpacked(row["numbers"], np.uint32)
+    words, numbers = _unpacked_keys(row["words"]), unpacked(row["numbers"], np.uint32)
     before = _after_end(numbers, row["lengths"], 0)  # the end token is the lowest word
     pairs = _shortened(mixed(words[before] * np.uint64(BASE) + words[numbers])) | np.uint64(1)
     keys, places = np.unique(np.concatenate([words, pairs]), return_inverse=True)
@@ -146,7 +136,7 @@ def _count_keys(blocks: DataFrame, parts: int) -> DataFrame:
             ranges = (keys >> np.uint64(HASH_BITS + 1 - 32)) * np.uint64(parts) >> np.uint64(32)
             bounds = np.searchsorted(ranges, np.arange(parts + 1, dtype=np.uint64)).tolist()
             sent = [
-                (row["block"], part, _packed_keys(keys[a:b]), _packed(counts[a:b]))
+                (row["block"], part, _packed_keys(keys[a:b]), packed(counts[a:b]))
                 for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))
                 if b > a
             ]
@@ -155,7 +145,7 @@ def _count_keys(blocks: DataFrame, parts: int) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         sent = [_unpacked_keys(data) for data in table["keys"].to_pylist()]
         keys, place = np.unique(np.concatenate(sent), return_inverse=True)
-        uses = np.concatenate([_unpacked(data, np.int64) for data in table["counts"].to_pylist()])
+        uses = np.concatenate([unpacked(data, np.int64) for data in table["counts"].to_pylist()])
         totals = np.bincount(place, uses).astype(np.int64)
         ends = np.cumsum([len(keys_sent) for keys_sent in sent])[:-1]
         n = len(sent)
@@ -163,7 +153,7 @@ def _count_keys(blocks: DataFrame, parts: int) -> DataFrame:
             {
                 "block": pa.array([*table["block"].to_pylist(), None], pa.string()),
                 "part": pa.array([table["part"][0].as_py()] * (n + 1), pa.int32()),
-                "counts": pa.array([*(_packed(totals[block]) for block in np.split(place, ends)), None], pa.binary()),
+                "counts": pa.array([*(packed(totals[block]) for block in np.split(place, ends)), None], pa.binary()),
                 "distinct": pa.array([None] * n + [int((totals[keys % 2 == 0] > 0).sum())], pa.int64()),
             }
         )
@@ -179,10 +169,10 @@ def _with_counts(blocks: DataFrame, counted: DataFrame) -> DataFrame:
         for row in _rows(batches):
             _, singles, pairs = _block_keys(row)
             parts = sorted(row["parts"], key=lambda part: part["part"])
-            counts = np.concatenate([_unpacked(part["counts"], np.int64) for part in parts])
+            counts = np.concatenate([unpacked(part["counts"], np.int64) for part in parts])
             yield record_batch(
                 _COUNTED,
-                zip((row["doc_ids"], row["learnt"], row["lengths"], _packed(counts[singles]), _packed(counts[pairs]))),
+                zip((row["doc_ids"], row["learnt"], row["lengths"], packed(counts[singles]), packed(counts[pairs]))),
             )
 
     returned = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("parts"))
@@ -249,7 +239,7 @@ def _learn(counted: DataFrame, tokens: int, distinct: int, ends: int) -> Model:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chosen = np.repeat(row["learnt"], row["lengths"])
-            singles, pairs = _unpacked(row["singles"], np.int64), _unpacked(row["pairs"], np.int64)[chosen] - 1
+            singles, pairs = unpacked(row["singles"], np.int64), unpacked(row["pairs"], np.int64)[chosen] - 1
             contexts = _after_end(singles, row["lengths"], ends)[chosen] - 1
             pair, single = steps(pairs / np.maximum(contexts, 1)), steps((singles[chosen] - 1) / max(tokens - 1, 1))
             codes, n = np.unique((_bucket(contexts) * (1 - none) - pair) * (1 - none) - single, return_counts=True)
@@ -294,7 +284,7 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            singles, pairs = _unpacked(row["singles"], np.int64), _unpacked(row["pairs"], np.int64)
+            singles, pairs = unpacked(row["singles"], np.int64), unpacked(row["pairs"], np.int64)
             firsts = np.r_[0, np.cumsum(row["lengths"])[:-1]]
             base = np.log10((singles + ADDED) / (total + ADDED * (distinct + 1)))
             chances = np.log10(model.chances(pairs, _after_end(singles, row["lengths"], texts), singles))

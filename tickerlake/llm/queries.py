@@ -1,15 +1,18 @@
 """The corpus operators applied to the tables of a corpus folder.
 
 Every function takes ``(spark, folder)`` and returns one result for the whole
-table, with the parameters used in production.
+table, with the parameters used in production. Tokenizer files are read from the
+folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import byte_repeats, decontaminate, language, language_model, mixing, nearest, personal_data, quality, simhash, word_repeats
+from tickerlake.llm import alignment, byte_repeats, decontaminate, language, language_model, mixing, nearest, personal_data, quality, simhash, token_counts, word_repeats
 from tickerlake.llm.common import read_table
 
 
@@ -125,3 +128,19 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     found = word_repeats.without_repeats(read_table(spark, folder, "documents"), words=20)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, run: total + run["last"] - run["first"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.aligned(read_table(spark, folder, "documents"), *files, digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, and whether it exceeds a context of 1024."""
+    count = token_counts.token_count(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count.alias("n_tokens")
+    )
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
