@@ -26,7 +26,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -76,23 +76,40 @@ class Groups:
         )
 
 
+def lined_up(
+    a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray, bounds: np.ndarray
+) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Groups and links of tokens, given their ids and last bytes, in stretches that end at ``bounds``.
+
+    Returns the text of each stretch's groups, their number, and all links with the number in each stretch.
+    """
+    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    # Wherever a token ends, the two tokens that reach that byte share it; no two links end at the same byte.
+    ends = np.union1d(ends_a, ends_b)
+    links = a[np.searchsorted(ends_a, ends)] << SHIFT | b[np.searchsorted(ends_b, ends)]
+    # Ids are written group by group, those of the first kind before the others.
+    groups = [np.searchsorted(cuts, at) for at in (ends_a, ends_b)]
+    order = np.argsort(np.concatenate([groups[0] * 2, groups[1] * 2 + 1]), kind="stable")
+    after = np.concatenate([np.where(cuts[groups[0]] == ends_a, 1, 0), np.where(cuts[groups[1]] == ends_b, 2, 0)])
+    ids, known = np.unique((np.concatenate([a, b]) * 3 + after)[order], return_inverse=True)
+    written = [f"{i // 3}{',|;'[i % 3]}" for i in ids.tolist()]
+    text = "".join(map(written.__getitem__, known.tolist()))
+    letters = np.r_[0, np.cumsum(np.array([len(word) for word in written], np.int64)[known])]
+    n_tokens = np.searchsorted(ends_a, bounds, "right") + np.searchsorted(ends_b, bounds, "right")
+    stops = letters[n_tokens].tolist()
+    texts = [text[start : stop - 1] for start, stop in zip([0, *stops], stops)]
+    n_groups, n_links = (np.diff(np.searchsorted(at, bounds, "right"), prepend=0) for at in (cuts, ends))
+    return texts, n_groups, links, n_links
+
+
 def grouped(a: Tokens, b: Tokens) -> Groups:
     """The groups of tokens that start and end together."""
-    texts, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-    end_a, end_b = (tokens[0][1] if tokens else 0 for tokens in (a, b))
-    while i < len(a):
-        links.append(a[i][0] << SHIFT | b[j][0])
-        order = end_a - end_b
-        if order <= 0:
-            i += 1
-            end_a += a[i][1] if i < len(a) else 0
-        if order >= 0:
-            j += 1
-            end_b += b[j][1] if j < len(b) else 0
-        if order == 0:
-            texts.append(",".join(str(t) for t, _ in a[first_a:i]) + "|" + ",".join(str(t) for t, _ in b[first_b:j]))
-            first_a, first_b = i, j
-    return Groups(len(a), len(b), len(texts), ";".join(texts), np.array(links, np.int64))
+    if not a:
+        return Groups()
+    (ids_a, sizes_a), (ids_b, sizes_b) = (np.array(tokens, np.int64).T for tokens in (a, b))
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    (text,), (n_groups,), links, _ = lined_up(ids_a, ends_a, ids_b, ends_b, ends_a[-1:])
+    return Groups(len(a), len(b), int(n_groups), text, links)
 
 
 @dataclass
@@ -141,54 +158,79 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         # A byte-level vocabulary writes each byte as one character.
-        names = pa.array([self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())])
-        self.lengths_a = [len(name) for name in names.to_pylist()]
+        self.lengths_a = [len(self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.lengths_b = list(map(len, self.bytes_b))
         self.blank = self.b.piece_to_id("\u2581")
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.texts: list[str | None] = []  # None for words that a tokenizer changes
-        self.counts: tuple[list[int], ...] = ([], [], [])
-        self.links: list[np.ndarray] = []
+        # Of each word: its tokens of both kinds, groups and links, and where its links end among all.
+        self.counts = np.zeros((0, 5), np.int64)
+        self.links = np.zeros(0, np.int64)
         self.held = 0
 
-    def tokens(self, words: list[str]) -> Iterator[tuple[Tokens, Tokens] | None]:
-        """Both tokenizers' tokens of each word; None if their bytes are not the word's."""
-        found_a = self.a.encode_batch_fast(words, add_special_tokens=False)
+    def _ids(self, words: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Both tokenizers' ids of each word; None if their bytes are not the word's."""
+        found_a = [found.ids for found in self.a.encode_batch_fast(words, add_special_tokens=False)]
         # The second tokenizer puts the first blank before a word itself, but not before an empty one.
-        found_b = self.b.encode([word[1:] for word in words], num_threads=1)
-        for word, a, b in zip(words, found_a, found_b):
-            a, b, data = a.ids, b or [self.blank], word.encode()
-            sizes = [self.lengths_a[t] for t in a]
-            pieces = [self.bytes_b[t] for t in b]
-            exact = sum(sizes) == len(data) and b"".join(pieces) == data
-            yield (list(zip(a, sizes)), list(zip(b, map(len, pieces)))) if exact else None
-
-    def whole(self, words: list[str]) -> Groups | None:
-        """The groups of consecutive words; None if a tokenizer changes one of them."""
+        found_b = [ids or [self.blank] for ids in self.b.encode([word[1:] for word in words], num_threads=1)]
+
+        def same(a: Iterable[int], b: Iterable[int], text: str) -> bool:
+            data = text.encode()
+            return b"".join(map(self.bytes_b.__getitem__, b)) == data and sum(map(self.lengths_a.__getitem__, a)) == len(data)
+
+        if same(chain(*found_a), chain(*found_b), "".join(words)):
+            return zip(found_a, found_b)
+        return ((a, b) if same(a, b, word) else None for a, b, word in zip(found_a, found_b, words))
+
+    def tokens(self, word: str) -> tuple[Tokens, Tokens] | None:
+        """Both tokenizers' tokens of a word with their lengths; None if their bytes are not the word's."""
+        (ids,) = self._ids([word])
+        return ids and tuple([(t, lengths[t]) for t in found] for found, lengths in zip(ids, (self.lengths_a, self.lengths_b)))
+
+    def _learn(self, words: list[str]) -> None:
+        found = list(self._ids(words))
+        exact = [ids for ids in found if ids]
+        counts = np.zeros((len(words), 5), np.int64)
+        if exact:
+            sizes = np.array([(len(a), len(b)) for a, b in exact])
+            a, b = (np.fromiter(chain(*ids), np.int64) for ids in zip(*exact))
+            ends_a, ends_b = np.cumsum(np.array(self.lengths_a)[a]), np.cumsum(np.array(self.lengths_b)[b])
+            texts, n_groups, links, n_links = lined_up(a, ends_a, b, ends_b, ends_a[np.cumsum(sizes[:, 0]) - 1])
+            counts[[ids is not None for ids in found]] = np.column_stack([sizes, n_groups, n_links, len(self.links) + np.cumsum(n_links)])
+            self.links = np.concatenate([self.links, links])
+            rest = iter(texts)
+        self.numbers.update(zip(words, range(len(self.texts), len(self.texts) + len(words))))
+        self.texts += [next(rest) if ids else None for ids in found]
+        self.counts = np.concatenate([self.counts, counts])
+        self.held += sum(map(len, words))
+
+    def known(self, texts: Iterable[list[str]]) -> None:
+        """Work out the words of several texts together."""
         if self.held > CACHED_BYTES:
             self._forget()
-        new = list({word for word in words if word not in self.numbers})
-        for word, tokens in zip(new, self.tokens(new) if new else ()):
-            groups = grouped(*tokens) if tokens else Groups()
-            self.numbers[word] = len(self.texts)
-            self.texts.append(groups.text if tokens else None)
-            self.links.append(groups.links)
-            for counts, count in zip(self.counts, (groups.n_a, groups.n_b, groups.n_groups)):
-                counts.append(count)
-            self.held += len(word)
+        if new := list({word for words in texts for word in words if word not in self.numbers}):
+            self._learn(new)
+
+    def whole(self, words: list[str]) -> Groups | None:
+        """The groups of consecutive known words; None if a tokenizer changes one of them."""
         numbers = [self.numbers[word] for word in words]
         texts = [self.texts[number] for number in numbers]
         if None in texts:
             return None
-        totals = [sum(map(counts.__getitem__, numbers)) for counts in self.counts]
-        return Groups(*totals, ";".join(texts), np.concatenate([self.links[number] for number in numbers]))
+        counts = self.counts[numbers]
+        n_a, n_b, n_groups, n_links, _ = counts.sum(0).tolist()
+        # The places of each word's links, one word after another.
+        before = np.cumsum(counts[:, 3])
+        places = np.arange(n_links) + np.repeat(counts[:, 4] - before, counts[:, 3])
+        return Groups(n_a, n_b, n_groups, ";".join(texts), self.links[places])
 
     def fragment(self, text: bytes, low: int, high: int) -> Fragment:
         """The fragment of bytes ``low`` to ``high`` of a text that starts and ends with whole words."""
@@ -199,14 +241,16 @@ class Aligner:
         nothing: tuple[Tokens, Tokens] = ([], [])
         parts = []
         # A border cuts at most one word at either end; those between are closed.
-        for inside, run in groupby(touched, lambda i: low <= spans[i][0] and spans[i][1] <= high):
-            places = list(run)
+        for inside, run_places in groupby(touched, lambda i: low <= spans[i][0] and spans[i][1] <= high):
+            places = list(run_places)
             if inside:
-                closed = self.whole([words[i] for i in places])
+                run = [words[i] for i in places]
+                self.known([run])
+                closed = self.whole(run)
                 parts.append(Fragment(nothing, closed or Groups(), nothing, closed is not None))
                 continue
             for i in places:
-                (tokens,) = self.tokens([words[i]])
+                tokens = self.tokens(words[i])
                 cut = part_of_word(*(tokens or nothing), max(low - spans[i][0], 0), high - spans[i][0])
                 parts.append(replace(cut, exact=tokens is not None))
         return reduce(Fragment.__add__, parts)
@@ -312,7 +356,12 @@ def _short_blocks(documents: DataFrame, model_a: str, model_b: bytes, digest: bo
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), utf8_texts(batch.column(1))
             for first, last in text_blocks(texts, BLOCK_BYTES):
-                groups = (aligner.whole(WORD.findall(" " + text.decode("utf-8", "replace"))) if text else None for text in texts[first:last])
+                groups = []
+                # Words are looked up for some texts at a time, which keeps few of them in memory.
+                for a, b in text_blocks(texts[first:last], BLOCK_BYTES // 8):
+                    words = [WORD.findall(" " + text.decode("utf-8", "replace")) if text else None for text in texts[first + a : first + b]]
+                    aligner.known(filter(None, words))
+                    groups += [found and aligner.whole(found) for found in words]
                 yield _block(zip(ids[first:last], groups), digest)
 
     return documents.mapInArrow(run, _BLOCKS_DDL)
