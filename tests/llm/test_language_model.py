@@ -88,3 +88,11 @@ def test_nothing_to_learn_from_and_repeated_rows(documents):
     found = language_model.score_texts(rows, F.lit(None)).collect()
     assert len(found) == 3 and all(r.train_tokens == 0 and r.n_known == 0 for r in found)
     assert language_model.score_texts(documents([]), F.lit(True)).count() == 0
+
+
+def test_texts_hashed_in_pieces_give_the_same_words():
+    texts = [b"", b"one", b" two  words ", b"many words\tin\n a long text " * 50, b"x" * 300]
+    whole, lengths = word_hashes(texts)
+    for size in (1, 7, 100, 10_000):
+        hashes, found = language_model._hashed(texts, size)
+        assert (hashes == whole).all() and (found == lengths).all()

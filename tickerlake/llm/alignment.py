@@ -43,9 +43,11 @@ RANGE_BYTES = 128 << 10
 CUT_WORD_BYTES = 1 << 10
 # Fragments joined by one task at a time.
 FAN = 16
-# Text in one block, and text of the words that a worker remembers.
-BLOCK_BYTES = 8 << 20
-CACHED_BYTES = 8 << 20
+# Text in one block, text whose words are looked up together, and text of the words that a
+# worker remembers, which take some forty times as much memory.
+BLOCK_BYTES = 4 << 20
+LOOKED_UP_BYTES = 1 << 19
+CACHED_BYTES = 2 << 20
 # Distinct links that one task counts at a time.
 COUNTED_LINKS = 4_000_000
 # Links are numbered by both ids, the second one in the lower bits.
@@ -232,6 +234,13 @@ class Aligner:
         places = np.arange(n_links) + np.repeat(counts[:, 4] - before, counts[:, 3])
         return Groups(n_a, n_b, n_groups, ";".join(texts), self.links[places])
 
+    def aligned(self, texts: list[bytes]) -> Iterator[Groups | None]:
+        """The groups of each text; None without a text or if a tokenizer changes it."""
+        for first, last in text_blocks(texts, LOOKED_UP_BYTES):
+            words = [WORD.findall(" " + text.decode("utf-8", "replace")) if text else [] for text in texts[first:last]]
+            self.known(words)
+            yield from (self.whole(found) if found else None for found in words)
+
     def fragment(self, text: bytes, low: int, high: int) -> Fragment:
         """The fragment of bytes ``low`` to ``high`` of a text that starts and ends with whole words."""
         words = WORD.findall(text.decode("utf-8", "replace"))
@@ -356,13 +365,7 @@ def _short_blocks(documents: DataFrame, model_a: str, model_b: bytes, digest: bo
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), utf8_texts(batch.column(1))
             for first, last in text_blocks(texts, BLOCK_BYTES):
-                groups = []
-                # Words are looked up for some texts at a time, which keeps few of them in memory.
-                for a, b in text_blocks(texts[first:last], BLOCK_BYTES // 8):
-                    words = [WORD.findall(" " + text.decode("utf-8", "replace")) if text else None for text in texts[first + a : first + b]]
-                    aligner.known(filter(None, words))
-                    groups += [found and aligner.whole(found) for found in words]
-                yield _block(zip(ids[first:last], groups), digest)
+                yield _block(zip(ids[first:last], aligner.aligned(texts[first:last])), digest)
 
     return documents.mapInArrow(run, _BLOCKS_DDL)
 

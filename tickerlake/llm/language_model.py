@@ -14,6 +14,8 @@ counts stay spread over the cluster; no task holds all of them.
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +34,10 @@ HASH_BITS = 56
 # Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0)
 BLOCK_BYTES = 16 << 20
+HASHED_BYTES = 2 << 20
+# Hash ranges are as many as the tokens need, so that one range takes the same memory for any input.
+RANGE_TOKENS = 4_000_000
+WHITE = re.compile(rb"[\t-\r ]")
 EM_ROUNDS = 50
 # Estimates that the weights are learnt from are rounded to this part of a power of two.
 STEPS = 8
@@ -76,6 +82,27 @@ def _shortened(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - HASH_BITS) << np.uint64(1)
 
 
+def _pieces(text: bytes, size: int) -> Iterator[bytes]:
+    """A text in pieces of about ``size`` bytes, cut at white space."""
+    first = 0
+    while len(text) - first > size and (white := WHITE.search(text, first + size)):
+        yield text[first : white.start()]
+        first = white.start()
+    yield text[first:]
+
+
+def _hashed(texts: list[bytes], size: int = HASHED_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and the number of words of each text.
+
+    Hashing takes some forty times the memory of what is hashed at once, so blocks and long texts go piece by piece.
+    """
+    pieces = [(i, piece) for i, text in enumerate(texts) for piece in _pieces(text, size)]
+    data = [piece for _, piece in pieces]
+    hashes, counts = zip(*(word_hashes(data[a:b]) for a, b in text_blocks(data, size)))
+    lengths = np.bincount([i for i, _ in pieces], np.concatenate(counts), len(texts))
+    return np.concatenate(hashes), lengths.astype(np.int64)
+
+
 def _blocks(documents: DataFrame, learn_from: Column) -> DataFrame:
     """Blocks of texts as token numbers, which index the block's sorted distinct words."""
 
@@ -84,9 +111,7 @@ def _blocks(documents: DataFrame, learn_from: Column) -> DataFrame:
             texts = [text.lower() for text in utf8_texts(batch.column(1))]
             learnt = np.array(batch.column(2).to_pylist(), bool)
             for first, last in text_blocks(texts, BLOCK_BYTES):
-                # Hashing takes some forty times the text's memory, so a block is hashed piece by piece.
-                pieces = [word_hashes(texts[first + a : first + b]) for a, b in text_blocks(texts[first:last])]
-                hashes, lengths = map(np.concatenate, zip(*pieces))
+                hashes, lengths = _hashed(texts[first:last])
                 words, numbers = np.unique(np.insert(_shortened(hashes), np.cumsum(lengths), END), return_inverse=True)
                 lengths = lengths + 1
                 row = (
@@ -267,11 +292,11 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     Null texts count as empty: one end token. With nothing to learn from, all
     tokens are equally unknown. Repeated rows count as often as they occur.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = settled(_blocks(documents, learn_from))
     ends = F.sum(F.size(F.filter("learnt", lambda chosen: chosen)))
-    total, texts = (n or 0 for n in blocks.agg(F.sum("tokens"), ends).first())
-    counts = settled(_count_keys(blocks, parts))
+    every = F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length))
+    total, texts, tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), ends, every).first())
+    counts = settled(_count_keys(blocks, max(1, math.ceil(tokens / RANGE_TOKENS))))
     distinct = counts.agg(F.sum("distinct")).first()[0] or 0
     counted = settled(_with_counts(blocks, counts.filter("block is not null")))
     model = _learn(counted, total, distinct, texts)
