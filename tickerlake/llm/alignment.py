@@ -25,7 +25,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import chain, groupby
 
 import numpy as np
@@ -46,8 +46,8 @@ FAN = 16
 # Text in one block, text whose words are looked up together, and text of the words that a
 # worker remembers, which take some forty times as much memory.
 BLOCK_BYTES = 4 << 20
-LOOKED_UP_BYTES = 1 << 19
-CACHED_BYTES = 2 << 20
+LOOKED_UP_BYTES = 1 << 20
+CACHED_BYTES = 3 << 20
 # Distinct links that one task counts at a time.
 COUNTED_LINKS = 4_000_000
 # Links are numbered by both ids, the second one in the lower bits.
@@ -265,6 +265,12 @@ class Aligner:
         return reduce(Fragment.__add__, parts)
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(model_a: str, model_b: bytes) -> Aligner:
+    """One aligner for all tasks of a worker, with the words it has met."""
+    return Aligner(model_a, model_b)
+
+
 def ranges(text: bytes, size: int) -> Iterator[tuple[bytes, int, int]]:
     """Ranges of about ``size`` bytes: the words that each touches, and its first and last byte in them.
 
@@ -361,7 +367,7 @@ def _block(documents: Iterable[tuple[int | None, Groups | None]], digest: bool)
 
 def _short_blocks(documents: DataFrame, model_a: str, model_b: bytes, digest: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(model_a, model_b)
+        aligner = worker_aligner(model_a, model_b)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), utf8_texts(batch.column(1))
             for first, last in text_blocks(texts, BLOCK_BYTES):
@@ -381,7 +387,7 @@ def _long_blocks(documents: DataFrame, model_a: str, model_b: bytes, digest: boo
                     yield record_batch(parts, zip((row, place, doc_id, *part)))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(model_a, model_b)
+        aligner = worker_aligner(model_a, model_b)
         for batch in batches:
             for part in batch.to_pylist():
                 fragment = aligner.fragment(part["text"], part["low"], part["high"])
