@@ -15,6 +15,7 @@ from tickerlake.functions.expressions import (
     sentiment_label,
     sentiment_score,
 )
+from tickerlake.operators.asof import newest_within
 from tickerlake.operators.merge import key_range, merge_by_key
 from tickerlake.operators.ranking import top_k, top_per_key
 from tickerlake.operators.textmatch import pattern_mentions
@@ -128,6 +129,35 @@ def coin_news(
     )
 
 
+def news_price_reaction(wh: Warehouse) -> DataFrame:
+    """How the price of each mentioned coin moved in the 24 hours after an article.
+
+    An article counts from its earliest ``published_on``, with the sentiment of
+    its latest delivery. ``price_before`` is the newest price of the 24 hours up
+    to then, ``price_after`` that of the 24 hours after.
+    """
+    articles = wh.news.groupBy("news_id").agg(
+        F.min("published_on").alias("published_on"),
+        F.max_by(sentiment_score(F.col("sentiment")), F.struct("ingested_at", "sentiment")).cast("int").alias("sentiment_score"),
+    )
+    mentions = news_coin_mentions(wh).select("coin_id", "news_id")
+    dated = mentions.join(articles.filter(F.col("published_on").isNotNull()), "news_id")
+    prices = wh.coin_metrics.filter(F.col("price_usd") > 0).select("coin_id", F.col("api_timestamp").alias("at"), "price_usd")
+    # Both prices are the newest one at some moment: that of the article, and a day later.
+    moments = dated.withColumn("days", F.explode(F.array(F.lit(0), F.lit(1))))
+    moments = moments.withColumn("at", F.col("published_on") + F.make_dt_interval("days"))
+    found = newest_within(moments, prices, "coin_id", "price_usd")
+
+    def price(days: int):
+        return F.max(F.when(F.col("days") == days, F.col("price_usd")))
+
+    reactions = found.groupBy("coin_id", "news_id", "published_on", "sentiment_score").agg(
+        price(0).alias("price_before"), price(1).alias("price_after")
+    )
+    change = (F.col("price_after") - F.col("price_before")) / F.col("price_before") * 100
+    return reactions.withColumn("change_pct", change)
+
+
 def news_item_violations(wh: Warehouse) -> DataFrame:
     """Deliveries that cannot be served: required fields missing, named in order."""
     news = wh.news
@@ -231,6 +261,28 @@ FROM ranked WHERE rn <= {COIN_NEWS_N}
 ORDER BY coin_id, published_on DESC NULLS FIRST, news_id DESC
 """
 
+NEWS_PRICE_REACTION_SQL = _MATCHES_SQL + f""",
+articles AS (
+  SELECT news_id, min(published_on) AS published_on,
+    CAST(arg_max({_SCORE_SQL}, (ingested_at, coalesce(sentiment, ''))) AS INTEGER) AS sentiment_score
+  FROM fact_news GROUP BY news_id
+), pairs AS (
+  SELECT DISTINCT coin_id, news_id FROM hits WHERE t_hit OR k_hit
+), prices AS (
+  SELECT coin_id, api_timestamp AS at, max(price_usd) AS price
+  FROM fact_coin_metrics WHERE price_usd > 0 AND api_timestamp IS NOT NULL GROUP BY ALL
+), reactions AS (
+  SELECT p.coin_id, p.news_id, a.published_on, a.sentiment_score,
+    arg_max(s.price, s.at) FILTER (s.at <= a.published_on) AS price_before,
+    arg_max(s.price, s.at) FILTER (s.at > a.published_on) AS price_after
+  FROM pairs p JOIN articles a USING (news_id)
+  LEFT JOIN prices s ON s.coin_id = p.coin_id
+    AND s.at > a.published_on - INTERVAL 24 HOURS AND s.at <= a.published_on + INTERVAL 24 HOURS
+  WHERE a.published_on IS NOT NULL GROUP BY ALL
+)
+SELECT *, (price_after - price_before) / price_before * 100 AS change_pct FROM reactions
+"""
+
 NEWS_ITEM_VIOLATIONS_SQL = """
 SELECT news_id, ingested_at,
   concat_ws(',', CASE WHEN title IS NULL THEN 'title' END,
