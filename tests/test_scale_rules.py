@@ -32,7 +32,7 @@ def test_no_match_is_lost_among_thousands_of_patterns(spark, folder):
     spark.range(4000).select("id", F.format_string("news of q%05dz today", "id").alias("title")).write.parquet(f"{folder}/texts")
     for _ in range(3):
         coins = spark.read.parquet(f"{folder}/coins").distinct()
-        pairs = pattern_mentions(spark.read.parquet(f"{folder}/texts"), ["title"], coins)
+        pairs = pattern_mentions(spark.read.parquet(f"{folder}/texts"), ["title"], coins, text_key="id")
         assert pairs.select("id").distinct().count() == 4000
 
 
