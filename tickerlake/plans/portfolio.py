@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.merge import append_new_keys, stored_rows
@@ -125,6 +125,76 @@ def portfolio_summary(wh: Warehouse, user_id: int | None = None) -> DataFrame:
     return per_user.withColumn("profit_pct", percent).orderBy("user_id")
 
 
+# Days whose prices and values travel together in one row.
+DAYS_TOGETHER = 16
+
+
+def _carried_closes(closes: DataFrame, first: int, last: int) -> DataFrame:
+    """The newest close of each coin on every day from ``first`` to ``last``, in stretches of days.
+
+    ``closes`` has ``coin_id``, ``day`` and ``close``, one row for each coin and
+    day. A close is valid until the day before the next one, so it fills its part
+    of the stretches it reaches into, and no row is made for a single day.
+    """
+    following = Window.partitionBy("coin_id").orderBy("day")
+    until = F.coalesce(F.lead("day").over(following) - 1, F.lit(last))
+    valid = closes.withColumn("until", F.least(until, F.lit(last))).withColumn("day", F.greatest("day", F.lit(first)))
+    stretches = F.sequence(F.floor(F.col("day") / DAYS_TOGETHER), F.floor(F.col("until") / DAYS_TOGETHER))
+    reached = valid.filter("day <= until").withColumn("stretch", F.explode(stretches))
+
+    def on(place: int) -> Column:
+        day = F.col("stretch") * DAYS_TOGETHER + place
+        return F.max(F.when(day.between(F.col("day"), F.col("until")), F.col("close")))
+
+    return reached.groupBy("coin_id", "stretch").agg(F.array(*map(on, range(DAYS_TOGETHER))).alias("closes"))
+
+
+def portfolio_value_history(
+    wh: Warehouse, user_id: int | None = None, start_date: str | dt.date | None = None, end_date: str | dt.date | None = None
+) -> DataFrame:
+    """The value of each user's present holdings on every day from ``start_date`` to ``end_date``.
+
+    By default from the first to the last day with a bar. A holding counts with
+    its coin's newest close up to that day; ``unpriced`` is the number of the
+    user's holdings without a quantity or such a close. Days come from the calendar.
+    """
+    days = wh.dates.select("date_id", "full_date", F.unix_date("full_date").alias("day"))
+    bars = wh.price_history.join(F.broadcast(days), "date_id")
+    bounds = [None if date is None else dt.date.fromisoformat(str(date)).toordinal() - dt.date(1970, 1, 1).toordinal() for date in (start_date, end_date)]
+    if None in bounds:
+        reached = bars.agg(F.min("day"), F.max("day")).first()
+        bounds = [given if given is not None else found for given, found in zip(bounds, reached)]
+    first, last = (0, -1) if None in bounds else bounds
+    calendar = days.filter(F.col("day").between(first, last)).select("full_date", "day").distinct()
+    stretch = F.floor(F.col("day") / DAYS_TOGETHER).alias("stretch")
+    calendar = calendar.groupBy(stretch).agg(F.collect_list(F.struct("full_date", (F.col("day") % DAYS_TOGETHER).alias("place"))).alias("days"))
+
+    holdings = wh.portfolio if user_id is None else wh.portfolio.filter(F.col("user_id") == user_id)
+    # A user's holdings of one coin share its price, so they are added up first.
+    amounts = holdings.groupBy("user_id", "coin_id").agg(F.sum("quantity").alias("quantity"), F.count("quantity").alias("counted"))
+    closes = bars.filter(F.col("close").isNotNull()).groupBy("coin_id", "day").agg(F.max("close").alias("close"))
+    priced = amounts.filter("counted > 0").join(_carried_closes(closes, first, last), "coin_id")
+    # Every user has a row in every stretch, also without any price.
+    users = holdings.groupBy("user_id").agg(F.count("*").alias("holdings"))
+    every = users.withColumn("stretch", F.explode(F.sequence(F.lit(first // DAYS_TOGETHER).cast("long"), F.lit(last // DAYS_TOGETHER).cast("long"))))
+    rows = priced.select("user_id", "stretch", "quantity", "counted", "closes").unionByName(every, allowMissingColumns=True)
+
+    def on(place: int) -> Column:
+        close = F.get("closes", F.lit(place))
+        return F.struct(
+            F.sum(F.col("quantity") * close).alias("market_value"),
+            F.coalesce(F.sum(F.when(close.isNotNull(), F.col("counted"))), F.lit(0)).alias("priced"),
+        )
+
+    values = rows.groupBy("user_id", "stretch").agg(F.max("holdings").alias("holdings"), F.array(*map(on, range(DAYS_TOGETHER))).alias("values"))
+    dated = values.join(F.broadcast(calendar), "stretch").select("user_id", "holdings", "values", F.inline("days"))
+    value = F.get("values", F.col("place"))
+    return dated.select(
+        "user_id", F.col("full_date").alias("date"), value.market_value.alias("market_value"),
+        (F.col("holdings") - value.priced).alias("unpriced"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above; ``{as_of}`` is the timestamp literal.
 APPEND_HOLDINGS_SQL_TEMPLATE = """
 WITH coins AS (SELECT DISTINCT coin_id FROM fact_coin_metrics),
@@ -145,6 +215,21 @@ SELECT id, user_id, coin_id, quantity, avg_cost,
 FROM single WHERE rn = 1
 """
 
+PORTFOLIO_VALUE_HISTORY_SQL = """
+WITH bars AS (
+  SELECT coin_id, full_date, max(close) AS close FROM fact_price_history JOIN dim_dates USING (date_id) GROUP BY ALL
+), days AS (
+  SELECT full_date AS date FROM dim_dates
+  WHERE full_date BETWEEN (SELECT min(full_date) FROM bars) AND (SELECT max(full_date) FROM bars)
+), valued AS (
+  SELECT p.user_id, d.date, p.quantity * b.close AS value
+  FROM portfolio p CROSS JOIN days d
+  ASOF LEFT JOIN (SELECT * FROM bars WHERE close IS NOT NULL) b ON b.coin_id = p.coin_id AND b.full_date <= d.date
+)
+SELECT user_id, date, sum(value) AS market_value, count(*) - count(value) AS unpriced
+FROM valued GROUP BY user_id, date
+"""
+
 HOLDING_REJECTS_SQL = """
 WITH coins AS (SELECT DISTINCT coin_id FROM fact_coin_metrics),
 ids AS (SELECT DISTINCT id FROM portfolio)
