@@ -127,3 +127,16 @@ def test_columns_and_redaction(documents, tagger):
     assert got[3] == ("write to <email> or <phone>!", 28)
     assert got[4][0] == "host <ip>, version 3." and got[5][0] == "é <card>"
     assert personal_data.redacted(documents([]), tagger).count() == 0
+
+
+def test_training_reads_labels_of_whole_texts(monkeypatch):
+    seen = []
+    monkeypatch.setattr(Tagger, "train", lambda self, windows, tags, epochs, seed: seen.append((windows, tags)))
+    text = "word " * 60 + "jo @ mail.example" + " word" * 20
+    start = text.index("jo @")
+    personal_data.learn([(text, [(start, start + 17, 0)]), ("short", [])])
+    windows, tags = seen[0]
+    assert len(windows) == len(tags) > 5
+    # The span is whole in a window, and every window but the first few of the long text is new.
+    assert max((row > 0).sum() for row in tags) == 17
+    assert len({row.tobytes() for row in windows}) > 3

@@ -139,10 +139,16 @@ def made_up_examples(count: int, seed: int) -> list[tuple[str, list[Span]]]:
             text += piece + pick([" ", " ", " ", ", ", ".\n", "### ", "!! ", " | "])
         # Start anywhere, so that windows cut spans as they do in long texts.
         cut = int(rng.integers(0, 30)) * int(rng.integers(0, 2))
-        examples.append((text[cut:], [(max(0, a - cut), b - cut, kind) for a, b, kind in spans if b > cut]))
+        examples.append(_window_of(text, spans, cut))
     return examples
 
 
+def _window_of(text: str, spans: list[Span], start: int) -> tuple[str, list[Span]]:
+    """The window of a text that begins at ``start``, with what it holds of each span."""
+    inside = [(max(0, a - start), min(b - start, WINDOW), kind) for a, b, kind in spans if a < start + WINDOW and b > start]
+    return text[start : start + WINDOW], inside
+
+
 def _tags(spans: list[Span]) -> np.ndarray:
     """Tag numbers: zero outside, then a first and an inner tag for each kind."""
     tags = np.zeros(WINDOW, np.int64)
@@ -153,10 +159,16 @@ def _tags(spans: list[Span]) -> np.ndarray:
 
 
 def learn(examples: list[tuple[str, list[Span]]], epochs: int = EPOCHS, seed: int = 1) -> Tagger:
-    """Train a tagger on texts with labelled spans; only the first window of a text is read."""
+    """Train a tagger on texts with labelled spans, in overlapping windows that cover each text."""
     tagger = Tagger.new(1 + 2 * len(KINDS), seed)
-    windows = np.stack([symbols(text, WINDOW) for text, _ in examples])
-    tagger.train(windows, np.stack([_tags(spans) for _, spans in examples]), epochs, seed)
+    cut = [
+        _window_of(text, spans, start)
+        for text, spans in examples
+        for start in range(0, max(len(text) - WINDOW, 0) + STRIDE, STRIDE)
+        if start == 0 or start + WINDOW - STRIDE < len(text)
+    ]
+    windows = np.stack([symbols(text, WINDOW) for text, _ in cut])
+    tagger.train(windows, np.stack([_tags(spans) for _, spans in cut]), epochs, seed)
     return tagger
 
 
