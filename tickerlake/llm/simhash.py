@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.common import record_batch, settled, utf8_texts
-from tickerlake.llm.components import component_labels, local_components
+from tickerlake.llm.components import local_components
+from tickerlake.operators.components import component_labels
 
 SEED = 42
 # Node pairs expanded in one numpy pass.
