@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.plans import market, news, portfolio, prices, quality, rankings, refresh
+from tickerlake.plans import indicators, market, news, percentiles, portfolio, prices, quality, rankings, refresh, stories
 from tickerlake.session import output_path
 from tickerlake.sources import export, storage
 from tickerlake.sources.warehouse import Warehouse
@@ -130,6 +130,14 @@ def news_coin_mentions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return news.news_coin_mentions(_wh(spark, warehouse_dir))
 
 
+def news_price_reaction(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return news.news_price_reaction(_wh(spark, warehouse_dir))
+
+
+def news_stories(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return stories.news_stories(_wh(spark, warehouse_dir))
+
+
 def news_item_violations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return news.quarantine_news(
         _wh(spark, warehouse_dir),
@@ -192,6 +200,16 @@ def coin_detail(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return prices.coin_detail(_wh(spark, warehouse_dir))
 
 
+def technical_indicators(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return indicators.technical_indicators(_wh(spark, warehouse_dir))
+
+
+def price_percentiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Summarise all snapshots by day and answer for the whole history from the stored summaries."""
+    table = _out(spark, warehouse_dir, "price_summaries")
+    return percentiles.price_percentiles(percentiles.store_price_summaries(_wh(spark, warehouse_dir), table))
+
+
 def price_history_gaps(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return prices.price_history_gaps(_wh(spark, warehouse_dir))
 
@@ -244,6 +262,10 @@ def holding_rejects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return portfolio.holding_rejects(_wh(spark, warehouse_dir))
 
 
+def portfolio_value_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return portfolio.portfolio_value_history(_wh(spark, warehouse_dir))
+
+
 def portfolio_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return portfolio.portfolio_summary(_wh(spark, warehouse_dir))
 
