@@ -61,13 +61,29 @@ def test_odd_texts(documents, model):
     assert [found[i].lang for i in range(3)] == ["und"] * 3
     assert found[3].lang in model.languages and found[4].lang == "en"
     assert found[4].spans[0].end == 799_999
-    kept = language.without_undetermined(rows, model)
+    kept = language.in_some_language(rows, model)
     assert kept.columns == rows.columns and {r.doc_id for r in kept.select("doc_id").collect()} == {3, 4, 5}
-    assert language.without_undetermined(documents([]), model).count() == 0
+    assert language.in_some_language(documents([]), model).count() == 0
 
 
 def test_nothing_to_learn_from(documents):
     model = language.learn(documents([None]))
     rows = documents(["some text", "...", None])
     assert {r.f.lang for r in rows.select(language.identified(F.col("text"), model).alias("f")).collect()} == {"und"}
-    assert [r.doc_id for r in language.without_undetermined(rows, model).collect()] == [0]
+    assert [r.doc_id for r in language.in_some_language(rows, model).collect()] == [0]
+
+
+def test_random_letters_and_symbols_go_and_missing_languages_are_named(spark, documents):
+    rng = random.Random(6)
+    english = "the weather in spring is often mild and the days are getting longer so people like to walk outside again ".split()
+    german = "das wetter ist im frühling oft mild und die tage werden länger darum gehen viele menschen wieder gern spazieren ".split()
+    prose = [(" ".join(rng.choices(words, k=60)), lang) for words, lang in ((english, "en"), (german, "de")) for _ in range(40)]
+    rows = [(i, text, lang if i % 4 else None, "a", None) for i, (text, lang) in enumerate(prose)]
+    # Made up for this test: letters and signs in no language, and a script that no labelled text uses.
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30)), "#!? 12 %% " * 20, None, ""]
+    kept = ["Погода весной часто бывает мягкой, и люди снова гуляют на улице.", "short one"]
+    rows += [(100 + i, text, None, "a", None) for i, text in enumerate(noise)] + [(200 + i, text, "xx", "a", None) for i, text in enumerate(kept)]
+    docs = documents(rows).withColumn("found", F.lit(1))
+    left = language.in_some_language(docs, language.learn(docs.filter("doc_id < 100")))
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.lang for r in left.collect()} == {i: lang for i, (_, lang) in enumerate(prose)} | {200: "xx", 201: "xx"}

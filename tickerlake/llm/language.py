@@ -28,6 +28,11 @@ SWITCH_PENALTY = 12.0
 # A language uses a script that at least this share of its letters is from.
 SCRIPT_SHARE = 0.01
 
+# Texts with fewer letters are too short to tell a language from random letters.
+JUDGED_LETTERS = 50
+# How far a text may lie from the usual text of its language towards random letters.
+TOWARDS_RANDOM = 2 / 3
+
 # Unicode ranges of scripts, by first code point; letters before the first are Latin too.
 SCRIPT_STARTS = {
     0x0041: "Latin", 0x0370: "Greek", 0x0400: "Cyrillic", 0x0530: "Armenian", 0x0590: "Hebrew",
@@ -126,6 +131,34 @@ class LanguageModel:
             state[:n] = came_from[at, state[:n]]
         return labels
 
+    def least_fit(self) -> np.ndarray:
+        """The mean log-probability of its letters that a text of each language should reach."""
+        usual = (np.exp(self.scores) * self.scores).sum(axis=0)
+        scripts, rng = _script_of_letter(), np.random.default_rng(1)
+        least = np.full(len(self.languages), -np.inf)
+        for i, used in enumerate(self.uses_script.T):
+            fits = []
+            for script in np.flatnonzero(used):
+                # Lower-case letters, the first of a script being the most common ones.
+                letters = [c for c in map(chr, np.flatnonzero(scripts == script + 1)) if c == c.lower()][:26]
+                words = Words.of([" ".join("".join(rng.choice(letters, 6)) for _ in range(2000))])
+                fits.append(self.scores[words.grams, i].mean())
+            if fits:
+                least[i] = usual[i] + TOWARDS_RANDOM * (max(fits) - usual[i])
+        return least
+
+    def fitting(self, texts: list[str], least: np.ndarray) -> np.ndarray:
+        """False for texts of random letters: those that fit none of the languages using their script."""
+        words = Words.of(texts)
+        if not len(words.text):
+            return np.ones(len(texts), bool)
+        length = np.diff(np.r_[words.first_letter, len(words.grams)])
+        known = self.uses_script[words.script].any(axis=1)
+        letters, sums = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
+        np.add.at(letters, words.text, np.where(known, length, 0))
+        np.add.at(sums, words.text[known], np.add.reduceat(self.scores[words.grams], words.first_letter, axis=0)[known])
+        return (letters < JUDGED_LETTERS) | (sums >= least * letters[:, None]).any(axis=1)
+
     def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray, list[list[dict]]]:
         """Language, share of letters in it, and labelled spans of each text."""
         names, shares = [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -214,7 +247,27 @@ def identified(text: Column, model: LanguageModel) -> Column:
     return identify(text)
 
 
-def without_undetermined(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with a passage in some language, with their columns unchanged."""
-    rows = documents.select(F.struct("*").alias("document"))
-    return rows.filter(F.size(identified(F.col("document.text"), model)["spans"]) > 0).select("document.*")
+def in_some_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents written in some language; a missing ``lang`` is filled in.
+
+    Texts without letters go, and so do those of at least ``JUDGED_LETTERS``
+    letters that are as improbable as random ones in every known language. Texts
+    in a script that no known language uses stay, as they cannot be judged.
+    """
+    least = model.least_fit()
+
+    @F.arrow_udf("string")
+    def language(column: pa.Array) -> pa.Array:
+        texts, found = [text or "" for text in column.to_pylist()], []
+        for first, last in text_blocks(texts):
+            names, _, spans = model.identify(texts[first:last])
+            fits = model.fitting(texts[first:last], least)
+            found += [name if held and fit else None for name, held, fit in zip(names, spans, fits)]
+        return pa.array(found, pa.string())
+
+    rows = documents.select(F.struct("*").alias("document"), language("text").alias("found")).filter("found is not null")
+    columns = [
+        F.coalesce("document.lang", "found").alias("lang") if name == "lang" else F.col("document")[name].alias(name)
+        for name in documents.columns
+    ]
+    return rows.select(*columns)
