@@ -16,8 +16,8 @@ from tickerlake.session import output_path
 
 
 def in_some_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not text in any language, judged by those with a known one."""
-    return language.without_undetermined(docs, language.learn(docs))
+    """Drop documents that are not text in any language, judged by those with a known one, and name missing languages."""
+    return language.in_some_language(docs, language.learn(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
