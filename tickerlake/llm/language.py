@@ -154,9 +154,11 @@ class LanguageModel:
             return np.ones(len(texts), bool)
         length = np.diff(np.r_[words.first_letter, len(words.grams)])
         known = self.uses_script[words.script].any(axis=1)
+        scores = np.add.reduceat(self.scores[words.grams], words.first_letter, axis=0)
+        firsts = np.flatnonzero(np.r_[True, np.diff(words.text) > 0])
         letters, sums = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
-        np.add.at(letters, words.text, np.where(known, length, 0))
-        np.add.at(sums, words.text[known], np.add.reduceat(self.scores[words.grams], words.first_letter, axis=0)[known])
+        letters[words.text[firsts]] = np.add.reduceat(np.where(known, length, 0), firsts)
+        sums[words.text[firsts]] = np.add.reduceat(np.where(known[:, None], scores, 0), firsts, axis=0)
         return (letters < JUDGED_LETTERS) | (sums >= least * letters[:, None]).any(axis=1)
 
     def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray, list[list[dict]]]:
@@ -265,7 +267,9 @@ def in_some_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             found += [name if held and fit else None for name, held, fit in zip(names, spans, fits)]
         return pa.array(found, pa.string())
 
-    rows = documents.select(F.struct("*").alias("document"), language("text").alias("found")).filter("found is not null")
+    # Spark would work out a deterministic function twice: for the filter and for the column.
+    found = language.asNondeterministic()("text").alias("found")
+    rows = documents.select(F.struct("*").alias("document"), found).filter("found is not null")
     columns = [
         F.coalesce("document.lang", "found").alias("lang") if name == "lang" else F.col("document")[name].alias(name)
         for name in documents.columns
