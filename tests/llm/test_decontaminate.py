@@ -52,13 +52,20 @@ def test_equals_brute_force(spark, documents):
 
 
 def test_split_benchmark_gives_the_same(spark, documents, monkeypatch):
-    items = table(spark, [(i, f"item number {i} with words {i * 7}") for i in range(30)])
-    texts = documents([f"text; item number {i} with words {i * 7}, end" for i in range(0, 40, 3)])
-    whole = decontaminate.benchmark_passages(texts, items).select("document.doc_id", "found.n_hit", "found.item_ids")
+    # Neighbouring items, so that hits of different parts overlap and touch; copies and texts without words.
+    items = [(i, f"item number {i} with words {i * 7}") for i in range(30)] + [(None, "item number"), (40, None)]
+    texts = [f"Text; item number {i} with words {i * 7}, item number {i + 1} end" for i in range(0, 40, 3)]
+    documents = documents([*texts, texts[2], texts[2], None, "", "?", "nothing", " ".join(texts) * 200])
+    whole = decontaminate.benchmark_passages(documents, table(spark, items)).select("document.doc_id", "found")
     expected = sorted(map(str, whole.collect()))
+    held = []
+    scanner = decontaminate.item_windows
+    monkeypatch.setattr(decontaminate, "item_windows", lambda part, n: held.append(len(part)) or scanner(part, n))
     monkeypatch.setattr(decontaminate, "MAX_ITEM_BYTES", 300)
-    parts = decontaminate.benchmark_passages(texts, items).select("document.doc_id", "found.n_hit", "found.item_ids")
+    parts = decontaminate.benchmark_passages(documents, table(spark, items)).select("document.doc_id", "found")
     assert sorted(map(str, parts.collect())) == expected
+    # Each part is read on its own, and together they hold every item once.
+    assert len(held) > 2 and sum(held) == len(items) and max(held) < len(items)
 
 
 def test_clean_documents_stay_unchanged(spark, documents):

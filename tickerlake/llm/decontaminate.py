@@ -8,14 +8,16 @@ mapped back to offsets in the original text.
 
 The automaton is sent to all executors, so its size is bounded: a benchmark of
 more than ``MAX_ITEM_BYTES`` is split, and the documents are scanned once for
-each part.
+each part. Hits are stored part by part, so neither the Spark driver nor a task
+ever holds more than one part; only a single item is never split.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.common import utf8_texts
+from tickerlake.llm.common import settled, utf8_texts
 
 WINDOW_WORDS = 13
 # Item text in one automaton, which takes roughly a hundred times as much memory.
@@ -35,10 +37,8 @@ _NORMAL = bytes(
     for c in range(256)
 )
 
-_FOUND = (
-    "struct<n_words: long, hits: array<struct<first: long, last: long>>, item_ids: array<string>,"
-    " spans: array<struct<start: long, end: long>>>"
-)
+_RUNS = "array<struct<first: long, last: long>>"
+_FOUND = "struct<n_words: long, n_hit: long, item_ids: array<string>, spans: array<struct<start: long, end: long>>>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -78,15 +78,21 @@ class Scanner:
             return len(words), [], set()
         blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
         ends = np.searchsorted(blanks, [at for at, _ in found]).tolist()
-        runs: list[tuple[int, int]] = []
-        for first, last in sorted((end - n, end) for end, (_, (n, _)) in zip(ends, found)):
-            if runs and first <= runs[-1][1]:
-                runs[-1] = (runs[-1][0], max(runs[-1][1], last))
-            else:
-                runs.append((first, last))
+        runs = merged((end - n, end) for end, (_, (n, _)) in zip(ends, found))
         return len(words), runs, set().union(*(ids for _, (_, ids) in found))
 
 
+def merged(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of words in order, those that touch or overlap joined."""
+    joined: list[tuple[int, int]] = []
+    for first, last in sorted(runs):
+        if joined and first <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], last))
+        else:
+            joined.append((first, last))
+    return joined
+
+
 def original_spans(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Character offsets in the original text (end exclusive) of runs of words."""
     if not runs:
@@ -97,35 +103,72 @@ def original_spans(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int,
     return [(int(characters[edges[2 * a]]), int(characters[edges[2 * b - 1]])) for a, b in runs]
 
 
+def _found(text: bytes, n_words: int, runs: list[tuple[int, int]], item_ids: Iterable[str | None]) -> dict:
+    """One ``found`` value, from all merged runs of a text."""
+    return {
+        "n_words": n_words,
+        "n_hit": sum(last - first for first, last in runs),
+        "item_ids": sorted(set(item_ids) - {None}),
+        "spans": [{"start": a, "end": b} for a, b in original_spans(text, runs)],
+    }
+
+
+_FOUND_TYPE = pa.struct(
+    [
+        ("n_words", pa.int64()),
+        ("n_hit", pa.int64()),
+        ("item_ids", pa.list_(pa.string())),
+        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+    ]
+)
+_RUNS_TYPE = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+
+
 def _scanned(text: Column, windows: dict[bytes, set[str]]) -> Column:
+    """What each text shares with a benchmark that fits one automaton."""
+
     @F.arrow_udf(_FOUND)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(windows)
-        kind = pa.struct(
-            [
-                ("n_words", pa.int64()),
-                ("hits", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                ("item_ids", pa.list_(pa.string())),
-                ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-            ]
-        )
         for batch in batches:
-            rows = []
-            for text in utf8_texts(batch):
-                n_words, runs, item_ids = scanner.scan(text)
-                rows.append(
-                    {
-                        "n_words": n_words,
-                        "hits": [{"first": a, "last": b} for a, b in runs],
-                        "item_ids": sorted(item_ids - {None}),
-                        "spans": [{"start": a, "end": b} for a, b in original_spans(text, runs)],
-                    }
-                )
-            yield pa.array(rows, kind)
+            yield pa.array([_found(text, *scanner.scan(text)) for text in utf8_texts(batch)], _FOUND_TYPE)
 
     return scan(text)
 
 
+def _part_hits(texts: DataFrame, windows: dict[bytes, set[str]]) -> DataFrame:
+    """Runs of hit words and item ids of the texts that hold any of the windows, by the texts' keys."""
+    schema = pa.schema([("key", pa.string()), ("runs", _RUNS_TYPE), ("item_ids", pa.list_(pa.string()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = Scanner(windows)
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
+                _, runs, item_ids = scanner.scan(text)
+                if runs:
+                    hits = [{"first": a, "last": b} for a, b in runs]
+                    rows.append({"key": key, "runs": hits, "item_ids": sorted(item_ids - {None})})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    hits = texts.mapInArrow(run, f"key string, runs {_RUNS}, item_ids array<string>")
+    return hits.dropDuplicates(["key"])
+
+
+def _described(text: Column, runs: Column, item_ids: Column) -> Column:
+    """The ``found`` values of texts whose hits were stored part by part."""
+
+    @F.arrow_udf(_FOUND)
+    def describe(texts: pa.Array, runs: pa.Array, item_ids: pa.Array) -> pa.Array:
+        rows = []
+        for text, hits, ids in zip(utf8_texts(texts), runs.to_pylist(), item_ids.to_pylist()):
+            joined = merged((run["first"], run["last"]) for run in hits or [])
+            rows.append(_found(text, len(words_of(text)), joined, ids or []))
+        return pa.array(rows, _FOUND_TYPE)
+
+    return describe(text, runs, item_ids)
+
+
 def benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -139,26 +182,26 @@ def benchmark_passages(
     Null and empty texts have no words; items without words match nothing;
     windows of an item without an id count as hits but name no item.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("text"))
+    text = F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), text).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(size / MAX_ITEM_BYTES))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    found = [
-        _scanned(F.col("document.text"), item_windows([(r[0], bytes(r[1])) for r in items.filter(part == i).collect()], window_words))
-        for i in range(parts)
-    ]
+
+    def windows(i: int) -> dict[bytes, set[str]]:
+        return item_windows([(r[0], bytes(r[1])) for r in items.filter(part == i).toLocalIterator()], window_words)
+
     rows = documents.select(F.struct("*").alias("document"))
-    rows = rows.select("document", F.array(*found).alias("parts"))
-    words = F.flatten(F.transform(F.flatten("parts.hits"), lambda run: F.sequence(run.first, run.last - 1)))
-    return rows.select(
-        "document",
-        F.struct(
-            F.col("parts")[0].n_words.alias("n_words"),
-            F.size(F.array_distinct(words)).cast("long").alias("n_hit"),
-            F.array_sort(F.array_distinct(F.flatten("parts.item_ids"))).alias("item_ids"),
-            F.flatten("parts.spans").alias("spans"),
-        ).alias("found"),
+    if parts == 1:
+        return rows.select("document", _scanned(F.col("document.text"), windows(0)).alias("found"))
+    # Hits depend on the text alone, so its hash is a key that every document has.
+    texts = documents.select(F.sha2("text", 256).alias("key"), "text").filter(F.col("text") != "")
+    hits = reduce(DataFrame.unionByName, (settled(_part_hits(texts, windows(i))) for i in range(parts)))
+    hits = hits.groupBy("key").agg(
+        F.flatten(F.collect_list("runs")).alias("runs"), F.flatten(F.collect_list("item_ids")).alias("item_ids")
     )
+    joined = rows.withColumn("key", F.sha2("document.text", 256)).join(hits, "key", "left")
+    return joined.select("document", _described(F.col("document.text"), F.col("runs"), F.col("item_ids")).alias("found"))
 
 
 def contaminated(found: str = "found", min_share: float = 0.05) -> Column:
