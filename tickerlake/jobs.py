@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.plans import indicators, market, news, percentiles, portfolio, prices, quality, rankings, refresh, stories
+from tickerlake.plans import correlations, indicators, market, news, percentiles, portfolio, prices, quality, rankings, refresh, stories
 from tickerlake.session import output_path
 from tickerlake.sources import export, storage
 from tickerlake.sources.warehouse import Warehouse
@@ -204,6 +204,10 @@ def technical_indicators(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return indicators.technical_indicators(_wh(spark, warehouse_dir))
 
 
+def correlated_coins(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return correlations.correlated_coins(_wh(spark, warehouse_dir))
+
+
 def price_percentiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Summarise all snapshots by day and answer for the whole history from the stored summaries."""
     table = _out(spark, warehouse_dir, "price_summaries")
