@@ -14,7 +14,7 @@ from tickerlake.plans import correlations, indicators, market, news, percentiles
 from tickerlake.session import output_path
 from tickerlake.sources import export, storage
 from tickerlake.sources.warehouse import Warehouse
-from tickerlake.streaming import incremental
+from tickerlake.streaming import alerts, incremental
 
 # Timestamp given to appended holdings that arrive without one.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -357,6 +357,12 @@ def stream_snapshot_candles(spark: SparkSession, warehouse_dir: str) -> DataFram
     )
 
 
+def stream_price_alerts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    wh = _wh(spark, warehouse_dir)
+    table, checkpoint = _stream_dirs(spark, warehouse_dir, "price_alerts")
+    return alerts.price_alerts_stream(spark, wh.path("fact_coin_metrics"), table, checkpoint)
+
+
 def stream_news_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = _wh(spark, warehouse_dir)
     table, checkpoint = _stream_dirs(spark, warehouse_dir, "news_upsert")
