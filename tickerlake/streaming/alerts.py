@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.merge import merge_by_key
-from tickerlake.streaming.incremental import _stored, _versioned_upsert, run_until_caught_up, table_stream
+from tickerlake.streaming.incremental import run_until_caught_up, stored_as, table_stream, versioned_upsert
 
 _ALERTS = "array<struct<alerted_at: timestamp_ntz, base_price: double, price: double>>"
 _DAYS = f"coin_id string, day date, closing_base double, alerts {_ALERTS}"
@@ -97,7 +97,7 @@ def price_alerts_stream(
         F.col("api_timestamp").isNotNull() & (price > 0) & (price < float("inf"))
     )
     stream = stream.select("coin_id", F.col("api_timestamp").alias("at"), price.alias("price"), F.to_date("api_timestamp").alias("day"))
-    store_alerts = _versioned_upsert(spark, f"{table_dir}/alerts", ["coin_id", "day"], "day")
+    store_alerts = versioned_upsert(spark, f"{table_dir}/alerts", ["coin_id", "day"], "day")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         first_day = batch.agg(F.min("day")).first()[0]
@@ -106,10 +106,10 @@ def price_alerts_stream(
         stored = merge_by_key(spark, f"{table_dir}/prices", batch, ["coin_id", "at"], [F.col("price").desc()], "day")
         touched = batch.groupBy("coin_id").agg(F.min("day").alias("since"))
         prices = stored.filter(F.col("day") >= F.lit(first_day)).join(touched, "coin_id").filter("day >= since")
-        before = _stored(spark, f"{table_dir}/alerts", _DAYS).join(touched, "coin_id").filter("day < since")
+        before = stored_as(spark, f"{table_dir}/alerts", _DAYS).join(touched, "coin_id").filter("day < since")
         bases = before.groupBy("coin_id").agg(F.max_by("closing_base", "day").alias("base"))
         store_alerts(alerts_by_day(prices.select("coin_id", "at", "price"), bases, threshold), batch_id)
 
     run_until_caught_up(stream, write, checkpoint_dir)
-    alerts = _stored(spark, f"{table_dir}/alerts", _DAYS).select("coin_id", F.inline("alerts"))
+    alerts = stored_as(spark, f"{table_dir}/alerts", _DAYS).select("coin_id", F.inline("alerts"))
     return alerts.withColumn("change_pct", _change(F.col("price"), F.col("base_price")))

@@ -91,12 +91,12 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-def _stored(spark: SparkSession, table_dir: str, ddl: str) -> DataFrame:
+def stored_as(spark: SparkSession, table_dir: str, ddl: str) -> DataFrame:
     """The merged table read with its declared columns; empty when no batch has written yet."""
     return stored_rows(spark, table_dir, _parse_datatype_string(ddl))
 
 
-def _versioned_upsert(spark, table_dir: str, keys: list[str], day_col: str):
+def versioned_upsert(spark, table_dir: str, keys: list[str], day_col: str):
     """A batch writer that upserts daily aggregates, the newest batch's row winning.
 
     Daily tables hold one row per key and day, so they are partitioned by
@@ -137,7 +137,7 @@ def latest_snapshot_stream(
 
     run_until_caught_up(stream, write, checkpoint_dir)
     ddl = TABLE_SCHEMAS["fact_coin_metrics"].simpleString()
-    return _stored(spark, table_dir, ddl).select(*SNAPSHOT_COLUMNS)
+    return stored_as(spark, table_dir, ddl).select(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_candles_stream(
@@ -156,7 +156,7 @@ def snapshot_candles_stream(
     )
     run_until_caught_up(
         candles,
-        _versioned_upsert(spark, table_dir, ["coin_id", "day"], "day"),
+        versioned_upsert(spark, table_dir, ["coin_id", "day"], "day"),
         checkpoint_dir,
         output_mode="update",
     )
@@ -164,7 +164,7 @@ def snapshot_candles_stream(
         "coin_id string, day date, open double, high double, low double, close double, "
         "snapshots bigint"
     )
-    return _stored(spark, table_dir, ddl).select(
+    return stored_as(spark, table_dir, ddl).select(
         "coin_id", "day", "open", "high", "low", "close", "snapshots"
     )
 
@@ -185,7 +185,7 @@ def news_upsert_stream(
 
     run_until_caught_up(stream, write, checkpoint_dir)
     ddl = TABLE_SCHEMAS["fact_news"].simpleString()
-    return _stored(spark, table_dir, ddl).select(*NEWS_COLUMNS, "ingested_at")
+    return stored_as(spark, table_dir, ddl).select(*NEWS_COLUMNS, "ingested_at")
 
 
 def news_sentiment_daily_stream(
@@ -201,11 +201,11 @@ def news_sentiment_daily_stream(
     )
     run_until_caught_up(
         daily,
-        _versioned_upsert(spark, table_dir, ["date"], "date"),
+        versioned_upsert(spark, table_dir, ["date"], "date"),
         checkpoint_dir,
         output_mode="update",
     )
-    stored = _stored(spark, table_dir, "date date, articles bigint, score_sum bigint")
+    stored = stored_as(spark, table_dir, "date date, articles bigint, score_sum bigint")
     mean = F.col("score_sum") / F.col("articles")
     return stored.select(
         "date",
@@ -251,7 +251,7 @@ def news_mentions_stream(
     finally:
         known.unpersist()
     ddl = "coin_id string, news_id bigint, in_title boolean, in_keywords boolean"
-    return _stored(spark, table_dir, ddl).select("coin_id", "news_id", "in_title", "in_keywords")
+    return stored_as(spark, table_dir, ddl).select("coin_id", "news_id", "in_title", "in_keywords")
 
 
 def market_daily_totals_stream(
@@ -293,7 +293,7 @@ def market_daily_totals_stream(
         )
 
     run_until_caught_up(per_snapshot, write, checkpoint_dir, output_mode="update")
-    stored = _stored(spark, table_dir, "market_id bigint, cap_usd double, volume_usd double")
+    stored = stored_as(spark, table_dir, "market_id bigint, cap_usd double, volume_usd double")
     totals = stored.join(headers, "market_id").groupBy("full_date").agg(
         F.sum("cap_usd").alias("total_cap_usd"), F.sum("volume_usd").alias("total_volume_usd")
     )
