@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
-from tickerlake.operators.similarity import similar_sets
+from tickerlake.operators.similarity import most_words, similar_sets, similarity_links
 from tickerlake.plans.news import current_articles
 from tickerlake.plans.stories import news_stories
 from tickerlake.sources.schemas import TABLE_SCHEMAS
@@ -29,6 +29,44 @@ def test_similar_sets_are_all_found(spark):
         assert {tuple(r) for r in similar_sets(table, percent).collect()} == expected
 
 
+def groups(links):
+    """The smallest id of each linked id's group."""
+    root = {}
+    for a, b in links:
+        low, high = sorted((root.setdefault(a, a), root.setdefault(b, b)))
+        root.update({i: low for i in root if root[i] == high})
+    return root
+
+
+@pytest.mark.parametrize("percent", [50, 70, 90])
+def test_links_connect_what_pairs_connect(spark, percent):
+    rng = random.Random(percent)
+    sets = {i: set(rng.sample("abcdefghijk", rng.randrange(most_words(percent) % 11 + 1))) for i in range(400)}
+    points = [(i, sorted(words), at) for i, words in sets.items() for at in {rng.randrange(-900, 900) for _ in range(1 + i % 2)}]
+    pairs = [
+        (a, b) for a, x, s in points for b, y, t in points if a < b and x and y and abs(s - t) <= 20 and 100 * len({*x} & {*y}) >= percent * len({*x} | {*y})
+    ]
+    links = similarity_links(spark.createDataFrame(points, "id long, words array<string>, at long"), percent, 20)
+    assert pairs and groups(links.collect()) == groups(pairs)
+
+
+def test_links_grow_with_the_sets_and_not_with_their_pairs(spark):
+    # 400 titles that differ in one word: 79800 pairs.
+    points = [(i, [*"abcdefgh", f"no{i}"], i) for i in range(400)]
+    links = similarity_links(spark.createDataFrame(points, "id long, words array<string>, at long"), 70, 1000).collect()
+    assert len(links) < 1000 and set(groups(links).values()) == {0} and len(groups(links)) == 400
+
+
+def test_only_pairs_with_a_large_set(spark):
+    rng = random.Random(3)
+    sets = {i: set(rng.sample("abcdefghij", rng.randrange(4, 10))) for i in range(200)}
+    table = spark.createDataFrame([(i, [*words]) for i, words in sets.items()], "id long, words array<string>")
+    expected = {
+        (a, b) for a, x in sets.items() for b, y in sets.items() if a < b and max(len(x), len(y)) > 7 and 10 * len(x & y) >= 7 * len(x | y)
+    }
+    assert {tuple(r) for r in similar_sets(table, 70, over=7).collect()} == expected
+
+
 def by_hand(articles):
     """Stories by comparing every pair of articles."""
     dated = [
