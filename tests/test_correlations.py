@@ -38,6 +38,16 @@ def test_equals_all_pairs(spark, scale):
     check(got.set_axis(["key", "peer", "correlation", "common"], axis=1), returns, 10, 20)
 
 
+def test_blocks_grow_instead_of_their_number(spark):
+    rng = np.random.default_rng(6)
+    values = pd.DataFrame(rng.normal(size=(40, 60)), columns=[f"s{i:02}" for i in range(60)])
+    values = values.mask(rng.random(values.shape) < 0.2)
+    table = spark.createDataFrame(values.rename_axis("day").reset_index().melt("day", var_name="name").dropna())
+    for most_blocks in (1, 2, 5):
+        got = most_correlated(table, "name", "day", "value", 4, 12, 3, most_blocks).toPandas()
+        check(got.set_axis(["key", "peer", "correlation", "common"], axis=1), values, 4, 12)
+
+
 @pytest.mark.parametrize("series_per_block", [3, 7, 100])
 def test_any_number_of_blocks_gives_the_same(spark, series_per_block):
     rng = np.random.default_rng(5)

@@ -3,10 +3,14 @@
 Series are dealt into blocks, and each pair of blocks is one task's work: a few
 matrix products give the correlations of all its pairs at once, over the
 positions that both series have. Only the best of each row leave the task.
+
+Each series is sent once for every block, so the number of blocks is bounded: what
+is sent grows with the series, not with their pairs. Large blocks are compared in tiles.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -16,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.ranking import top_per_key
 
-# Each series is sent once for every block, and a task holds two blocks: about
-# 50 MB for ten years of daily values.
+# Series compared at once, two times as many: about 50 MB for ten years of daily values.
 SERIES_PER_BLOCK = 250
+# From here on blocks grow instead: 136 pairs of them, and a task holds an eighth of the known values.
+MOST_BLOCKS = 16
 # Below this share of the squares' sum, a variance taken from sums has lost too many digits.
 MIN_VARIANCE = 1e-6
 
@@ -61,7 +66,8 @@ def correlations(left: pd.DataFrame, right: pd.DataFrame, min_common: int) -> tu
 
 
 def most_correlated(
-    rows: DataFrame, key: str, position: str, value: str, n: int, min_common: int, series_per_block: int = SERIES_PER_BLOCK
+    rows: DataFrame, key: str, position: str, value: str, n: int, min_common: int,
+    series_per_block: int = SERIES_PER_BLOCK, most_blocks: int = MOST_BLOCKS,
 ) -> DataFrame:
     """For each series the ``n`` others that correlate most with it, by Pearson's coefficient.
 
@@ -70,7 +76,7 @@ def most_correlated(
     than ``min_common``, or where one does not vary there, have no correlation.
     Returns ``key``, ``peer``, ``correlation`` and ``common``; a pair has the same values from both sides.
     """
-    blocks = max(1, math.ceil(rows.select(key).distinct().count() / series_per_block))
+    blocks = min(most_blocks, max(1, math.ceil(rows.select(key).distinct().count() / series_per_block)))
     series = rows.groupBy(F.col(key).alias("key")).agg(F.collect_list(F.struct(position, value)).alias("held"))
     series = series.filter(F.size("held") >= min_common).select(
         "key",
@@ -99,14 +105,9 @@ def most_correlated(
             }
         )
 
-    def compare(blocks: tuple[int, int], group: pd.DataFrame) -> pd.DataFrame:
-        first, second = blocks
-        group = group.sort_values("key", ignore_index=True)
-        left, right = (group[group["block"] == block].reset_index(drop=True) for block in (first, second))
-        if left.empty or right.empty:
-            return pd.DataFrame({"key": [], "peer": [], "correlation": [], "common": []})
+    def tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found, common = correlations(left, right, min_common)
-        if first != second:
+        if left is not right:
             return pd.concat([best(left, right, found, common), best(right, left, found.T, common.T)])
         # One half stands for both, as rounding may differ between them.
         found = np.triu(found, 1)
@@ -114,6 +115,17 @@ def most_correlated(
         np.fill_diagonal(found, np.nan)
         return best(left, right, found, common)
 
+    def compare(blocks: tuple[int, int], group: pd.DataFrame) -> pd.DataFrame:
+        first, second = blocks
+        group = group.sort_values("key", ignore_index=True)
+        left, right = (
+            [block.iloc[i : i + series_per_block].reset_index(drop=True) for i in range(0, len(block), series_per_block)]
+            for block in (group[group["block"] == place] for place in (first, second))
+        )
+        pairs = itertools.combinations_with_replacement(left, 2) if first == second else itertools.product(left, right)
+        found = [tile(*pair) for pair in pairs]
+        return pd.concat(found) if found else pd.DataFrame({"key": [], "peer": [], "correlation": [], "common": []})
+
     kind = rows.schema[key].dataType.simpleString()
     found = dealt.groupBy("first", "second").applyInPandas(compare, f"key {kind}, peer {kind}, correlation double, common long")
     kept = top_per_key(found, "key", [F.col("correlation").desc(), F.col("peer")], n)
