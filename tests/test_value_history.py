@@ -1,6 +1,7 @@
 """The value of present holdings on past days."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -34,3 +35,10 @@ def test_no_bars_no_days(spark, sf001):
     assert portfolio_value_history(wh).count() == 0
     unpriced = portfolio_value_history(wh, start_date="2024-12-01", end_date="2024-12-02").collect()
     assert unpriced and all(r.market_value is None and r.unpriced > 0 for r in unpriced)
+
+
+def test_values_are_added_up_only_after_dealing_them_out_by_user(spark, sf001):
+    # A coin that most users hold would otherwise gather the sums of all of them in one task.
+    plan = portfolio_value_history(Warehouse(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(user_id#\d+, stretch#\d+L?, \d+\), (\w+)", plan)
+    assert dealt and set(dealt) == {"REPARTITION_BY_COL"}

@@ -186,6 +186,8 @@ def portfolio_value_history(
             F.coalesce(F.sum(F.when(close.isNotNull(), F.col("counted"))), F.lit(0)).alias("priced"),
         )
 
+    # Dealt out first: adding up where a coin's holders meet would keep sums for all of them in one task.
+    rows = rows.repartition("user_id", "stretch")
     values = rows.groupBy("user_id", "stretch").agg(F.max("holdings").alias("holdings"), F.array(*map(on, range(DAYS_TOGETHER))).alias("values"))
     dated = values.join(F.broadcast(calendar), "stretch").select("user_id", "holdings", "values", F.inline("days"))
     value = F.get("values", F.col("place"))
