@@ -38,7 +38,7 @@ def groups(links):
     return root
 
 
-@pytest.mark.parametrize("percent", [50, 70, 90])
+@pytest.mark.parametrize("percent", [50, 70, 90, 100])
 def test_links_connect_what_pairs_connect(spark, percent):
     rng = random.Random(percent)
     sets = {i: set(rng.sample("abcdefghijk", rng.randrange(most_words(percent) % 11 + 1))) for i in range(400)}

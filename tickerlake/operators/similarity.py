@@ -98,7 +98,7 @@ def _count_parts(n: int, percent: int) -> int:
 
 def most_words(percent: int) -> int:
     """The most words of a set that ``similarity_links`` takes apart."""
-    return next(n for n in itertools.count(1) if _count_parts(n + 1, percent) > MOST_PARTS)
+    return next((n for n in range(1, MOST_PARTS) if _count_parts(n + 1, percent) > MOST_PARTS), MOST_PARTS)
 
 
 def similarity_links(points: DataFrame, percent: int, apart: int) -> DataFrame:
